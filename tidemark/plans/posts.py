@@ -202,3 +202,200 @@ def sentence_scores_with_model(spark: SparkSession, data_dir: str, model_factory
     from tidemark.operators.model import annotate_with_model, lexicon_model_factory
     factory = model_factory or lexicon_model_factory(read_table(spark, data_dir, "lexicon"))
     return annotate_with_model(tagged_posts(spark, data_dir), factory)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the same tables, registered as views under their
+# names. Tests run these with DuckDB and compare them with the Spark queries above. They
+# restate the rules of each query in plain SQL; they are not used by the queries.
+# ---------------------------------------------------------------------------------------
+
+# Every topic message with its decode status and post fields.
+DECODE_MESSAGES_SQL = r"""
+WITH unwrapped AS (
+  SELECT msg_offset, arrival_time, value,
+         CASE WHEN value IS NULL OR length(value) = 0 OR NOT json_valid(value) THEN NULL
+              WHEN ltrim(value) LIKE '"%' THEN json_extract_string(value, '$')
+              ELSE value END AS body
+  FROM topic_messages),
+checked AS (
+  SELECT *, coalesce(body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                     AND json_type(body, '$.id') IN ('BIGINT', 'UBIGINT')
+                     AND TRY_CAST(json_extract(body, '$.id') AS BIGINT) IS NOT NULL, false) AS ok
+  FROM unwrapped)
+SELECT msg_offset,
+       CASE WHEN value IS NULL OR length(value) = 0 THEN 'empty' WHEN ok THEN 'ok' ELSE 'reject' END AS status,
+       CASE WHEN ok THEN CAST(json_extract(body, '$.id') AS BIGINT) END AS id,
+       CASE WHEN ok AND json_type(body, '$.geo') = 'ARRAY'
+            THEN from_json(json_extract(body, '$.geo'), '["DOUBLE"]') END AS geo,
+       CASE WHEN ok THEN json_extract_string(body, '$.text') END AS text,
+       CASE WHEN ok AND json_type(body, '$.user_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(body, '$.user_id') AS BIGINT) END AS user_id,
+       CASE WHEN ok AND json_type(body, '$.hashtags') = 'ARRAY'
+            THEN from_json(json_extract(body, '$.hashtags'), '["VARCHAR"]') END AS hashtags,
+       CASE WHEN ok THEN json_extract_string(body, '$.timestamp') END AS "timestamp",
+       CASE WHEN ok THEN json_extract_string(body, '$.screen_name') END AS screen_name,
+       arrival_time, value
+FROM checked
+"""
+
+# Shared steps: decoded posts, tagged posts, sentence classes, post scores, concept index.
+_POST_STEPS_SQL = rf"""
+decoded AS ({DECODE_MESSAGES_SQL}),
+posts AS (
+  SELECT *, TRY_CAST("timestamp" || 'Z' AS TIMESTAMPTZ) AS event_time FROM decoded WHERE status = 'ok'),
+tagged AS (SELECT * FROM posts WHERE len(hashtags) > 0),
+sentence_lists AS (
+  SELECT msg_offset, id,
+         regexp_extract_all(regexp_replace(text, '[^\x00-\x7F]', '', 'g'), '[^.!?\s][^.!?]*[.!?]*') AS l
+  FROM posts),
+sentences AS (
+  SELECT msg_offset, id, unnest(l) AS sentence, unnest(range(len(l))) AS sentence_index FROM sentence_lists),
+sentence_tokens AS (
+  SELECT msg_offset, id, sentence_index, regexp_extract_all(sentence, '[A-Za-z0-9'']+|[^A-Za-z0-9''\s]') AS toks
+  FROM sentences),
+token_rows AS (
+  SELECT msg_offset, sentence_index, unnest(toks) AS token FROM sentence_tokens),
+classes AS (
+  SELECT t.msg_offset, t.sentence_index, 2 + greatest(-2, least(2, coalesce(sum(x.weight), 0))) AS value
+  FROM token_rows t LEFT JOIN lexicon x ON lower(t.token) = x.word
+  GROUP BY t.msg_offset, t.sentence_index),
+scores AS (
+  SELECT p.msg_offset,
+         CAST(coalesce(sum(CASE WHEN c.value = 1 THEN -1 ELSE c.value END), 0) AS INTEGER) AS sentiment,
+         CAST(coalesce(sum(c.value - 2), 0) AS INTEGER) AS centered
+  FROM posts p LEFT JOIN classes c ON p.msg_offset = c.msg_offset
+  GROUP BY p.msg_offset),
+concept_tags AS (
+  SELECT DISTINCT concept, priority, tag FROM (SELECT concept, priority, unnest(hashtag_list) AS tag FROM concepts)
+  WHERE tag IS NOT NULL),
+concept_index AS (
+  SELECT tag, concept FROM (
+    SELECT tag, concept, row_number() OVER (PARTITION BY tag ORDER BY priority ASC NULLS LAST, concept ASC) AS rn
+    FROM concept_tags) WHERE rn = 1),
+normalized_index AS (
+  SELECT tag, concept FROM (
+    SELECT tag, concept, row_number() OVER (PARTITION BY tag ORDER BY priority ASC NULLS LAST, concept ASC) AS rn
+    FROM (SELECT DISTINCT concept, priority, regexp_replace(lower(tag), '^#', '') AS tag FROM concept_tags))
+  WHERE rn = 1),
+assigned AS (
+  SELECT t.*, t.hashtags[-1] AS last_tag, ci.concept
+  FROM tagged t LEFT JOIN concept_index ci ON t.hashtags[-1] = ci.tag),
+assigned_normalized AS (
+  SELECT t.*, t.hashtags[-1] AS last_tag, ni.concept
+  FROM tagged t LEFT JOIN normalized_index ni ON regexp_replace(lower(t.hashtags[-1]), '^#', '') = ni.tag),
+assigned_any AS (
+  SELECT DISTINCT t.msg_offset, t.id, c.concept
+  FROM (SELECT msg_offset, id, unnest(hashtags) AS tag FROM tagged) t
+  JOIN (SELECT DISTINCT concept, tag FROM concept_tags) c ON t.tag = c.tag)
+"""
+
+
+def _windowed_totals_sql(source: str, time_column: str, seconds: int, extra_filter: str = "") -> str:
+    return rf"""
+WITH {_POST_STEPS_SQL}
+SELECT a.concept, to_timestamp(floor(epoch(a.{time_column}) / {seconds}) * {seconds}) AS window_start,
+       to_timestamp(floor(epoch(a.{time_column}) / {seconds}) * {seconds} + {seconds}) AS window_end,
+       CAST(sum(s.sentiment) AS BIGINT) AS sentiment
+FROM {source} a JOIN scores s ON a.msg_offset = s.msg_offset
+WHERE a.concept IS NOT NULL AND a.{time_column} IS NOT NULL {extra_filter}
+GROUP BY 1, 2, 3
+"""
+
+
+CONCEPT_SENTIMENT_PER_MINUTE_SQL = _windowed_totals_sql("assigned", "event_time", 60)
+CONCEPT_SENTIMENT_DAILY_SQL = _windowed_totals_sql("assigned", "event_time", 86400)
+CONCEPT_SENTIMENT_BY_ARRIVAL_SQL = _windowed_totals_sql("assigned", "arrival_time", 60)
+CONCEPT_SENTIMENT_NORMALIZED_SQL = _windowed_totals_sql("assigned_normalized", "event_time", 60)
+CONCEPT_SENTIMENT_ANY_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT a.concept, to_timestamp(floor(epoch(p.event_time) / 60) * 60) AS window_start,
+       to_timestamp(floor(epoch(p.event_time) / 60) * 60 + 60) AS window_end,
+       CAST(sum(s.sentiment) AS BIGINT) AS sentiment
+FROM assigned_any a JOIN posts p ON a.msg_offset = p.msg_offset JOIN scores s ON a.msg_offset = s.msg_offset
+WHERE p.event_time IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+REQUIRE_HASHTAGS_SQL = rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, hashtags FROM tagged"
+STRIP_NON_ASCII_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, "
+                       r"regexp_replace(text, '[^\x00-\x7F]', '', 'g') AS clean_text FROM posts")
+TOKENIZE_TEXT_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, "
+                     r"string_split(regexp_replace(text, '[^\x00-\x7F]', '', 'g'), ' ') AS tokens FROM posts")
+SCORE_POSTS_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT t.msg_offset, t.id, s.sentiment "
+                   "FROM tagged t JOIN scores s ON t.msg_offset = s.msg_offset")
+SCORE_POSTS_CENTERED_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT t.msg_offset, t.id, s.centered AS sentiment "
+                            "FROM tagged t JOIN scores s ON t.msg_offset = s.msg_offset")
+ANNOTATE_SENTENCES_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT s.msg_offset, s.id, CAST(s.sentence_index AS INTEGER) AS sentence_index, array_to_string(s.toks, ' ') AS words,
+       CAST(c.value AS INTEGER) AS value,
+       ['Verynegative', 'Negative', 'Neutral', 'Positive', 'Verypositive'][CAST(c.value AS BIGINT) + 1] AS label
+FROM sentence_tokens s JOIN classes c ON s.msg_offset = c.msg_offset AND s.sentence_index = c.sentence_index
+"""
+CONCEPT_INDEX_SQL = rf"WITH {_POST_STEPS_SQL} SELECT tag, concept FROM concept_index"
+TRACK_TERMS_SQL = "SELECT concept, unnest(hashtag_list) AS term FROM concepts"
+ASSIGN_CONCEPT_SQL = rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, last_tag, concept FROM assigned"
+ASSIGN_CONCEPT_NORMALIZED_SQL = (rf"WITH {_POST_STEPS_SQL} "
+                                 "SELECT msg_offset, id, last_tag, concept FROM assigned_normalized")
+ASSIGN_CONCEPT_ANY_SQL = rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, concept FROM assigned_any"
+TO_CONCEPT_SCORES_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT a.msg_offset, a.concept, s.sentiment FROM assigned a JOIN scores s ON a.msg_offset = s.msg_offset
+WHERE a.concept IS NOT NULL
+"""
+EXPLODE_HASHTAGS_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT DISTINCT CAST(id AS VARCHAR) AS tweet_id, hashtag
+FROM (SELECT id, unnest(hashtags) AS hashtag FROM tagged) WHERE hashtag IS NOT NULL
+"""
+TOP_WORDS_PER_WINDOW_SQL = rf"""
+WITH {_POST_STEPS_SQL},
+words AS (
+  SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start,
+         unnest(regexp_extract_all(lower(regexp_replace(text, '[^\x00-\x7F]', '', 'g')), '[A-Za-z0-9'']+')) AS word
+  FROM tagged WHERE event_time IS NOT NULL),
+counts AS (SELECT window_start, word, count(*) AS count FROM words GROUP BY 1, 2)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word ASC) AS rank FROM counts)
+WHERE rank <= 10
+"""
+HASHTAG_COUNTS_PER_WINDOW_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT window_start, hashtag, count(DISTINCT id) AS posts FROM (
+  SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start, id, unnest(hashtags) AS hashtag
+  FROM tagged WHERE event_time IS NOT NULL)
+WHERE hashtag IS NOT NULL GROUP BY 1, 2
+"""
+AUTHOR_ACTIVITY_SQL = rf"""
+WITH {_POST_STEPS_SQL},
+firsts AS (
+  SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY id ORDER BY msg_offset) AS rn
+                 FROM posts p WHERE user_id IS NOT NULL) WHERE rn = 1)
+SELECT f.user_id, count(*) AS posts, count(*) FILTER (WHERE len(f.hashtags) > 0) AS tagged_posts,
+       CAST(coalesce(sum(s.sentiment) FILTER (WHERE len(f.hashtags) > 0), 0) AS BIGINT) AS sentiment
+FROM firsts f JOIN scores s ON f.msg_offset = s.msg_offset
+GROUP BY f.user_id
+"""
+REDELIVERY_REPORT_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT id, count(*) AS deliveries, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(DISTINCT value) = 1 AS identical
+FROM posts GROUP BY id HAVING count(*) >= 2
+"""
+GEO_CELL_SENTIMENT_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT CAST(floor(t.geo[1]) AS INTEGER) AS lat_cell, CAST(floor(t.geo[2]) AS INTEGER) AS lon_cell,
+       count(*) AS posts, CAST(sum(s.sentiment) AS BIGINT) AS sentiment
+FROM tagged t JOIN scores s ON t.msg_offset = s.msg_offset
+WHERE len(t.geo) = 2 AND t.geo[1] IS NOT NULL AND t.geo[2] IS NOT NULL
+GROUP BY 1, 2
+"""
+TO_SENTIMENT_ROWS_SQL = rf"""
+WITH {_POST_STEPS_SQL}
+SELECT t.msg_offset, CAST(t.id AS VARCHAR) AS tweet_id, array_to_string(t.hashtags, ', ') AS hashtags,
+       t.text AS tweet, CAST(to_json(t.geo) AS VARCHAR) AS geo, CAST(t.user_id AS VARCHAR) AS user_id,
+       t."timestamp" AS tweet_time, t.screen_name, s.sentiment,
+       TIMESTAMPTZ '{DEFAULT_AS_OF}+00' AS insertion_time
+FROM tagged t JOIN scores s ON t.msg_offset = s.msg_offset
+"""

@@ -239,11 +239,15 @@ SELECT msg_offset,
 FROM checked
 """
 
-# Shared steps: decoded posts, tagged posts, sentence classes, post scores, concept index.
-_POST_STEPS_SQL = rf"""
+# Decoded topic posts with their UTC event time.
+_TOPIC_POSTS_SQL = rf"""
 decoded AS ({DECODE_MESSAGES_SQL}),
 posts AS (
-  SELECT *, TRY_CAST("timestamp" || 'Z' AS TIMESTAMPTZ) AS event_time FROM decoded WHERE status = 'ok'),
+  SELECT *, TRY_CAST("timestamp" || 'Z' AS TIMESTAMPTZ) AS event_time FROM decoded WHERE status = 'ok')"""
+
+# Shared steps over a ``posts`` step: tagged posts, sentence classes, post scores, concept
+# index and concept assignment.
+SCORING_STEPS_SQL = r"""
 tagged AS (SELECT * FROM posts WHERE len(hashtags) > 0),
 sentence_lists AS (
   SELECT msg_offset, id,
@@ -289,6 +293,7 @@ assigned_any AS (
   FROM (SELECT msg_offset, id, unnest(hashtags) AS tag FROM tagged) t
   JOIN (SELECT DISTINCT concept, tag FROM concept_tags) c ON t.tag = c.tag)
 """
+_POST_STEPS_SQL = _TOPIC_POSTS_SQL + "," + SCORING_STEPS_SQL
 
 
 def _windowed_totals_sql(source: str, time_column: str, seconds: int, extra_filter: str = "") -> str:

@@ -97,3 +97,128 @@ def metric_snapshot_export(spark: SparkSession, data_dir: str, out: str | None =
     out = out or new_run_dir(spark, "metric-snapshot")
     export_metrics(compacted_samples(spark, data_dir), out)
     return read_exported_metrics(spark, out)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the same tables, for tests.
+# ---------------------------------------------------------------------------------------
+
+_AS_OF_SQL = f"TIMESTAMPTZ '{DEFAULT_AS_OF}+00'"
+_SINCE_SQL = f"({_AS_OF_SQL} - INTERVAL {RETENTION_MINUTES} MINUTE)"
+_SAMPLE_COLUMNS_SQL = "host_group, node, time, us, sy, ni, id, wa, hi, si, st, tot, free, used, buff"
+
+SAMPLE_TIME_FROM_PATH_SQL = r"""
+SELECT path, CASE WHEN regexp_full_match(string_split(path, '/')[-1], '[0-9]+')
+                  THEN make_timestamptz(TRY_CAST(string_split(path, '/')[-1] AS BIGINT) * 1000) END AS time
+FROM metric_files
+"""
+READ_METRIC_FILES_SQL = r"""
+WITH files AS (
+  SELECT string_split(path, '/') AS seg, regexp_split_to_array(body, '\r?\n') AS lines FROM metric_files),
+named AS (
+  SELECT seg[1] AS host_group, seg[2] AS node, seg[-1] AS name, string_split(lines[1], ',') AS header, lines,
+         CASE WHEN regexp_full_match(seg[-1], '[0-9]+') THEN make_timestamptz(TRY_CAST(seg[-1] AS BIGINT) * 1000) END
+           AS file_time
+  FROM files),
+line_rows AS (
+  SELECT host_group, node, name, header, file_time, unnest(lines) AS line, unnest(range(len(lines))) AS pos
+  FROM named WHERE file_time IS NOT NULL OR name = 'e.csv'),
+value_rows AS (
+  SELECT *, string_split(line, ',') AS v FROM line_rows WHERE pos > 0 AND length(trim(line)) > 0),
+fields AS (
+  SELECT host_group, node,
+    CASE WHEN name = 'e.csv'
+         THEN TRY_CAST(CASE WHEN list_position(header, 'time') > 0 THEN v[list_position(header, 'time')] END || 'Z'
+                       AS TIMESTAMPTZ)
+         ELSE file_time END AS time,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'us') > 0 THEN v[list_position(header, 'us')] END) AS DOUBLE) AS us,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'sy') > 0 THEN v[list_position(header, 'sy')] END) AS DOUBLE) AS sy,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'ni') > 0 THEN v[list_position(header, 'ni')] END) AS DOUBLE) AS ni,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'id') > 0 THEN v[list_position(header, 'id')] END) AS DOUBLE) AS id,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'wa') > 0 THEN v[list_position(header, 'wa')] END) AS DOUBLE) AS wa,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'hi') > 0 THEN v[list_position(header, 'hi')] END) AS DOUBLE) AS hi,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'si') > 0 THEN v[list_position(header, 'si')] END) AS DOUBLE) AS si,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'st') > 0 THEN v[list_position(header, 'st')] END) AS DOUBLE) AS st,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'tot') > 0 THEN v[list_position(header, 'tot')] END) AS BIGINT) AS tot,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'free') > 0 THEN v[list_position(header, 'free')] END) AS BIGINT)
+      AS free,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'used') > 0 THEN v[list_position(header, 'used')] END) AS BIGINT)
+      AS used,
+    TRY_CAST(trim(CASE WHEN list_position(header, 'buff') > 0 THEN v[list_position(header, 'buff')] END) AS BIGINT)
+      AS buff
+  FROM value_rows)
+SELECT * FROM fields WHERE time IS NOT NULL
+"""
+METRIC_FILE_COMPACTION_SQL = (f"SELECT * FROM ({READ_METRIC_FILES_SQL}) WHERE time >= {_SINCE_SQL}")
+METRIC_SNAPSHOT_EXPORT_SQL = METRIC_FILE_COMPACTION_SQL
+RETAIN_RECENT_SQL = f"SELECT {_SAMPLE_COLUMNS_SQL} FROM metric_samples WHERE time >= {_SINCE_SQL}"
+SELECT_HOSTS_SQL = f"SELECT {_SAMPLE_COLUMNS_SQL} FROM metric_samples WHERE host_group = 'compute'"
+LATEST_SAMPLES_SQL = f"""
+SELECT {_SAMPLE_COLUMNS_SQL} FROM (
+  SELECT *, max(time) OVER (PARTITION BY node) AS newest FROM metric_samples) WHERE time = newest
+"""
+CPU_USAGE_SQL = "SELECT host_group, 100 - avg(id) AS cpu_pct FROM metric_samples GROUP BY host_group"
+MEMORY_USAGE_SQL = ("SELECT host_group, (1 - avg(free) / nullif(avg(tot), 0)) * 100 AS mem_pct "
+                    "FROM metric_samples GROUP BY host_group")
+LATEST_MEMORY_SQL = """
+WITH newest AS (SELECT host_group, max(time) AS newest FROM metric_samples GROUP BY host_group)
+SELECT n.host_group, n.newest, sum(m.free) / 1024.0 AS free_mb, sum(m.tot) / 1024.0 AS total_mb
+FROM newest n JOIN metric_samples m ON m.host_group = n.host_group AND m.time = n.newest
+GROUP BY n.host_group, n.newest
+"""
+HEARTBEAT_AGE_SQL = f"""
+SELECT node, max(time) AS last_seen, (epoch_us({_AS_OF_SQL}) - epoch_us(max(time))) / 1e6 AS heartbeat_s
+FROM metric_samples GROUP BY node
+"""
+HOST_MEMBERSHIP_SQL = """
+SELECT host_group, list(DISTINCT node ORDER BY node) AS nodes, count(DISTINCT node) AS node_count
+FROM metric_samples GROUP BY host_group
+"""
+STALE_NODES_SQL = f"""
+SELECT host_group, node, last_seen, age_s FROM (
+  SELECT host_group, node, max(time) AS last_seen, (epoch_us({_AS_OF_SQL}) - epoch_us(max(time))) / 1e6 AS age_s
+  FROM metric_samples GROUP BY host_group, node)
+WHERE age_s > {STALE_MINUTES * 60}
+"""
+
+
+def _rollup_level_sql(key: str) -> str:
+    return f"""
+  SELECT s.{key}, 100 - avg(r.id) AS cpu_pct, (1 - avg(r.free) / nullif(avg(r.tot), 0)) * 100 AS mem_pct,
+         max(r.time) AS newest
+  FROM recent r JOIN (SELECT DISTINCT {key} FROM recent) s ON r.{key} = s.{key} GROUP BY s.{key}"""
+
+
+UTILIZATION_ROLLUP_SQL = f"""
+WITH recent AS (SELECT * FROM metric_samples WHERE time >= {_SINCE_SQL}),
+g AS ({_rollup_level_sql("host_group")}),
+n AS ({_rollup_level_sql("node")}),
+g_mem AS (
+  SELECT g.host_group, sum(r.free) / 1024.0 AS free_mb, sum(r.tot) / 1024.0 AS total_mb
+  FROM g JOIN recent r ON r.host_group = g.host_group AND r.time = g.newest GROUP BY g.host_group),
+n_mem AS (
+  SELECT n.node, sum(r.free) / 1024.0 AS free_mb, sum(r.tot) / 1024.0 AS total_mb
+  FROM n JOIN recent r ON r.node = n.node AND r.time = n.newest GROUP BY n.node)
+SELECT 'group' AS level, g.host_group, CAST(NULL AS VARCHAR) AS node, g.cpu_pct, g.mem_pct, m.free_mb, m.total_mb,
+       (epoch_us({_AS_OF_SQL}) - epoch_us(g.newest)) / 1e6 AS heartbeat_s
+FROM g JOIN g_mem m ON g.host_group = m.host_group
+UNION ALL
+SELECT 'node', p.host_group, n.node, n.cpu_pct, n.mem_pct, m.free_mb, m.total_mb,
+       (epoch_us({_AS_OF_SQL}) - epoch_us(n.newest)) / 1e6
+FROM n JOIN n_mem m ON n.node = m.node JOIN (SELECT DISTINCT host_group, node FROM recent) p ON p.node = n.node
+"""
+UTILIZATION_STREAM_SQL = UTILIZATION_ROLLUP_SQL
+FORMAT_UTILIZATION_SQL = f"""
+SELECT level, host_group, node, printf('%05.2f', cpu_pct) AS cpu_text, printf('%05.2f', mem_pct) AS mem_text,
+       printf('%.1f/%.1f', free_mb, total_mb) AS memory_text, printf('%.2f', heartbeat_s) AS heartbeat_text
+FROM ({UTILIZATION_ROLLUP_SQL})
+"""
+UTILIZATION_SLIDING_SQL = """
+WITH w AS (
+  SELECT host_group, id, free, tot,
+         to_timestamp(floor(epoch(time) / 300) * 300 - 300 * unnest(range(6))) AS window_start
+  FROM metric_samples)
+SELECT host_group, window_start, window_start + INTERVAL 30 MINUTE AS window_end, 100 - avg(id) AS cpu_pct,
+       (1 - avg(free) / nullif(avg(tot), 0)) * 100 AS mem_pct, count(*) AS samples
+FROM w GROUP BY host_group, window_start
+"""

@@ -59,10 +59,16 @@ def explode_hashtags(posts: DataFrame) -> DataFrame:
 
 
 def latest_rows(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """One whole row per ``key``: the one greatest in ``order`` (compared left to right)."""
+    """One whole row per ``key``: the one greatest in ``order`` (compared left to right).
+
+    Rows tied in ``order`` are told apart by their remaining columns (nulls lowest), so the
+    choice among them is the same on every run and partitioning.
+    """
     other = [c for c in df.columns if c not in key]
+    rest = [c for c in other if c not in order]
+    ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     return (df.groupBy(*key)
-            .agg(F.max_by(F.struct(*other), F.struct(*order)).alias("_row"))
+            .agg(F.max_by(F.struct(*other), ranked).alias("_row"))
             .select(*key, *[F.col(f"_row.{c}").alias(c) for c in other]))
 
 
@@ -74,12 +80,13 @@ def latest_scored_posts(detail: DataFrame) -> DataFrame:
 def upsert_scored_posts(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge new detail rows into the stored ones, newest row per tweet_id winning.
 
-    Among new rows of one id the highest ``msg_offset`` wins; a new row beats a stored row
-    with the same insertion time. Applying the same batch twice gives the same table.
+    A new row replaces the stored rows of its id whatever their insertion times; among new
+    rows of one id the highest ``msg_offset`` wins, among stored rows the newest. Applying the
+    same batch twice gives the same table.
     """
     fresh = new_rows.select(*DETAIL_COLUMNS, F.lit(1).alias("_src"), F.col("msg_offset").alias("_pos"))
     old = stored.select(*DETAIL_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("long").alias("_pos"))
-    merged = latest_rows(fresh.unionByName(old), ["tweet_id"], ["insertion_time", "_src", "_pos"])
+    merged = latest_rows(fresh.unionByName(old), ["tweet_id"], ["_src", "insertion_time", "_pos"])
     return merged.select(*DETAIL_COLUMNS)
 
 

@@ -121,3 +121,70 @@ def ad_hoc_table_sql(spark: SparkSession, data_dir: str, sql: str = TABLE_OVERVI
     """Register the stored tables and run ``sql`` over them with Spark SQL."""
     register_tables(spark, data_dir)
     return spark.sql(sql)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the same tables, for tests. Rows tied on the newest
+# insertion time are told apart by their other columns, as the Spark queries do.
+# ---------------------------------------------------------------------------------------
+
+LATEST_SCORED_POSTS_SQL = """
+SELECT tweet_id, hashtags, tweet, geo, user_id, tweet_time, screen_name, sentiment, insertion_time FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY tweet_id
+    ORDER BY insertion_time DESC, hashtags DESC NULLS LAST, tweet DESC NULLS LAST, geo DESC NULLS LAST,
+             user_id DESC NULLS LAST, tweet_time DESC NULLS LAST, screen_name DESC NULLS LAST,
+             sentiment DESC NULLS LAST) AS rn
+  FROM sentiment_detail)
+WHERE rn = 1
+"""
+SUMMARY_TOTALS_SQL = """
+WITH per_batch AS (
+  SELECT concept, window_start, batch_id, arg_max(sentiment, insertion_time) AS sentiment
+  FROM concept_summary GROUP BY concept, window_start, batch_id)
+SELECT concept, window_start, CAST(sum(sentiment) AS BIGINT) AS sentiment, count(*) AS batches
+FROM per_batch GROUP BY concept, window_start
+"""
+CONCEPT_SERIES_SQL = f"""
+SELECT window_start, sentiment FROM ({SUMMARY_TOTALS_SQL})
+WHERE concept = '{SERIES_CONCEPT}' AND window_start >= TIMESTAMPTZ '{SERIES_START}+00'
+  AND window_start < TIMESTAMPTZ '{SERIES_END}+00'
+"""
+CONCEPT_UPSERT_SQL = """
+WITH latest AS (
+  SELECT concept, hashtag_list, priority FROM (
+    SELECT *, row_number() OVER (PARTITION BY concept ORDER BY updated_at DESC) AS rn FROM concept_updates)
+  WHERE rn = 1)
+SELECT concept, hashtag_list, priority FROM concepts WHERE concept NOT IN (SELECT concept FROM latest)
+UNION ALL
+SELECT concept, hashtag_list, priority FROM latest
+"""
+DROP_HEADER_ROWS_SQL = """
+WITH first_row AS (
+  SELECT * FROM sentiment_detail
+  ORDER BY tweet_id NULLS FIRST, hashtags NULLS FIRST, tweet NULLS FIRST, geo NULLS FIRST, user_id NULLS FIRST,
+           tweet_time NULLS FIRST, screen_name NULLS FIRST, sentiment NULLS FIRST, insertion_time NULLS FIRST
+  LIMIT 1)
+SELECT d.* FROM sentiment_detail d
+WHERE NOT EXISTS (
+  SELECT 1 FROM first_row f
+  WHERE d.tweet_id IS NOT DISTINCT FROM f.tweet_id AND d.hashtags IS NOT DISTINCT FROM f.hashtags
+    AND d.tweet IS NOT DISTINCT FROM f.tweet AND d.geo IS NOT DISTINCT FROM f.geo
+    AND d.user_id IS NOT DISTINCT FROM f.user_id AND d.tweet_time IS NOT DISTINCT FROM f.tweet_time
+    AND d.screen_name IS NOT DISTINCT FROM f.screen_name AND d.sentiment IS NOT DISTINCT FROM f.sentiment
+    AND d.insertion_time IS NOT DISTINCT FROM f.insertion_time)
+"""
+UPSERT_SCORED_POSTS_SQL = f"""
+WITH new_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY msg_offset DESC) AS rn
+    FROM ({posts.TO_SENTIMENT_ROWS_SQL})) WHERE rn = 1),
+stored AS ({LATEST_SCORED_POSTS_SQL})
+SELECT tweet_id, hashtags, tweet, geo, user_id, tweet_time, screen_name, sentiment, insertion_time FROM new_rows
+UNION ALL
+SELECT * FROM stored WHERE tweet_id NOT IN (SELECT tweet_id FROM new_rows)
+"""
+TYPED_SENTIMENT_APPEND_SQL = f"""
+SELECT * FROM ({posts.TO_SENTIMENT_ROWS_SQL})
+WHERE tweet_id IS NOT NULL AND tweet IS NOT NULL AND sentiment IS NOT NULL
+"""

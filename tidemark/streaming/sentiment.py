@@ -65,8 +65,9 @@ def run_sentiment_stream(messages: DataFrame, concepts: DataFrame, lexicon: Data
 
 
 def stream_detail(spark, out: str, stored: DataFrame | None = None) -> DataFrame:
-    """The detail table after the stream: per tweet_id the newest row of the stored table
-    and every batch; among stream rows the latest batch and then the highest offset wins."""
+    """The detail table after the stream: per tweet_id a row from the stream beats the
+    stored rows; among stream rows the latest batch and then the highest offset wins, among
+    stored rows the newest."""
     batches = read_batches(spark, f"{out}/detail")
     parts = []
     if stored is not None:
@@ -78,7 +79,7 @@ def stream_detail(spark, out: str, stored: DataFrame | None = None) -> DataFrame
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return tb.latest_rows(rows, ["tweet_id"], ["insertion_time", "_batch", "_pos"]).select(*DETAIL_COLUMNS)
+    return tb.latest_rows(rows, ["tweet_id"], ["_batch", "insertion_time", "_pos"]).select(*DETAIL_COLUMNS)
 
 
 def stream_summary(spark, out: str) -> DataFrame | None:

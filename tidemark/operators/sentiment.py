@@ -7,8 +7,10 @@ its class, negated only when the label is exactly ``Negative``, so classes 0..4
 2, 3, 4 and every neutral sentence adds 2; text split at dots in URLs or abbreviations gains
 extra sentences. The ``centered`` scale scores ``class - 2``.
 
-Lexicons are dimension tables. Up to ``inline_limit`` words, the lexicon is inlined as a map
-literal and scoring is a per-row expression with no shuffle. A larger lexicon is joined to the
+Lexicons are dimension tables. Up to ``inline_limit`` words, the lexicon is inlined into the
+plan and scoring is a per-row expression with no shuffle: one regular-expression scan per
+sentence (a prefix trie of the lexicon words, bounded to whole tokens) finds the lexicon
+tokens, and only those few are looked up in a literal map. A larger lexicon is joined to the
 exploded tokens instead, which costs a shuffle keyed by post and sentence.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.lookup import DEFAULT_SMALL_ROWS, bounded_rows, literal_map
-from tidemark.functions.text import sentences, strip_non_ascii, tokens
+from tidemark.functions.text import lexicon_token_pattern, lexicon_tokens, sentences, strip_non_ascii, tokens
 
 # Sentence labels for classes 0 to 4.
 LABELS = ["Verynegative", "Negative", "Neutral", "Positive", "Verypositive"]
@@ -28,8 +30,9 @@ SCALES = ("reference", "centered")
 class Lexicon:
     """Word weights for sentence scoring, from a DataFrame of ``word`` and ``weight``.
 
-    Words are matched against lower-cased tokens. ``weights`` is a map literal when the
-    lexicon has at most ``inline_limit`` rows, else None and ``table`` is joined.
+    Words are matched against lower-cased tokens. ``weights`` (a map literal) and ``pattern``
+    (the lexicon-token expression) are set when the lexicon has at most ``inline_limit``
+    rows; otherwise both are None and ``table`` is joined.
     """
 
     def __init__(self, lexicon: DataFrame, inline_limit: int = DEFAULT_SMALL_ROWS):
@@ -38,8 +41,15 @@ class Lexicon:
                       .groupBy("word").agg(F.sum("weight").cast("int").alias("weight")))
         rows = bounded_rows(self.table, inline_limit)
         self.weights: Column | None = None
+        self.pattern: str | None = None
         if rows is not None:
-            self.weights = literal_map(sorted((r["word"], r["weight"]) for r in rows))
+            pairs = sorted((r["word"], r["weight"]) for r in rows)
+            self.weights = literal_map(pairs)
+            self.pattern = lexicon_token_pattern([w for w, _ in pairs])
+
+    @property
+    def inlined(self) -> bool:
+        return self.weights is not None
 
 
 def _class_of(weight_sum: Column) -> Column:
@@ -61,37 +71,32 @@ def _signed(value: Column, scale: str) -> Column:
     raise ValueError(f"unknown scale {scale!r}")
 
 
-def _tokens_class(toks: Column, weights: Column) -> Column:
-    weight_sum = F.aggregate(toks, F.lit(0),
-                             lambda acc, t: acc + F.coalesce(F.try_element_at(weights, F.lower(t)), F.lit(0)))
+def _sentence_class(sentence: Column, lexicon: Lexicon) -> Column:
+    hits = lexicon_tokens(F.lower(sentence), lexicon.pattern)
+    weight_sum = F.aggregate(hits, F.lit(0),
+                             lambda acc, w: acc + F.coalesce(F.try_element_at(lexicon.weights, w), F.lit(0)))
     return _class_of(weight_sum)
 
 
-def _sentence_class(sentence: Column, weights: Column) -> Column:
-    return _tokens_class(tokens(sentence), weights)
-
-
-def sentence_annotations(clean_text: Column, weights: Column) -> Column:
+def sentence_annotations(clean_text: Column, lexicon: Lexicon) -> Column:
     """Array of ``struct(sentence_index, words, value, label)`` for an ASCII text.
 
     Built in stages so that each sentence is tokenized and classified once.
     """
-    tokenized = F.transform(sentences(clean_text), lambda s, i: F.struct(i.alias("sentence_index"),
-                                                                         tokens(s).alias("toks")))
-    classified = F.transform(tokenized, lambda x: F.struct(
-        x["sentence_index"].alias("sentence_index"), F.array_join(x["toks"], " ").alias("words"),
-        _tokens_class(x["toks"], weights).alias("value")))
+    classified = F.transform(sentences(clean_text), lambda s, i: F.struct(
+        i.alias("sentence_index"), F.array_join(tokens(s), " ").alias("words"),
+        _sentence_class(s, lexicon).alias("value")))
     return F.transform(classified, lambda x: F.struct(
         x["sentence_index"].alias("sentence_index"), x["words"].alias("words"), x["value"].alias("value"),
         _label_of(x["value"]).alias("label")))
 
 
-def score_expr(text: Column, weights: Column, scale: str = "reference") -> Column:
+def score_expr(text: Column, lexicon: Lexicon, scale: str = "reference") -> Column:
     """Post score as a column: sum of signed sentence classes of the ASCII-stripped text.
 
     Null or empty text, or text without a sentence, scores 0.
     """
-    classes = F.transform(sentences(strip_non_ascii(text)), lambda s: _sentence_class(s, weights))
+    classes = F.transform(sentences(strip_non_ascii(text)), lambda s: _sentence_class(s, lexicon))
     signed = F.transform(classes, lambda v: _signed(v, scale))
     return F.coalesce(F.aggregate(signed, F.lit(0), lambda acc, x: acc + x), F.lit(0)).cast("int")
 
@@ -100,8 +105,8 @@ def annotate_sentences(posts: DataFrame, lexicon: Lexicon, text: str = "text",
                        keep: tuple[str, ...] = ("msg_offset", "id")) -> DataFrame:
     """One row per sentence: ``keep`` columns, sentence_index, words, value and label."""
     clean = strip_non_ascii(F.col(text))
-    if lexicon.weights is not None:
-        return posts.select(*keep, F.inline(sentence_annotations(clean, lexicon.weights)))
+    if lexicon.inlined:
+        return posts.select(*keep, F.inline(sentence_annotations(clean, lexicon)))
     exploded = _sentence_tokens(posts.select(*keep, clean.alias("_clean")), "_clean", keep)
     per_sentence = (exploded.join(lexicon.table, F.lower(F.col("token")) == F.col("word"), "left")
                     .groupBy(*keep, "sentence_index")
@@ -128,8 +133,8 @@ def score_posts(posts: DataFrame, lexicon: Lexicon, text: str = "text", scale: s
     """
     if scale not in SCALES:
         raise ValueError(f"unknown scale {scale!r}")
-    if lexicon.weights is not None:
-        return posts.withColumn(alias, score_expr(F.col(text), lexicon.weights, scale))
+    if lexicon.inlined:
+        return posts.withColumn(alias, score_expr(F.col(text), lexicon, scale))
     annotated = annotate_sentences(posts, lexicon, text, keep=(key,))
     per_post = (annotated.groupBy(key)
                 .agg(F.sum(_signed(F.col("value"), scale)).cast("int").alias(alias)))

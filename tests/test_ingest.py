@@ -126,3 +126,18 @@ def test_feed_classes_come_in_order(spark):
     classes = [r.ingest_class for r in ingest.classify_feed_messages(messages(spark, values)).orderBy("msg_offset")
                .collect()]
     assert classes == ["empty", "deleted", "foreign", "rejected", "rejected", "kept", "deleted"]
+
+
+def test_message_files_read_and_publish(spark, scratch_dir):
+    import os
+    from tidemark.sources.messages import publish_messages, read_messages
+    folder = os.path.join(scratch_dir, "in")
+    messages(spark, [post(), "{bad"]).write.parquet(folder)
+    batch = read_messages(spark, "parquet", path=folder, stream=False)
+    assert batch.count() == 2
+    decoded = ingest.encode_messages(ingest.decoded_posts(batch))
+    publish_messages(decoded, format="text", path=os.path.join(scratch_dir, "out"))
+    published = [r.value for r in spark.read.text(os.path.join(scratch_dir, "out")).collect()]
+    assert [json.loads(json.loads(v))["id"] for v in published] == [BIG_ID]
+    streamed = read_messages(spark, "parquet", path=folder)
+    assert streamed.isStreaming

@@ -105,3 +105,26 @@ def test_membership(spark):
             sample("h", "a", 0, 1, 1, 1)]
     got = {r.host_group: (r.nodes, r.node_count) for r in tm.host_membership(spark.createDataFrame(rows, METRIC_SAMPLES)).collect()}
     assert got == {"g": (["a", "b"], 2), "h": (["a"], 1)}
+
+
+def test_extract_metric_columns_from_captured_lines(spark):
+    captured = ("%Cpu(s):  1.0 us,  0.5 sy,  0.0 ni, 98.3 id,  0.2 wa,  0.0 hi,  0.0 si,  0.0 st\n"
+                "KiB Mem :  8009184 total,  5510410 free,  1323083 used,  1175691 buff/cache")
+    df = spark.createDataFrame([(captured,), ("%Cpu(s):  1.0 us",)], "captured string")
+    rows = tm.extract_metric_columns(df).collect()
+    assert (rows[0].us, rows[0].id, rows[0].st, rows[0].tot, rows[0].buff) == (1.0, 98.3, 0.0, 8009184, 1175691)
+    assert rows[1].us == 1.0 and rows[1].sy is None and rows[1].tot is None
+
+
+def test_read_metric_tree(spark, scratch_dir):
+    import os
+    from tidemark.sources.metrics import read_metric_tree
+    for node, name, body in [("a", "1778414400000", f"{HEADER}\n1,2,0,90,0,0,0,0,4096,2048,1,1"),
+                             ("b", "x.tmp", HEADER)]:
+        os.makedirs(os.path.join(scratch_dir, "g", node), exist_ok=True)
+        with open(os.path.join(scratch_dir, "g", node, name), "w") as f:
+            f.write(body)
+    files = read_metric_tree(spark, scratch_dir)
+    assert sorted(r.path for r in files.collect()) == ["g/a/1778414400000", "g/b/x.tmp"]
+    rows = tm.parse_metric_files(files).collect()
+    assert [(r.host_group, r.node, r.id) for r in rows] == [("g", "a", 90.0)]

@@ -68,6 +68,19 @@ def parse_metric_files(files: DataFrame) -> DataFrame:
     return rows.select("host_group", "node", time.alias("time"), *values).where(F.col("time").isNotNull())
 
 
+def extract_metric_columns(captured: DataFrame, column: str = "captured") -> DataFrame:
+    """Turn captured CPU and memory summary lines into the twelve sample columns.
+
+    The capture holds the CPU line (``%Cpu(s): 1.0 us, 0.5 sy, ...``) and the memory line
+    (``KiB Mem : 8009184 total, 5510410 free, ...``) of a ``top`` run. Its numbers, in order,
+    are us, sy, ni, id, wa, hi, si, st, tot, free, used, buff; missing ones are null.
+    """
+    digits = F.regexp_replace(F.translate(F.col(column), "\n", ","), r"[^0-9,.]", "")
+    values = F.filter(F.split(digits, ","), lambda v: F.length(v) > 0)
+    cols = [F.try_element_at(values, F.lit(i + 1)).try_cast(t).alias(c) for i, (c, t) in enumerate(METRIC_VALUE_FIELDS)]
+    return captured.select("*", *cols)
+
+
 def retain_recent(samples: DataFrame, as_of: datetime | str | Column | None = None, minutes: int = 30) -> DataFrame:
     """Keep samples with ``time >= as_of - minutes``: the boundary and future samples stay."""
     return samples.where(F.col("time") >= _clock(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES"))

@@ -164,3 +164,11 @@ def test_utilization_stream_final_report_equals_batch(spark, source, scratch_dir
     run_utilization_stream(stream_table(spark, source, "metric_samples", 1), out, out + "_ckpt", as_of, 30)
     expected = utilization_rollup(spark.createDataFrame(rows, METRIC_SAMPLES), as_of, 30)
     assert sorted(tuple(r) for r in read_report(spark, out).collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_arrival_lateness_counts_posts_past_the_watermark(spark):
+    rows = [(T0, T0 + dt.timedelta(seconds=s)) for s in (0, 30, 599, 601, 3600)]
+    df = spark.createDataFrame(rows, "event_time timestamp, arrival_time timestamp")
+    row = agg.arrival_lateness(df, 600).first()
+    assert (row.day, row.posts, row.late_posts, row.max_delay_s) == (T0.date(), 5, 2, 3600.0)
+    assert row.p50_delay_s == 599.0 and row.p99_delay_s == 3600.0

@@ -173,3 +173,22 @@ def approx_top_hashtags(posts: DataFrame, k: int = 20, max_items_tracked: int =
     return (top.select(F.posexplode("top").alias("pos", "item"))
             .select((F.col("pos") + 1).cast("int").alias("rank"), F.col("item.item").alias("hashtag"),
                     F.col("item.count").cast("long").alias("posts")))
+
+
+def arrival_lateness(posts: DataFrame, watermark_seconds: int = 600, accuracy: int = 10_000) -> DataFrame:
+    """How late posts arrive, per UTC day of event time: posts, approximate median and 99th
+    percentile of the delay from event to arrival (seconds), the largest delay, and the posts
+    arriving later than ``watermark_seconds`` — those a watermarked stream would drop.
+
+    Percentiles come from mergeable sketches, so no day's delays are gathered in one task.
+    """
+    delay = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / 1e6
+    return (posts.where(F.col("event_time").isNotNull())
+            .select(F.to_date("event_time").alias("day"), delay.alias("delay_s"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.percentile_approx("delay_s", [0.5, 0.99], accuracy).alias("_p"),
+                 F.max("delay_s").alias("max_delay_s"),
+                 F.count(F.when(F.col("delay_s") > watermark_seconds, 1)).alias("late_posts"))
+            .select("day", "posts", F.col("_p")[0].alias("p50_delay_s"), F.col("_p")[1].alias("p99_delay_s"),
+                    "max_delay_s", "late_posts"))

@@ -196,6 +196,11 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.approx_top_hashtags(tagged_posts(spark, data_dir))
 
 
+def arrival_lateness(spark: SparkSession, data_dir: str, watermark_seconds: int = 600) -> DataFrame:
+    """Arrival delay of topic posts per event day, to choose a streaming watermark."""
+    return agg.arrival_lateness(topic_posts(spark, data_dir), watermark_seconds)
+
+
 def sentence_scores_with_model(spark: SparkSession, data_dir: str, model_factory=None) -> DataFrame:
     """Score tagged posts with a sentence model run inside the tasks; by default a model
     built from the lexicon table, so results can be checked against score_posts."""

@@ -35,10 +35,10 @@ def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_SMALL_ROWS) -> DataFr
     return F.broadcast(df) if is_small(df, limit) else df
 
 
-def literal_map(pairs: list[tuple]) -> Column:
-    """A map literal from (key, value) pairs; an empty list gives an empty map."""
+def literal_map(pairs: list[tuple], value_type: str = "int") -> Column:
+    """A map literal from (key, value) pairs with string keys; an empty list gives an empty map."""
     if not pairs:
-        return F.create_map().cast("map<string,int>")
+        return F.create_map().cast(f"map<string,{value_type}>")
     keys = F.array(*[F.lit(k) for k, _ in pairs])
     values = F.array(*[F.lit(v) for _, v in pairs])
     return F.map_from_arrays(keys, values)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.lookup import DEFAULT_SMALL_ROWS, bounded_rows, broadcast_if_small, literal_array
+from tidemark.functions.lookup import (
+    DEFAULT_SMALL_ROWS, bounded_rows, broadcast_if_small, literal_array, literal_map,
+)
 from tidemark.functions.text import tracking_words
 
 MATCH_MODES = ("exact", "normalized")
@@ -53,18 +55,39 @@ def concept_index(concepts: DataFrame, match: str = "exact") -> DataFrame:
             .agg(F.min(rank).getField("concept").alias("concept")))
 
 
-def assign_concept(posts: DataFrame, concepts: DataFrame, match: str = "exact",
+class ConceptIndex:
+    """The tag-to-concept lookup of a concept table under one match mode, fixed when built.
+
+    Up to ``inline_limit`` tags it is held as a map literal, so assigning concepts is a
+    per-row lookup in the scan's stage; a larger index is joined (broadcast when small
+    enough for the optimizer, else shuffled). Building it once also snapshots the concepts
+    for a long-running stream.
+    """
+
+    def __init__(self, concepts: DataFrame, match: str = "exact", inline_limit: int = DEFAULT_SMALL_ROWS):
+        self.match = match
+        self.table = concept_index(concepts, match)
+        rows = bounded_rows(self.table, inline_limit)
+        self.lookup: Column | None = None
+        if rows is not None:
+            self.lookup = literal_map(sorted((r["tag"], r["concept"]) for r in rows), "string")
+
+
+def assign_concept(posts: DataFrame, concepts: DataFrame | ConceptIndex, match: str = "exact",
                    small_rows: int = DEFAULT_SMALL_ROWS) -> DataFrame:
     """Add ``last_tag`` and ``concept``: the concept of the post's last hashtag alone.
 
     An unmatched last tag gives null even when an earlier tag matches; with no concepts every
-    concept is null. The index is broadcast when it is small, so the lookup needs no shuffle.
+    concept is null. ``concepts`` is a concept table or a prebuilt ConceptIndex.
     """
-    index = broadcast_if_small(concept_index(concepts, match).withColumnRenamed("tag", "_tag")
-                               .withColumnRenamed("concept", "_concept"), small_rows)
-    last_tag = F.try_element_at(F.col("hashtags"), F.lit(-1))
-    with_tag = posts.withColumn("last_tag", last_tag).withColumn("_key", _match_key(F.col("last_tag"), match))
-    return (with_tag.join(index, F.col("_key") == F.col("_tag"), "left")
+    index = concepts if isinstance(concepts, ConceptIndex) else ConceptIndex(concepts, match, small_rows)
+    with_tag = posts.withColumn("last_tag", F.try_element_at(F.col("hashtags"), F.lit(-1)))
+    key = _match_key(F.col("last_tag"), index.match)
+    if index.lookup is not None:
+        return with_tag.withColumn("concept", F.try_element_at(index.lookup, key))
+    table = broadcast_if_small(index.table.withColumnRenamed("tag", "_tag").withColumnRenamed("concept", "_concept"),
+                               small_rows)
+    return (with_tag.withColumn("_key", key).join(table, F.col("_key") == F.col("_tag"), "left")
             .withColumn("concept", F.col("_concept"))
             .drop("_key", "_tag", "_concept"))
 

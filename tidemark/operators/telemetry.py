@@ -168,9 +168,8 @@ def heartbeat_age(samples: DataFrame, as_of: datetime | str | Column | None = No
 
 def host_membership(samples: DataFrame) -> DataFrame:
     """Each group's distinct nodes (sorted, binary order) and their number."""
-    pairs = samples.select("host_group", "node").distinct()
-    return pairs.groupBy("host_group").agg(F.sort_array(F.collect_list("node")).alias("nodes"),
-                                           F.count(F.lit(1)).alias("node_count"))
+    nodes = F.sort_array(F.collect_set("node"))
+    return samples.groupBy("host_group").agg(nodes.alias("nodes")).withColumn("node_count", F.size("nodes").cast("long"))
 
 
 def utilization_rollup(samples: DataFrame, as_of: datetime | str | Column | None = None, minutes: int = 30) -> DataFrame:
@@ -180,18 +179,14 @@ def utilization_rollup(samples: DataFrame, as_of: datetime | str | Column | None
     samples across all its groups and repeat under each group where it has retained samples.
     For a sample set: CPU ``100 - mean(id)``, memory ``(1 - mean(free)/mean(tot)) * 100``,
     free and total MiB summed over the rows at the set's newest time, and heartbeat seconds
-    from that time to ``as_of``. One grouping-sets aggregate reduces samples to per-time
-    sums, so later stages handle one row per key and poll.
+    from that time to ``as_of``. Each level first reduces samples to sums per key and poll
+    time, so later stages handle one row per key and poll. The retention filter reaches the
+    Parquet scan, so each level reads only the retained slice.
     """
     clock = _clock(as_of)
     recent = retain_recent(samples, clock, minutes)
-    per_time = (recent.groupingSets([["host_group", "time"], ["node", "time"]], "host_group", "node", "time")
-                .agg(F.sum("id").alias("s_id"), F.count("id").alias("n_id"),
-                     F.sum("free").alias("s_free"), F.count("free").alias("n_free"),
-                     F.sum("tot").alias("s_tot"), F.count("tot").alias("n_tot"),
-                     F.grouping("node").alias("_by_group"), F.grouping("host_group").alias("_by_node")))
-    group_stats = _stats_from_per_time(per_time.where(F.col("_by_group") == 1), "host_group", clock)
-    node_stats = _stats_from_per_time(per_time.where(F.col("_by_node") == 1), "node", clock)
+    group_stats = _stats_from_per_time(_per_time(recent, ["host_group"]), "host_group", clock)
+    node_stats = _stats_from_per_time(_per_time(recent, ["node"]), "node", clock)
     membership = recent.select("host_group", "node").distinct()
     report_columns = ["cpu_pct", "mem_pct", "free_mb", "total_mb", "heartbeat_s"]
     groups = group_stats.select(F.lit("group").alias("level"), "host_group",

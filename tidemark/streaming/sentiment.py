@@ -28,12 +28,15 @@ from tidemark.sources.stores import read_batches, write_batch
 from tidemark.streaming.common import paths, run_to_end, snapshot, start_batches
 
 
-def _scored_batch(batch: DataFrame, concepts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _scored_batch(batch: DataFrame, concepts: cc.ConceptIndex, lexicon: Lexicon) -> DataFrame:
     tagged = ingest.require_hashtags(ingest.decoded_posts(batch))
     return score_posts(cc.assign_concept(tagged, concepts), lexicon)
 
 
-def sentiment_batch_handler(concepts: DataFrame, lexicon: Lexicon, out: str, window: str = "60 seconds"):
+def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexicon, out: str,
+                            window: str = "60 seconds"):
+    if not isinstance(concepts, cc.ConceptIndex):
+        concepts = cc.ConceptIndex(concepts)
     detail_path, summary_path, rejects_path = paths(out, "detail", "summary", "rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +59,7 @@ def run_sentiment_stream(messages: DataFrame, concepts: DataFrame, lexicon: Data
     """Start the sentiment stream over a message stream (``msg_offset``, ``arrival_time``,
     ``value``). Concepts and lexicon are snapshotted when the query starts; edits need a
     restart. Returns the StreamingQuery (finished when ``wait``)."""
-    concepts_now = snapshot(concepts, f"{out}/_concepts")
+    concepts_now = cc.ConceptIndex(snapshot(concepts, f"{out}/_concepts"))
     handler = sentiment_batch_handler(concepts_now, Lexicon(lexicon), out)
     query = start_batches(messages, handler, checkpoint, trigger)
     if wait:
@@ -90,7 +93,7 @@ def stream_summary(spark, out: str) -> DataFrame | None:
     return batches.select(*[F.col(f.name).cast(f.dataType) for f in CONCEPT_SUMMARY.fields])
 
 
-def watermarked_totals(messages: DataFrame, concepts: DataFrame, lexicon: Lexicon,
+def watermarked_totals(messages: DataFrame, concepts: cc.ConceptIndex, lexicon: Lexicon,
                        watermark: str = "10 minutes", window: str = "60 seconds") -> DataFrame:
     """Running per-concept window totals as streaming state, dropping posts that arrive after
     the watermark has passed their window."""
@@ -107,7 +110,7 @@ def run_watermarked_stream(messages: DataFrame, concepts: DataFrame, lexicon: Da
                            checkpoint: str, watermark: str = "10 minutes", trigger: dict | None = None,
                            wait: bool = True):
     """Keep running totals in update mode; each batch writes the windows it changed."""
-    concepts_now = snapshot(concepts, f"{out}/_concepts")
+    concepts_now = cc.ConceptIndex(snapshot(concepts, f"{out}/_concepts"))
     totals = watermarked_totals(messages, concepts_now, Lexicon(lexicon), watermark)
     writer = (totals.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out}/totals", batch_id))

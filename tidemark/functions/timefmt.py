@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,25 @@ def wall_clock_utc(timestamp_text: Column) -> Column:
 def epoch_millis_name(name: Column) -> Column:
     """Milliseconds since the epoch named by a file name of digits only, else null."""
     return F.when(name.rlike(r"^[0-9]+$"), F.timestamp_millis(name.try_cast("long")))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp column for a clock given as a Column, a datetime or ISO text.
+
+    Text without a zone and naive datetimes are read as UTC, so the instant does not depend
+    on the session time zone. None gives the current time.
+    """
+    if value is None:
+        return F.current_timestamp()
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value.astimezone(dt.timezone.utc).isoformat()).cast("timestamp")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions.text import lower_words, split_on_spaces, strip_non_ascii
+from tidemark.functions.timefmt import utc_date
 
 
 def _window_columns(w: str = "_w") -> list:
@@ -161,7 +162,7 @@ def geo_cells(scored: DataFrame) -> DataFrame:
 def approx_distinct_authors(assigned: DataFrame, time_column: str = "event_time", rsd: float = 0.01) -> DataFrame:
     """Estimated distinct authors per concept and UTC day, by HyperLogLog++ sketches."""
     return (assigned.where(F.col("concept").isNotNull() & F.col(time_column).isNotNull())
-            .groupBy("concept", F.to_date(F.col(time_column)).alias("day"))
+            .groupBy("concept", utc_date(F.col(time_column)).alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("authors")))
 
 
@@ -184,7 +185,7 @@ def arrival_lateness(posts: DataFrame, watermark_seconds: int = 600, accuracy: i
     """
     delay = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / 1e6
     return (posts.where(F.col("event_time").isNotNull())
-            .select(F.to_date("event_time").alias("day"), delay.alias("delay_s"))
+            .select(utc_date(F.col("event_time")).alias("day"), delay.alias("delay_s"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.percentile_approx("delay_s", [0.5, 0.99], accuracy).alias("_p"),

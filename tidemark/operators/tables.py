@@ -13,15 +13,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import utc_instant
 from tidemark.schemas import DETAIL_COLUMNS, SENTIMENT_DETAIL
 
 
 def _as_of(as_of: datetime | str | Column | None) -> Column:
-    if as_of is None:
-        return F.current_timestamp()
-    if isinstance(as_of, Column):
-        return as_of
-    return F.lit(as_of).cast("timestamp")
+    return utc_instant(as_of)
 
 
 def to_sentiment_rows(scored: DataFrame, as_of: datetime | str | Column | None = None,
@@ -105,8 +102,8 @@ def summary_totals(summary: DataFrame) -> DataFrame:
 def concept_series(totals: DataFrame, concept: str, start: datetime | str, end: datetime | str) -> DataFrame:
     """One concept's totals with ``start <= window_start < end``, in time order."""
     return (totals.where((F.col("concept") == concept)
-                         & (F.col("window_start") >= F.lit(start).cast("timestamp"))
-                         & (F.col("window_start") < F.lit(end).cast("timestamp")))
+                         & (F.col("window_start") >= utc_instant(start))
+                         & (F.col("window_start") < utc_instant(end)))
             .select("window_start", "sentiment").orderBy("window_start"))
 
 

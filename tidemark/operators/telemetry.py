@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.lookup import broadcast_if_small
-from tidemark.functions.timefmt import epoch_millis_name, wall_clock_utc
+from tidemark.functions.timefmt import epoch_millis_name, utc_instant, wall_clock_utc
 from tidemark.schemas import METRIC_COLUMNS, METRIC_VALUE_FIELDS
 
 # Name of the compacted history file kept in each node folder.
@@ -25,11 +25,7 @@ COMPACTED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def _clock(as_of: datetime | str | Column | None) -> Column:
-    if as_of is None:
-        return F.current_timestamp()
-    if isinstance(as_of, Column):
-        return as_of
-    return F.lit(as_of).cast("timestamp")
+    return utc_instant(as_of)
 
 
 def sample_time_from_path(files: DataFrame, path: str = "path") -> DataFrame:

@@ -19,7 +19,7 @@ NORMALIZED_COLUMNS = ["msg_offset", "id", "user_id", "screen_name", "text", "geo
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_messages")
+    return read_table(spark, data_dir, "feed_messages", spread=True)
 
 
 def drop_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ DEFAULT_AS_OF = "2026-05-11 00:00:00"
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+    return read_table(spark, data_dir, "topic_messages", spread=True)
 
 
 def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import utc_instant
 from tidemark.operators import concepts as cc
 from tidemark.operators import tables as tb
 from tidemark.plans import posts
@@ -44,8 +45,8 @@ def concept_series(spark: SparkSession, data_dir: str, concept: str = SERIES_CON
     """One concept's totals over a time range in time order. The concept and range filters
     are applied to the stored rows before any aggregation."""
     summary = concept_summary(spark, data_dir).where(
-        (F.col("concept") == concept) & (F.col("window_start") >= F.lit(start).cast("timestamp"))
-        & (F.col("window_start") < F.lit(end).cast("timestamp")))
+        (F.col("concept") == concept) & (F.col("window_start") >= utc_instant(start))
+        & (F.col("window_start") < utc_instant(end)))
     return tb.concept_series(tb.summary_totals(summary), concept, start, end)
 
 

@@ -20,7 +20,7 @@ def metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_files")
+    return read_table(spark, data_dir, "metric_files", spread=True)
 
 
 def read_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:

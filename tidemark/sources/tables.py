@@ -17,13 +17,33 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table; tables without a declared schema are read as stored."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of one table; tables without a declared schema are read as stored.
+
+    ``spread=True`` suits tables whose rows are costly to process (raw JSON and text): see
+    spread_partitions.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure CPU-heavy per-row work can use every core.
+
+    A small input stored as a single row group scans as one partition, which would run all
+    decoding and scoring in one task. When ``df`` has fewer partitions than
+    ``min_partitions`` (default: the session's default parallelism) it is spread round-robin
+    over that many; larger inputs, which already arrive as many splits, are left alone and
+    never shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import utc_date, utc_instant
 from tidemark.operators import telemetry as tm
 from tidemark.schemas import METRIC_COLUMNS
 from tidemark.sources.stores import read_batches, write_batch
@@ -19,7 +20,7 @@ from tidemark.streaming.common import run_to_end, start_batches
 
 
 def _clock(as_of: datetime | str | None) -> Column:
-    return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    return utc_instant(as_of)
 
 
 def stored_recent_samples(spark: SparkSession, out: str, as_of: datetime | str | None, minutes: int) -> DataFrame | None:
@@ -27,7 +28,7 @@ def stored_recent_samples(spark: SparkSession, out: str, as_of: datetime | str |
     if rows is None:
         return None
     since = _clock(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    return rows.where(F.col("sample_day") >= F.to_date(since)).select(*METRIC_COLUMNS)
+    return rows.where(F.col("sample_day") >= utc_date(since)).select(*METRIC_COLUMNS)
 
 
 def run_utilization_stream(samples: DataFrame, out: str, checkpoint: str, as_of: datetime | str | None = None,
@@ -35,7 +36,7 @@ def run_utilization_stream(samples: DataFrame, out: str, checkpoint: str, as_of:
     """Start the stream; after each batch the report in ``<out>/report`` is replaced."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.select(*METRIC_COLUMNS).withColumn("sample_day", F.to_date("time")),
+        write_batch(batch.select(*METRIC_COLUMNS).withColumn("sample_day", utc_date(F.col("time"))),
                     f"{out}/samples", batch_id, partition_by=["sample_day"])
         stored = stored_recent_samples(spark, out, as_of, minutes)
         report = tm.utilization_rollup(stored, as_of, minutes)

@@ -51,7 +51,10 @@ def concept_index(concepts: DataFrame, match: str = "exact") -> DataFrame:
     then to the name first in binary order.
     """
     rank = F.struct(F.col("priority").isNull(), F.col("priority"), F.col("concept"))
-    return (concept_tags(concepts, match).groupBy("tag")
+    tags = (concepts.select("concept", "priority", F.explode("hashtag_list").alias("tag"))
+            .where(F.col("tag").isNotNull())
+            .select(_match_key(F.col("tag"), match).alias("tag"), "concept", "priority"))
+    return (tags.groupBy("tag")
             .agg(F.min(rank).getField("concept").alias("concept")))
 
 

@@ -25,6 +25,7 @@ from tidemark.operators import tables as tb
 from tidemark.operators.sentiment import Lexicon, score_posts
 from tidemark.schemas import CONCEPT_SUMMARY, DETAIL_COLUMNS
 from tidemark.sources.stores import read_batches, write_batch
+from tidemark.sources.tables import spread_partitions
 from tidemark.streaming.common import paths, run_to_end, snapshot, start_batches
 
 
@@ -40,6 +41,7 @@ def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexi
     detail_path, summary_path, rejects_path = paths(out, "detail", "summary", "rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_partitions(batch)
         write_batch(ingest.rejected_messages(batch), rejects_path, batch_id)
         scored = _scored_batch(batch, concepts, lexicon).persist()
         try:

@@ -172,3 +172,10 @@ def test_arrival_lateness_counts_posts_past_the_watermark(spark):
     row = agg.arrival_lateness(df, 600).first()
     assert (row.day, row.posts, row.late_posts, row.max_delay_s) == (T0.date(), 5, 2, 3600.0)
     assert row.p50_delay_s == 599.0 and row.p99_delay_s == 3600.0
+
+
+def test_tumbling_windows_share_the_minute(spark):
+    times = [T0, T0 + dt.timedelta(seconds=59.999), T0 + dt.timedelta(seconds=60)]
+    df = spark.createDataFrame([(x,) for x in times], "t timestamp")
+    starts = [r.window.start for r in agg.tumbling(df, "t", "60 seconds").orderBy("t").collect()]
+    assert starts == [T0, T0, T0 + dt.timedelta(seconds=60)]

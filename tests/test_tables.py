@@ -100,3 +100,26 @@ def test_typed_rows_validation(spark):
     rows = rows.withColumn("insertion_time", F.current_timestamp())
     got = {r.msg_offset: r.valid for r in tb.typed_detail_rows(rows).collect()}
     assert got == {1: True, 2: False, 3: False}
+
+
+def test_append_valid_rows_skips_empty_sides(spark, scratch_dir):
+    from tidemark.sources.stores import append_valid_rows
+    rows = spark.createDataFrame([(1, True), (2, True)], "x int, valid boolean")
+    table, rejects = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "r")
+    assert append_valid_rows(rows, table, rejects) == 2
+    assert append_valid_rows(rows, table, rejects) == 2
+    assert sorted(r.x for r in spark.read.parquet(table).collect()) == [1, 1, 2, 2]
+    assert not os.path.exists(rejects)
+    assert append_valid_rows(spark.createDataFrame([(3, False)], "x int, valid boolean"), table, rejects) == 0
+    assert [r.x for r in spark.read.parquet(rejects).collect()] == [3]
+
+
+def test_stamp_summary_and_archive(spark, scratch_dir):
+    from tidemark.sources.messages import archive_posts
+    sums = spark.createDataFrame([("C", 1)], "concept string, sentiment long")
+    assert tb.stamp_summary(sums, "2026-05-11 00:00:00").first().insertion_time == dt.datetime(2026, 5, 11)
+    posts = spark.createDataFrame([("p", t(1))], "published string, arrival_time timestamp")
+    archive_posts(posts, os.path.join(scratch_dir, "a"), batch_id=3)
+    archive_posts(posts, os.path.join(scratch_dir, "a"), batch_id=3)
+    rows = spark.read.parquet(os.path.join(scratch_dir, "a")).collect()
+    assert [(r.tweet, r.insertion_time, r.batch_id) for r in rows] == [("p", t(1), 3)]

@@ -128,3 +128,10 @@ def test_read_metric_tree(spark, scratch_dir):
     assert sorted(r.path for r in files.collect()) == ["g/a/1778414400000", "g/b/x.tmp"]
     rows = tm.parse_metric_files(files).collect()
     assert [(r.host_group, r.node, r.id) for r in rows] == [("g", "a", 90.0)]
+
+
+def test_union_samples_by_name(spark):
+    a = spark.createDataFrame([("g", "a", T0, 1.0)], "host_group string, node string, time timestamp, id double")
+    b = spark.createDataFrame([(T0, "b", "g")], "time timestamp, node string, host_group string")
+    rows = sorted(tm.union_samples(a, b, a).collect(), key=lambda r: (r.node, r.id or 0))
+    assert [(r.node, r.id) for r in rows] == [("a", 1.0), ("a", 1.0), ("b", None)]

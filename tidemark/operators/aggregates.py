@@ -20,6 +20,16 @@ def _window_columns(w: str = "_w") -> list:
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
 
 
+def tumbling(df: DataFrame, time_column: str, duration: str, watermark: str | None = None,
+             alias: str = "window") -> DataFrame:
+    """Add the tumbling window (``start``, ``end``), aligned to the epoch, that holds each
+    row's ``time_column``. On a stream, ``watermark`` bounds how late rows may arrive and
+    lets Spark drop state for closed windows."""
+    if watermark:
+        df = df.withWatermark(time_column, watermark)
+    return df.withColumn(alias, F.window(time_column, duration))
+
+
 def concept_sentiment(scored: DataFrame, time_column: str = "event_time", duration: str = "60 seconds",
                       concept: str = "concept", score: str = "sentiment") -> DataFrame:
     """Sum (not mean) of post scores per concept and tumbling window aligned to the epoch.

@@ -49,6 +49,17 @@ def filter_language(df: DataFrame, langs: Iterable[str] = ("en",), column: str =
     return df.where(lang.isin(*list(langs)))
 
 
+def extract_hashtags(raw: Column) -> Column:
+    """The text of each hashtag entity of a raw post, in order with repeats and without a
+    ``#``; an empty list when the entities list is null or missing."""
+    return F.coalesce(raw.getField("entities").getField("hashtags").getField("text"), F.array().cast("array<string>"))
+
+
+def extract_geo(raw: Column) -> Column:
+    """The coordinates of a raw post: null when ``geo`` is null, as given otherwise."""
+    return raw.getField("geo").getField("coordinates")
+
+
 def _raw_post_columns(raw: Column) -> list[Column]:
     created_at = raw.getField("created_at")
     return [
@@ -56,9 +67,8 @@ def _raw_post_columns(raw: Column) -> list[Column]:
         raw.getField("user").getField("id").alias("user_id"),
         raw.getField("user").getField("screen_name").alias("screen_name"),
         raw.getField("text").alias("text"),
-        raw.getField("geo").getField("coordinates").alias("geo"),
-        F.coalesce(raw.getField("entities").getField("hashtags").getField("text"),
-                   F.array().cast("array<string>")).alias("hashtags"),
+        extract_geo(raw).alias("geo"),
+        extract_hashtags(raw).alias("hashtags"),
         created_at_wall_clock(created_at).alias("timestamp"),
         created_at_instant(created_at).alias("event_time"),
     ]

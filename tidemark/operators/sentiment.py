@@ -60,6 +60,12 @@ def _label_of(value: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in LABELS]), value + 1)
 
 
+def sign_sentence(value: Column, scale: str = "reference") -> Column:
+    """Signed score of a sentence class: on the reference scale only class 1 (label
+    Negative) is negated, so classes 0..4 score 0, -1, 2, 3, 4; centered gives class - 2."""
+    return _signed(value, scale)
+
+
 def _signed(value: Column, scale: str) -> Column:
     """Signed score of a sentence class; ``value`` should be a plain reference, since it is
     used more than once."""

@@ -87,6 +87,11 @@ def upsert_scored_posts(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select(*DETAIL_COLUMNS)
 
 
+def stamp_summary(sums: DataFrame, as_of: datetime | str | Column | None = None) -> DataFrame:
+    """Add the insertion time (default: now) to per-concept sums before they are stored."""
+    return sums.withColumn("insertion_time", _as_of(as_of))
+
+
 def summary_totals(summary: DataFrame) -> DataFrame:
     """Sentiment total per concept and window from stored partial sums.
 

@@ -77,6 +77,15 @@ def extract_metric_columns(captured: DataFrame, column: str = "captured") -> Dat
     return captured.select("*", *cols)
 
 
+def union_samples(*frames: DataFrame) -> DataFrame:
+    """Concatenate sample frames by column name, keeping duplicates; columns missing from a
+    frame are null."""
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame, allowMissingColumns=True)
+    return result
+
+
 def retain_recent(samples: DataFrame, as_of: datetime | str | Column | None = None, minutes: int = 30) -> DataFrame:
     """Keep samples with ``time >= as_of - minutes``: the boundary and future samples stay."""
     return samples.where(F.col("time") >= _clock(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES"))

@@ -15,7 +15,7 @@ from tidemark.plans import posts
 from tidemark.plans.feed import ingested_posts
 from tidemark.schemas import DETAIL_COLUMNS
 from tidemark.session import new_run_dir
-from tidemark.sources.stores import append_table, replace_table
+from tidemark.sources.stores import append_valid_rows, replace_table
 from tidemark.sources.tables import read_table
 
 # Parameters of the charted concept series.
@@ -70,21 +70,11 @@ def typed_sentiment_append(spark: SparkSession, data_dir: str, out: str | None =
     (missing tweet_id, tweet or sentiment) go to a rejects table. An empty batch writes
     nothing. Returns the appended rows as read back."""
     out = out or new_run_dir(spark, "typed-append")
-    typed = tb.typed_detail_rows(posts.to_sentiment_rows(spark, data_dir)).persist()
-    try:
-        valid = typed.where(F.col("valid")).drop("valid")
-        invalid = typed.where(~F.col("valid")).drop("valid")
-        detail_path, rejects_path = os.path.join(out, "detail"), os.path.join(out, "rejects")
-        if not valid.isEmpty():
-            append_table(valid, detail_path)
-        if not invalid.isEmpty():
-            append_table(invalid, rejects_path)
-    finally:
-        typed.unpersist()
-    try:
+    typed = tb.typed_detail_rows(posts.to_sentiment_rows(spark, data_dir))
+    detail_path, rejects_path = os.path.join(out, "detail"), os.path.join(out, "rejects")
+    if append_valid_rows(typed, detail_path, rejects_path):
         return spark.read.parquet(detail_path).select("msg_offset", *DETAIL_COLUMNS)
-    except Exception:
-        return valid.limit(0)
+    return typed.where(F.lit(False)).select("msg_offset", *DETAIL_COLUMNS)
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -21,6 +22,29 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.parquet(os.path.join(table, f"batch_id={int(batch_id)}"))
 
 
+def upsert_summary(sums: DataFrame, table: str, batch_id: int) -> None:
+    """Store one micro-batch's partial sums per concept and window; a replay of the batch
+    replaces them, and readers add partial sums up per concept and window."""
+    write_batch(sums, table, batch_id)
+
+
+def append_valid_rows(rows: DataFrame, table: str, rejects: str, valid: str = "valid") -> int:
+    """Append rows whose ``valid`` column is true to ``table`` and the others to ``rejects``,
+    without the flag; an empty side writes nothing. Returns the number of valid rows."""
+    rows = rows.persist()
+    try:
+        good = rows.where(F.col(valid)).drop(valid)
+        bad = rows.where(~F.col(valid)).drop(valid)
+        n_good = good.count()
+        if n_good:
+            append_table(good, table)
+        if not bad.isEmpty():
+            append_table(bad, rejects)
+        return n_good
+    finally:
+        rows.unpersist()
+
+
 def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """All batches written by write_batch, with their ``batch_id`` column; None if none yet."""
     reader = spark.read

@@ -24,7 +24,7 @@ from tidemark.operators import ingest
 from tidemark.operators import tables as tb
 from tidemark.operators.sentiment import Lexicon, score_posts
 from tidemark.schemas import CONCEPT_SUMMARY, DETAIL_COLUMNS
-from tidemark.sources.stores import read_batches, write_batch
+from tidemark.sources.stores import read_batches, upsert_summary, write_batch
 from tidemark.sources.tables import spread_partitions
 from tidemark.streaming.common import paths, run_to_end, snapshot, start_batches
 
@@ -46,10 +46,8 @@ def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexi
         scored = _scored_batch(batch, concepts, lexicon).persist()
         try:
             write_batch(tb.to_sentiment_rows(scored, F.current_timestamp()), detail_path, batch_id)
-            sums = (agg.concept_sentiment(scored, "event_time", window)
-                    .select("concept", "window_start", "sentiment")
-                    .withColumn("insertion_time", F.current_timestamp()))
-            write_batch(sums, summary_path, batch_id)
+            sums = agg.concept_sentiment(scored, "event_time", window).select("concept", "window_start", "sentiment")
+            upsert_summary(tb.stamp_summary(sums), summary_path, batch_id)
         finally:
             scored.unpersist()
 

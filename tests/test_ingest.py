@@ -141,3 +141,8 @@ def test_message_files_read_and_publish(spark, scratch_dir):
     assert [json.loads(json.loads(v))["id"] for v in published] == [BIG_ID]
     streamed = read_messages(spark, "parquet", path=folder)
     assert streamed.isStreaming
+
+
+def test_double_encoded_with_leading_white_space(spark):
+    row = ingest.decode_messages(messages(spark, ["\t\n " + json.dumps(post())])).first()
+    assert row.status == "ok" and row.id == BIG_ID

@@ -135,3 +135,9 @@ def test_union_samples_by_name(spark):
     b = spark.createDataFrame([(T0, "b", "g")], "time timestamp, node string, host_group string")
     rows = sorted(tm.union_samples(a, b, a).collect(), key=lambda r: (r.node, r.id or 0))
     assert [(r.node, r.id) for r in rows] == [("a", 1.0), ("a", 1.0), ("b", None)]
+
+
+def test_compacted_line_with_bad_time_keeps_its_row(spark):
+    df = spark.createDataFrame([("h/a/e.csv", f"{HEADER},time\n1,2,0,50,0,0,0,0,10,5,1,1,soon")], "path string, body string")
+    rows = tm.parse_metric_files(df).collect()
+    assert [(r.time, r.id) for r in rows] == [(None, 50.0)]

@@ -14,7 +14,7 @@ def unwrap_json_string(value: Column) -> Column:
     is JSON; its content is returned unescaped. Any other message is returned as it is, so an
     object encoded once is parsed only once.
     """
-    return F.when(F.ltrim(value).startswith('"'), F.get_json_object(value, "$")).otherwise(value)
+    return F.when(value.rlike(r'^\s*"'), F.get_json_object(value, "$")).otherwise(value)
 
 
 def parse_object(value: Column, schema: StructType) -> Column:

@@ -138,10 +138,10 @@ def author_activity(scored: DataFrame) -> DataFrame:
 def redelivery_report(posts: DataFrame, value: str = "value") -> DataFrame:
     """Posts delivered more than once: deliveries, first and last offset, identical payloads.
 
-    Payloads are compared by SHA-256 digest, so only 64 characters per delivery are shuffled
-    however long the texts are.
+    Payloads are compared by their SHA-256 digests, so only 32 bytes per delivery are
+    shuffled however long the texts are.
     """
-    digest = F.sha2(F.col(value), 256)
+    digest = F.unhex(F.sha2(F.col(value), 256))
     return (posts.select("id", "msg_offset", digest.alias("_d"))
             .groupBy("id")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.min("msg_offset").alias("first_offset"),

@@ -40,7 +40,8 @@ def parse_metric_files(files: DataFrame) -> DataFrame:
     that epoch millisecond; the compacted ``e.csv`` carries each line's time in a ``time``
     column; other names are skipped. The first line is the header; each later non-empty line
     is one sample whose values map to the header names in order. Missing values and values
-    that are not numbers are null. Header-only and empty files give no rows.
+    that are not numbers are null; so is the time of a compacted line whose time field does
+    not parse. Header-only and empty files give no rows.
     """
     segments = F.split(F.col("path"), "/")
     name = F.element_at(segments, -1)
@@ -61,7 +62,7 @@ def parse_metric_files(files: DataFrame) -> DataFrame:
     line_time = wall_clock_utc(F.regexp_replace(field("time"), " ", "T"))
     time = F.when(F.col("_name") == COMPACTED_FILE, line_time).otherwise(F.col("_file_time"))
     values = [F.trim(field(c)).try_cast(t).alias(c) for c, t in METRIC_VALUE_FIELDS]
-    return rows.select("host_group", "node", time.alias("time"), *values).where(F.col("time").isNotNull())
+    return rows.select("host_group", "node", time.alias("time"), *values)
 
 
 def extract_metric_columns(captured: DataFrame, column: str = "captured") -> DataFrame:

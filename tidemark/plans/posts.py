@@ -220,7 +220,7 @@ DECODE_MESSAGES_SQL = r"""
 WITH unwrapped AS (
   SELECT msg_offset, arrival_time, value,
          CASE WHEN value IS NULL OR length(value) = 0 OR NOT json_valid(value) THEN NULL
-              WHEN ltrim(value) LIKE '"%' THEN json_extract_string(value, '$')
+              WHEN regexp_matches(value, '^\s*"') THEN json_extract_string(value, '$')
               ELSE value END AS body
   FROM topic_messages),
 checked AS (

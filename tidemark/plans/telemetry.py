@@ -147,7 +147,7 @@ fields AS (
     TRY_CAST(trim(CASE WHEN list_position(header, 'buff') > 0 THEN v[list_position(header, 'buff')] END) AS BIGINT)
       AS buff
   FROM value_rows)
-SELECT * FROM fields WHERE time IS NOT NULL
+SELECT * FROM fields
 """
 METRIC_FILE_COMPACTION_SQL = (f"SELECT * FROM ({READ_METRIC_FILES_SQL}) WHERE time >= {_SINCE_SQL}")
 METRIC_SNAPSHOT_EXPORT_SQL = METRIC_FILE_COMPACTION_SQL

@@ -179,3 +179,13 @@ def test_tumbling_windows_share_the_minute(spark):
     df = spark.createDataFrame([(x,) for x in times], "t timestamp")
     starts = [r.window.start for r in agg.tumbling(df, "t", "60 seconds").orderBy("t").collect()]
     assert starts == [T0, T0, T0 + dt.timedelta(seconds=60)]
+
+
+def test_compacted_detail_equals_resolved_detail(spark, source, scratch_dir):
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    concepts = spark.read.parquet(os.path.join(source, "concepts.parquet"))
+    lexicon = spark.read.parquet(os.path.join(source, "lexicon.parquet"))
+    add_messages(spark, source, batch_rows(range(0, 15)))
+    ss.run_sentiment_stream(stream_table(spark, source, "topic_messages", 1), concepts, lexicon, out, checkpoint)
+    compacted = ss.compact_stream_detail(spark, out, os.path.join(scratch_dir, "compacted"))
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, ss.stream_detail(spark, out).collect()))

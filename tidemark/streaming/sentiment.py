@@ -85,6 +85,18 @@ def stream_detail(spark, out: str, stored: DataFrame | None = None) -> DataFrame
     return tb.latest_rows(rows, ["tweet_id"], ["_batch", "insertion_time", "_pos"]).select(*DETAIL_COLUMNS)
 
 
+def compact_stream_detail(spark, out: str, target: str, stored: DataFrame | None = None) -> DataFrame:
+    """Write the resolved detail table (stored rows upserted with every batch so far) to the
+    new folder ``target`` and return it as read back.
+
+    Run periodically, this bounds the cost of reading the detail table: readers use the
+    compacted folder as the stored table plus the batches written after it.
+    """
+    resolved = stream_detail(spark, out, stored)
+    resolved.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def stream_summary(spark, out: str) -> DataFrame | None:
     """Partial sums written by the stream, in the stored concept_summary layout."""
     batches = read_batches(spark, f"{out}/summary")

@@ -215,8 +215,8 @@ def sentence_scores_with_model(spark: SparkSession, data_dir: str, model_factory
 # restate the rules of each query in plain SQL; they are not used by the queries.
 # ---------------------------------------------------------------------------------------
 
-# Every topic message with its decode status and post fields.
-DECODE_MESSAGES_SQL = r"""
+# Every topic message with its decode status and post fields, plus arrival time and raw value.
+_DECODED_ROWS_SQL = r"""
 WITH unwrapped AS (
   SELECT msg_offset, arrival_time, value,
          CASE WHEN value IS NULL OR length(value) = 0 OR NOT json_valid(value) THEN NULL
@@ -244,9 +244,13 @@ SELECT msg_offset,
 FROM checked
 """
 
+# Every topic message with its decode status and post fields.
+DECODE_MESSAGES_SQL = ("SELECT msg_offset, status, id, geo, text, user_id, hashtags, \"timestamp\", screen_name "
+                       f"FROM ({_DECODED_ROWS_SQL})")
+
 # Decoded topic posts with their UTC event time.
 _TOPIC_POSTS_SQL = rf"""
-decoded AS ({DECODE_MESSAGES_SQL}),
+decoded AS ({_DECODED_ROWS_SQL}),
 posts AS (
   SELECT *, TRY_CAST("timestamp" || 'Z' AS TIMESTAMPTZ) AS event_time FROM decoded WHERE status = 'ok')"""
 

@@ -43,6 +43,28 @@ def concept_sentiment(scored: DataFrame, time_column: str = "event_time", durati
             .select("concept", *_window_columns(), "sentiment"))
 
 
+def sliding_concept_sentiment(scored: DataFrame, window_minutes: int = 10, slide_minutes: int = 1,
+                              time_column: str = "event_time") -> DataFrame:
+    """Sum of post scores per concept over windows of ``window_minutes`` sliding every
+    ``slide_minutes``, aligned to the epoch; each post counts in window/slide windows.
+
+    Scores are first summed per concept and slide-sized bucket; only those sums are copied
+    into the windows covering them, so the fan-out does not multiply the posts.
+    """
+    if window_minutes % slide_minutes:
+        raise ValueError("window_minutes must be a multiple of slide_minutes")
+    fan_out = window_minutes // slide_minutes
+    buckets = concept_sentiment(scored, time_column, f"{slide_minutes} minutes").select(
+        "concept", F.col("window_start").alias("bucket"), "sentiment")
+    starts = F.transform(F.sequence(F.lit(0), F.lit(fan_out - 1)),
+                         lambda j: F.col("bucket") - F.make_dt_interval(mins=j * slide_minutes))
+    return (buckets.withColumn("window_start", F.explode(starts))
+            .groupBy("concept", "window_start").agg(F.sum("sentiment").cast("long").alias("sentiment"))
+            .select("concept", "window_start",
+                    (F.col("window_start") + F.make_dt_interval(mins=F.lit(window_minutes))).alias("window_end"),
+                    "sentiment"))
+
+
 def word_counts(messages: DataFrame, column: str = "value", time_column: str = "arrival_time",
                 duration: str = "2 seconds") -> DataFrame:
     """Occurrences of each space-separated token of the raw text per tumbling window.

@@ -72,6 +72,12 @@ def concept_sentiment_normalized(spark: SparkSession, data_dir: str) -> DataFram
     return _concept_totals(spark, data_dir, match="normalized")
 
 
+def concept_sentiment_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-concept sentiment over 10-minute event-time windows sliding every minute: the
+    per-minute series smoothed for dashboards."""
+    return agg.sliding_concept_sentiment(concept_scores(spark, data_dir), 10, 1)
+
+
 def concept_sentiment_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute totals crediting a post to every distinct concept of any of its hashtags."""
     assigned = cc.assign_concept_any(tagged_posts(spark, data_dir), concepts(spark, data_dir))
@@ -321,6 +327,17 @@ CONCEPT_SENTIMENT_PER_MINUTE_SQL = _windowed_totals_sql("assigned", "event_time"
 CONCEPT_SENTIMENT_DAILY_SQL = _windowed_totals_sql("assigned", "event_time", 86400)
 CONCEPT_SENTIMENT_BY_ARRIVAL_SQL = _windowed_totals_sql("assigned", "arrival_time", 60)
 CONCEPT_SENTIMENT_NORMALIZED_SQL = _windowed_totals_sql("assigned_normalized", "event_time", 60)
+CONCEPT_SENTIMENT_SLIDING_SQL = rf"""
+WITH {_POST_STEPS_SQL},
+per_post AS (
+  SELECT a.concept, floor(epoch(a.event_time) / 60) * 60 AS minute, s.sentiment
+  FROM assigned a JOIN scores s ON a.msg_offset = s.msg_offset
+  WHERE a.concept IS NOT NULL AND a.event_time IS NOT NULL),
+fanned AS (SELECT concept, minute - 60 * unnest(range(10)) AS start, sentiment FROM per_post)
+SELECT concept, to_timestamp(start) AS window_start, to_timestamp(start + 600) AS window_end,
+       CAST(sum(sentiment) AS BIGINT) AS sentiment
+FROM fanned GROUP BY concept, start
+"""
 CONCEPT_SENTIMENT_ANY_SQL = rf"""
 WITH {_POST_STEPS_SQL}
 SELECT a.concept, to_timestamp(floor(epoch(p.event_time) / 60) * 60) AS window_start,

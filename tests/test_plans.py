@@ -61,3 +61,11 @@ def test_totals_do_not_depend_on_partitioning(spark, data_root):
         return sorted(map(tuple, agg.concept_sentiment(scored).collect()))
 
     assert totals(messages.repartition(1)) == totals(messages.repartition(7, "value")) == totals(messages)
+
+
+def test_each_message_is_parsed_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for query in (posts.concept_sentiment_per_minute, feed.raw_feed_concept_sentiment, feed.normalize_posts,
+                  feed.ingest_reject_rates, feed.parse_created_at):
+        plan = physical_plan(query(spark, folder))
+        assert plan.count("from_json(") == 1, query.__name__

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,16 @@ def parse_object(value: Column, schema: StructType) -> Column:
     return F.from_json(unwrap_json_string(value), schema)
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add the parsed value as column ``name``, computed once per row.
+
+    The value is bound through a one-element explode. Filters on its fields then stay above
+    the parse instead of being pushed below it, where the optimizer would repeat the parse
+    once per referenced field.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def is_json_object(value: Column) -> Column:
     """True when the text is one complete JSON object; false for other JSON, bad JSON, null."""
     return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))

@@ -11,7 +11,7 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.jsonx import encode_twice, has_top_level_key, is_json_object, parse_object
+from tidemark.functions.jsonx import encode_twice, has_top_level_key, is_json_object, parse_object, with_parsed
 from tidemark.functions.timefmt import created_at_instant, created_at_wall_clock, wall_clock_utc
 from tidemark.schemas import POST, POST_FIELDS, RAW_POST
 
@@ -83,7 +83,7 @@ def normalize_posts(feed: DataFrame, column: str = "value") -> DataFrame:
     """
     raw = F.from_json(F.col(column), RAW_POST)
     keep = [c for c in feed.columns if c != column]
-    return (feed.select(*keep, raw.alias("_raw"))
+    return (with_parsed(feed.select(*keep, column), raw, "_raw")
             .where(F.col("_raw.id").isNotNull())
             .select(*keep, *_raw_post_columns(F.col("_raw"))))
 
@@ -91,7 +91,7 @@ def normalize_posts(feed: DataFrame, column: str = "value") -> DataFrame:
 def parse_created_at(feed: DataFrame, column: str = "value") -> DataFrame:
     """Creation time of each post: the text, its zone-less wall clock and its true instant."""
     raw = F.from_json(F.col(column), "id bigint, created_at string")
-    return (feed.select("msg_offset", raw.alias("_raw"))
+    return (with_parsed(feed.select("msg_offset", column), raw, "_raw")
             .where(F.col("_raw.id").isNotNull())
             .select("msg_offset", F.col("_raw.created_at").alias("created_at"))
             .select("msg_offset", "created_at",
@@ -111,7 +111,7 @@ def decode_messages(messages: DataFrame, column: str = "value") -> DataFrame:
     status = (F.when(_is_empty(value), F.lit(STATUS_EMPTY))
               .when(F.col("_post.id").isNotNull(), F.lit(STATUS_OK))
               .otherwise(F.lit(STATUS_REJECT)))
-    return (messages.withColumn("_post", parsed)
+    return (with_parsed(messages, parsed, "_post")
             .withColumn("status", status)
             .select(*messages.columns, "status",
                     *[F.when(F.col("status") == STATUS_OK, F.col(f"_post.{f}")).alias(f) for f in POST_FIELDS]))
@@ -155,22 +155,35 @@ def sample_posts(posts: DataFrame, fraction: float = 0.1, key: str = "id") -> Da
 FEED_CLASSES = ["empty", "deleted", "foreign", "rejected", "kept"]
 
 
-def classify_feed_messages(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "value") -> DataFrame:
+def classify_feed_messages(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "value",
+                           keep_parsed: bool = False) -> DataFrame:
     """Tag each raw feed message with the first ingest class it falls in.
 
     empty: null or no characters; deleted: contains ``delete``; foreign: a JSON object whose
-    ``lang`` is missing or not accepted (notices included); rejected: not a JSON object, or no
-    integer ``id``; kept: everything else.
+    ``lang`` is missing or not accepted (notices included); rejected: not a JSON object, or an
+    accepted-language object without an integer ``id``; kept: everything else.
+
+    Each message is parsed once. An accepted ``lang`` can only come from a JSON object, so the
+    separate object test runs only for the other messages. With ``keep_parsed`` the parsed
+    post is kept as ``_raw`` for normalize_parsed.
     """
     value = F.col(column)
-    head = F.from_json(value, "lang string, id bigint")
+    raw = F.col("_raw")
+    accepted = F.coalesce(raw.getField("lang").isin(*list(langs)), F.lit(False))
     cls = (F.when(_is_empty(value), F.lit("empty"))
            .when(value.contains("delete"), F.lit("deleted"))
-           .when(is_json_object(value) & ~F.coalesce(head.getField("lang").isin(*list(langs)), F.lit(False)),
-                 F.lit("foreign"))
-           .when(~is_json_object(value) | head.getField("id").isNull(), F.lit("rejected"))
-           .otherwise(F.lit("kept")))
-    return feed.withColumn("ingest_class", cls)
+           .when(accepted & raw.getField("id").isNotNull(), F.lit("kept"))
+           .when(accepted, F.lit("rejected"))
+           .when(is_json_object(value), F.lit("foreign"))
+           .otherwise(F.lit("rejected")))
+    classified = with_parsed(feed, F.from_json(value, RAW_POST), "_raw").withColumn("ingest_class", cls)
+    return classified if keep_parsed else classified.drop("_raw")
+
+
+def normalize_parsed(df: DataFrame, column: str = "value") -> DataFrame:
+    """normalize_posts for rows that already carry their parsed post as ``_raw``."""
+    keep = [c for c in df.columns if c not in (column, "_raw", "ingest_class")]
+    return df.select(*keep, *_raw_post_columns(F.col("_raw")))
 
 
 def ingest_feed(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "value") -> DataFrame:
@@ -179,8 +192,8 @@ def ingest_feed(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "
     Drops null, empty and ``delete`` payloads and non-English objects, leaves out rejects, and
     adds ``published``. Redeliveries stay. Use classify_feed_messages for the rejects.
     """
-    classified = classify_feed_messages(feed, langs, column).where(F.col("ingest_class") == "kept")
-    return encode_messages(normalize_posts(classified.drop("ingest_class"), column))
+    classified = classify_feed_messages(feed, langs, column, keep_parsed=True)
+    return encode_messages(normalize_parsed(classified.where(F.col("ingest_class") == "kept"), column))
 
 
 def feed_rejects(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "value") -> DataFrame:

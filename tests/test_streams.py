@@ -95,6 +95,8 @@ def test_sentiment_stream_equals_batch_across_restart_and_replay(spark, source,
     assert detail_without_time() == before
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
     assert {r.value for r in rejects} == {"{truncated"}
+    pairs = sorted(map(tuple, ss.stream_hashtags(spark, out).collect()))
+    assert pairs == sorted(map(tuple, tb.explode_hashtags(tagged).collect()))
 
 
 def test_watermark_drops_posts_older_than_it(spark, source, scratch_dir):

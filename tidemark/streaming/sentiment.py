@@ -5,6 +5,7 @@ Outputs under ``out``:
 
 * ``detail/batch_id=<n>``: detail rows of batch n, stamped with the batch's processing time;
 * ``summary/batch_id=<n>``: partial sums per concept and window written by batch n;
+* ``hashtags/batch_id=<n>``: distinct (tweet_id, hashtag) pairs of batch n;
 * ``rejects/batch_id=<n>``: messages of batch n that do not decode.
 
 Readers resolve the detail table with a newest-row-per-tweet_id rule and add partial sums up
@@ -38,7 +39,7 @@ def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexi
                             window: str = "60 seconds"):
     if not isinstance(concepts, cc.ConceptIndex):
         concepts = cc.ConceptIndex(concepts)
-    detail_path, summary_path, rejects_path = paths(out, "detail", "summary", "rejects")
+    detail_path, summary_path, rejects_path, hashtags_path = paths(out, "detail", "summary", "rejects", "hashtags")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread_partitions(batch)
@@ -46,6 +47,7 @@ def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexi
         scored = _scored_batch(batch, concepts, lexicon).persist()
         try:
             write_batch(tb.to_sentiment_rows(scored, F.current_timestamp()), detail_path, batch_id)
+            write_batch(tb.explode_hashtags(scored), hashtags_path, batch_id)
             sums = agg.concept_sentiment(scored, "event_time", window).select("concept", "window_start", "sentiment")
             upsert_summary(tb.stamp_summary(sums), summary_path, batch_id)
         finally:
@@ -97,6 +99,13 @@ def compact_stream_detail(spark, out: str, target: str, stored: DataFrame | None
     return spark.read.parquet(target)
 
 
+def stream_hashtags(spark, out: str) -> DataFrame | None:
+    """The hashtag table written by the stream: distinct (tweet_id, hashtag) pairs over all
+    batches, so replays and redeliveries add nothing."""
+    batches = read_batches(spark, f"{out}/hashtags")
+    return None if batches is None else batches.select("tweet_id", "hashtag").distinct()
+
+
 def stream_summary(spark, out: str) -> DataFrame | None:
     """Partial sums written by the stream, in the stored concept_summary layout."""
     batches = read_batches(spark, f"{out}/summary")

@@ -46,13 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is
-    set, as in a local test session, a fresh local folder is created and registered as the
-    checkpoint folder; on a cluster the setting must name shared storage.
+    set in a local session, as in tests, a fresh local folder is created and registered as
+    the checkpoint folder. On a cluster the setting must name shared storage; a missing
+    setting is an error rather than a silent fall-back to one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -61,7 +61,7 @@ def run_sentiment_stream(messages: DataFrame, concepts: DataFrame, lexicon: Data
     """Start the sentiment stream over a message stream (``msg_offset``, ``arrival_time``,
     ``value``). Concepts and lexicon are snapshotted when the query starts; edits need a
     restart. Returns the StreamingQuery (finished when ``wait``)."""
-    concepts_now = cc.ConceptIndex(snapshot(concepts, f"{out}/_concepts"))
+    concepts_now = cc.ConceptIndex(snapshot(concepts, f"{out}/_snapshots"))
     handler = sentiment_batch_handler(concepts_now, Lexicon(lexicon), out)
     query = start_batches(messages, handler, checkpoint, trigger)
     if wait:
@@ -131,7 +131,7 @@ def run_watermarked_stream(messages: DataFrame, concepts: DataFrame, lexicon: Da
                            checkpoint: str, watermark: str = "10 minutes", trigger: dict | None = None,
                            wait: bool = True):
     """Keep running totals in update mode; each batch writes the windows it changed."""
-    concepts_now = cc.ConceptIndex(snapshot(concepts, f"{out}/_concepts"))
+    concepts_now = cc.ConceptIndex(snapshot(concepts, f"{out}/_snapshots"))
     totals = watermarked_totals(messages, concepts_now, Lexicon(lexicon), watermark)
     writer = (totals.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out}/totals", batch_id))

@@ -48,6 +48,7 @@ def test_geo_hashtags_and_bad_created_at(spark):
 
 
 def test_delete_filter_modes(spark):
+    # Notices and posts below are made up for the test.
     values = [raw(text="I deleted it"), json.dumps({"delete": {"status": {"id": 1}}}), None, "", raw(),
               raw(text="Delete me")]
     df = messages(spark, values)
@@ -85,6 +86,7 @@ def test_decode_once_or_twice_gives_the_same_post(spark):
     assert rows[0].text == "café \U0001F600 \"quoted\""
 
 
+# Broken and partial payloads below are made up for the test.
 @pytest.mark.parametrize("value, status", [
     (None, "empty"), ("", "empty"), ("{bad", "reject"), ('"just text"', "reject"), ("[1, 2]", "reject"),
     ('{"id": null, "text": "x"}', "reject"), ('{"text": "x"}', "reject"), ('{"id": 1.5}', "reject"),
@@ -121,6 +123,7 @@ def test_sample_is_stable_across_partitionings(spark):
 
 
 def test_feed_classes_come_in_order(spark):
+    # An error page, a notice and broken objects, made up for the test.
     values = [None, raw(text="deleted"), raw(lang="fr"), json.dumps({"lang": "en", "text": "no id"}), "<html>",
               raw(), json.dumps({"delete": {}})]
     classes = [r.ingest_class for r in ingest.classify_feed_messages(messages(spark, values)).orderBy("msg_offset")

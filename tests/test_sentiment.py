@@ -37,7 +37,7 @@ def test_documented_example_sentences(spark, lexicon):
     assert score_posts(df, lexicon, scale="centered").first().sentiment == 0
 
 
-@pytest.mark.parametrize("text, reference, centered", [
+@pytest.mark.parametrize("text, labelled, centered", [
     ("I love it, great.", 4, 2),
     ("I saw the café.", 2, 0),
     ("I hate it, awful.", 0, -2),
@@ -47,14 +47,14 @@ def test_documented_example_sentences(spark, lexicon):
     ("\U0001F600\U0001F621", 0, 0),
     ("LOVE love Love!!! ... ", 4, 2),
 ])
-def test_post_scores(spark, lexicon, text, reference, centered):
+def test_post_scores(spark, lexicon, text, labelled, centered):
     df = posts(spark, [text])
-    assert score_posts(df, lexicon).first().sentiment == reference
+    assert score_posts(df, lexicon).first().sentiment == labelled
     assert score_posts(df, lexicon, scale="centered").first().sentiment == centered
 
 
 def test_every_class_scores_as_labelled(spark, lexicon):
-    # One sentence per class 0..4: reference scale gives 0, -1, 2, 3, 4.
+    # One sentence per class 0..4: the labelled scale gives 0, -1, 2, 3, 4.
     texts = ["hate awful.", "hate.", "plain.", "love.", "love great."]
     got = {r.msg_offset: r.sentiment for r in score_posts(posts(spark, texts), lexicon).collect()}
     assert got == {0: 0, 1: -1, 2: 2, 3: 3, 4: 4}

@@ -37,7 +37,7 @@ def batch_rows(offsets):
         tags = [["solar"], ["heat", "x"], ["x", "heat"], [], ["panels"]][i % 5]
         text = ["I love it. Great!", "bad day", "awful. bad. love", "nothing", None][i % 5]
         rows.append((i, T0 + dt.timedelta(seconds=i), topic_value(i, text, tags, i % 7, twice=i % 3 != 0)))
-    rows.append((max(offsets) + 1000, T0, "{truncated"))
+    rows.append((max(offsets) + 1000, T0, "{truncated"))  # a broken message, made up for the test
     return rows
 
 

@@ -73,6 +73,7 @@ def test_stale_nodes_and_heartbeat(spark):
 
 
 def test_parse_metric_files(spark):
+    # Monitor files, including failed polls and stray names, made up for the test.
     ms = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     files = [
         (f"g/a/{ms}", f"{HEADER}\n1,2,0,90,0,0,0,0,4096,2048,1,1"),

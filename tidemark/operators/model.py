@@ -61,7 +61,7 @@ def _signed(value: int, scale: str) -> int:
 
 
 def annotate_with_model(posts: DataFrame, model_factory: Callable[[], SentenceModel], text: str = "text",
-                        keep: tuple[str, ...] = ("msg_offset", "id"), scale: str = "reference") -> DataFrame:
+                        keep: tuple[str, ...] = ("msg_offset", "id"), scale: str = "labelled") -> DataFrame:
     """Score every post with the model: ``keep`` columns, ``sentiment`` (sum of signed
     sentence classes), ``sentences`` and ``score_failed``."""
     prepared = posts.select(*keep, sentences(strip_non_ascii(F.col(text))).alias("_sentences"))

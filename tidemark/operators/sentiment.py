@@ -2,7 +2,7 @@
 score posts by summing signed sentence classes.
 
 A sentence's class is ``2 + clamp(sum of token weights, -2, 2)``: 0 very negative, 1
-negative, 2 neutral, 3 positive, 4 very positive. On the ``reference`` scale a sentence scores
+negative, 2 neutral, 3 positive, 4 very positive. On the ``labelled`` scale a sentence scores
 its class, negated only when the label is exactly ``Negative``, so classes 0..4 score 0, -1,
 2, 3, 4 and every neutral sentence adds 2; text split at dots in URLs or abbreviations gains
 extra sentences. The ``centered`` scale scores ``class - 2``.
@@ -24,7 +24,7 @@ from tidemark.functions.text import lexicon_token_pattern, lexicon_tokens, sente
 
 # Sentence labels for classes 0 to 4.
 LABELS = ["Verynegative", "Negative", "Neutral", "Positive", "Verypositive"]
-SCALES = ("reference", "centered")
+SCALES = ("labelled", "centered")
 
 
 class Lexicon:
@@ -60,16 +60,16 @@ def _label_of(value: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in LABELS]), value + 1)
 
 
-def sign_sentence(value: Column, scale: str = "reference") -> Column:
-    """Signed score of a sentence class: on the reference scale only class 1 (label
+def sign_sentence(value: Column, scale: str = "labelled") -> Column:
+    """Signed score of a sentence class: on the labelled scale only class 1 (label
     Negative) is negated, so classes 0..4 score 0, -1, 2, 3, 4; centered gives class - 2."""
     return _signed(value, scale)
 
 
 def _signed(value: Column, scale: str) -> Column:
-    """Signed score of a sentence class; ``value`` should be a plain reference, since it is
+    """Signed score of a sentence class; ``value`` should be a plain column, since it is
     used more than once."""
-    if scale == "reference":
+    if scale == "labelled":
         # Only the label Negative (class 1) is negated.
         return F.when(value == 1, -value).otherwise(value)
     if scale == "centered":
@@ -97,7 +97,7 @@ def sentence_annotations(clean_text: Column, lexicon: Lexicon) -> Column:
         _label_of(x["value"]).alias("label")))
 
 
-def score_expr(text: Column, lexicon: Lexicon, scale: str = "reference") -> Column:
+def score_expr(text: Column, lexicon: Lexicon, scale: str = "labelled") -> Column:
     """Post score as a column: sum of signed sentence classes of the ASCII-stripped text.
 
     Null or empty text, or text without a sentence, scores 0.
@@ -130,7 +130,7 @@ def _sentence_tokens(df: DataFrame, text: str, keep: tuple[str, ...]) -> DataFra
                                  F.posexplode(tokens(F.col("sentence"))).alias("token_index", "token"))
 
 
-def score_posts(posts: DataFrame, lexicon: Lexicon, text: str = "text", scale: str = "reference",
+def score_posts(posts: DataFrame, lexicon: Lexicon, text: str = "text", scale: str = "labelled",
                 key: str = "msg_offset", alias: str = "sentiment") -> DataFrame:
     """Add the post score column ``alias`` (int) to every row of ``posts``.
 

@@ -114,7 +114,7 @@ def annotate_sentences_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate_sentences(topic_posts(spark, data_dir), lexicon(spark, data_dir))
 
 
-def score_posts_query(spark: SparkSession, data_dir: str, scale: str = "reference") -> DataFrame:
+def score_posts_query(spark: SparkSession, data_dir: str, scale: str = "labelled") -> DataFrame:
     scored = score_posts(tagged_posts(spark, data_dir), lexicon(spark, data_dir), scale=scale)
     return scored.select("msg_offset", "id", "sentiment")
 

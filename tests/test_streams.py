@@ -3,7 +3,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates as agg
 from tidemark.operators import concepts as cc

@@ -95,6 +95,28 @@ def assign_concept(posts: DataFrame, concepts: DataFrame | ConceptIndex, match:
             .drop("_key", "_tag", "_concept"))
 
 
+def concept_sets(posts: DataFrame, concepts: DataFrame, match: str = "exact",
+                 small_rows: int = DEFAULT_SMALL_ROWS) -> DataFrame | None:
+    """Add ``concepts``: the distinct concepts listing any of the post's hashtags, computed in
+    place from a literal tag-to-concepts map. None when the concept table has more than
+    ``small_rows`` tags (use assign_concept_any, which joins)."""
+    pairs = concept_tags(concepts, match).select("tag", "concept")
+    rows = bounded_rows(pairs, small_rows)
+    if rows is None:
+        return None
+    by_tag: dict[str, list[str]] = {}
+    for r in rows:
+        by_tag.setdefault(r["tag"], []).append(r["concept"])
+    keys = sorted(by_tag)
+    if not keys:
+        return posts.withColumn("concepts", F.array().cast("array<string>"))
+    lookup = F.map_from_arrays(literal_array(keys), F.array(*[literal_array(sorted(by_tag[k])) for k in keys]))
+    found = F.transform(F.col("hashtags"),
+                        lambda t: F.coalesce(F.try_element_at(lookup, _match_key(t, match)),
+                                             F.array().cast("array<string>")))
+    return posts.withColumn("concepts", F.array_distinct(F.flatten(found)))
+
+
 def assign_concept_any(posts: DataFrame, concepts: DataFrame, match: str = "exact",
                        small_rows: int = DEFAULT_SMALL_ROWS) -> DataFrame:
     """One row per post and distinct concept listing any of the post's hashtags.
@@ -102,21 +124,10 @@ def assign_concept_any(posts: DataFrame, concepts: DataFrame, match: str = "exac
     A small concept table is inlined as a literal tag-to-concepts map and each post's concept
     set is computed in place, with no shuffle. A larger one is joined to the exploded tags.
     """
+    sets = concept_sets(posts, concepts, match, small_rows)
+    if sets is not None:
+        return sets.withColumn("concept", F.explode("concepts")).drop("concepts")
     pairs = concept_tags(concepts, match).select("tag", "concept")
-    rows = bounded_rows(pairs, small_rows)
-    if rows is not None:
-        by_tag: dict[str, list[str]] = {}
-        for r in rows:
-            by_tag.setdefault(r["tag"], []).append(r["concept"])
-        keys = sorted(by_tag)
-        if not keys:
-            return posts.withColumn("concept", F.lit(None).cast("string")).where(F.lit(False))
-        lookup = F.map_from_arrays(literal_array(keys),
-                                   F.array(*[literal_array(sorted(by_tag[k])) for k in keys]))
-        found = F.transform(F.col("hashtags"),
-                            lambda t: F.coalesce(F.try_element_at(lookup, _match_key(t, match)),
-                                                 F.array().cast("array<string>")))
-        return posts.withColumn("concept", F.explode(F.array_distinct(F.flatten(found))))
     tags = posts.withColumn("_tag", F.explode(F.array_distinct(
         F.transform("hashtags", lambda t: _match_key(t, match)))))
     return (tags.join(pairs.withColumnRenamed("tag", "_tag"), "_tag")

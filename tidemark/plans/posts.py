@@ -79,9 +79,18 @@ def concept_sentiment_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concept_sentiment_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute totals crediting a post to every distinct concept of any of its hashtags."""
-    assigned = cc.assign_concept_any(tagged_posts(spark, data_dir), concepts(spark, data_dir))
-    return agg.concept_sentiment(score_posts(assigned, lexicon(spark, data_dir)))
+    """Per-minute totals crediting a post to every distinct concept of any of its hashtags.
+
+    Each post is scored once, before it is credited to its concepts.
+    """
+    tagged, concept_table = tagged_posts(spark, data_dir), concepts(spark, data_dir)
+    sets = cc.concept_sets(tagged, concept_table)
+    if sets is None:
+        scored = score_posts(cc.assign_concept_any(tagged, concept_table), lexicon(spark, data_dir))
+    else:
+        scored = (score_posts(sets.where(F.size("concepts") > 0), lexicon(spark, data_dir))
+                  .withColumn("concept", F.explode("concepts")))
+    return agg.concept_sentiment(scored)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,13 @@ def test_stamp_summary_and_archive(spark, scratch_dir):
     archive_posts(posts, os.path.join(scratch_dir, "a"), batch_id=3)
     rows = spark.read.parquet(os.path.join(scratch_dir, "a")).collect()
     assert [(r.tweet, r.insertion_time, r.batch_id) for r in rows] == [("p", t(1), 3)]
+
+
+def test_registered_tables_answer_sql(spark, data_root):
+    from tidemark.plans.stored import ad_hoc_table_sql, register_tables
+    folder = os.path.join(data_root, "sf0.001")
+    assert register_tables(spark, folder) == ["sentiment", "hashtag", "summary", "tweets", "concepts"]
+    top = spark.sql("SELECT concept, sum(sentiment) AS s FROM summary GROUP BY concept ORDER BY s DESC LIMIT 1")
+    assert top.count() == 1
+    counts = {r.table_name: r.row_count for r in ad_hoc_table_sql(spark, folder).collect()}
+    assert set(counts) == {"sentiment", "hashtag", "summary", "tweets", "concepts"} and counts["concepts"] == 17

@@ -142,3 +142,9 @@ def test_compacted_line_with_bad_time_keeps_its_row(spark):
     df = spark.createDataFrame([("h/a/e.csv", f"{HEADER},time\n1,2,0,50,0,0,0,0,10,5,1,1,soon")], "path string, body string")
     rows = tm.parse_metric_files(df).collect()
     assert [(r.time, r.id) for r in rows] == [(None, 50.0)]
+
+
+def test_with_sample_time_reads_millis_or_text(spark):
+    df = spark.createDataFrame([("1778414400000",), ("2026-05-06 13:22:05.123",), ("core.1",), (None,)], "t string")
+    got = [r.time for r in tm.with_sample_time(df, "t").collect()]
+    assert got == [T0, dt.datetime(2026, 5, 6, 13, 22, 5, 123000), None, None]

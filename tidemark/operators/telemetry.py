@@ -33,6 +33,14 @@ def sample_time_from_path(files: DataFrame, path: str = "path") -> DataFrame:
     return files.withColumn("time", epoch_millis_name(F.element_at(F.split(F.col(path), "/"), -1)))
 
 
+def with_sample_time(df: DataFrame, column: str, name: str = "time") -> DataFrame:
+    """Add the sample time ``name`` from ``column``: digits are epoch milliseconds, other
+    text is a UTC timestamp such as ``2026-05-06 13:22:05.123``; anything else is null."""
+    text = F.trim(F.col(column))
+    as_text = wall_clock_utc(F.regexp_replace(text, " ", "T"))
+    return df.withColumn(name, F.coalesce(epoch_millis_name(text), as_text))
+
+
 def parse_metric_files(files: DataFrame) -> DataFrame:
     """Typed samples from monitor files given as ``path`` and ``body`` rows.
 

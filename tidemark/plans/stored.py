@@ -16,7 +16,7 @@ from tidemark.plans.feed import ingested_posts
 from tidemark.schemas import DETAIL_COLUMNS
 from tidemark.session import new_run_dir
 from tidemark.sources.stores import append_valid_rows, replace_table
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import query_tables, read_table
 
 # Parameters of the charted concept series.
 SERIES_CONCEPT = "Breaking News"
@@ -85,7 +85,14 @@ def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """Register the stored tables as temporary views for ad hoc SQL: ``sentiment`` (current
     detail rows), ``hashtag``, ``summary`` (totals), ``tweets`` (the archive) and
     ``concepts``. Returns the view names."""
-    views = {
+    views = _stored_views(spark, data_dir)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
+def _stored_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
         "sentiment": latest_scored_posts(spark, data_dir),
         "hashtag": posts.explode_hashtags(spark, data_dir),
         "summary": summary_totals(spark, data_dir),
@@ -93,9 +100,6 @@ def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
                                                          F.col("arrival_time").alias("insertion_time")),
         "concepts": read_table(spark, data_dir, "concepts"),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
 
 
 # A dashboard overview: the registered tables and their row counts.
@@ -110,8 +114,7 @@ UNION ALL SELECT 'concepts', count(*) FROM concepts
 
 def ad_hoc_table_sql(spark: SparkSession, data_dir: str, sql: str = TABLE_OVERVIEW_SQL) -> DataFrame:
     """Register the stored tables and run ``sql`` over them with Spark SQL."""
-    register_tables(spark, data_dir)
-    return spark.sql(sql)
+    return query_tables(spark, _stored_views(spark, data_dir), sql)
 
 
 # ---------------------------------------------------------------------------------------

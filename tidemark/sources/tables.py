@@ -31,6 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_partitions(df) if spread else df
 
 
+def query_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register ``tables`` as temporary views under their names and run ``sql`` over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Make sure CPU-heavy per-row work can use every core.
 

@@ -97,13 +97,20 @@ def fill_window_gaps(spark: SparkSession, counts: DataFrame, seconds: int, parti
         return counts.withColumn("count", F.col("count").cast("long"))
     lo = bounds["lo"]
     n = int((bounds["hi"] - lo).total_seconds() // seconds) + 1
-    parts = partitions or max(1, min(n // 100_000 + 1, spark.sparkContext.defaultParallelism * 4))
+    parts = partitions or max(1, min(n // 100_000 + 1, _parallelism(spark) * 4))
     spine = spark.range(0, n, 1, parts).select(
         F.timestamp_seconds(F.lit(lo).cast("long") + F.col("id") * seconds).alias("window_start"))
     return (spine.join(counts, "window_start", "left")
             .select("window_start", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def with_caption(counts: DataFrame, seconds: int = 15) -> DataFrame:
     return counts.withColumn("caption", F.format_string(
         f"Total number of tweets in this {seconds}-second batch: %d", F.col("count")))

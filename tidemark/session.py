@@ -51,14 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is an error rather than a silent fall-back to one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    try:
+        context = spark.sparkContext
+    except Exception:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage") from None
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     return root
 
 

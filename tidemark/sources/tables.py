@@ -47,8 +47,13 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
     over that many; larger inputs, which already arrive as many splits, are left alone and
     never shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's own partitioning.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 

@@ -3,8 +3,10 @@ per host group and node.
 
 Samples carry ``host_group``, ``node``, ``time``, CPU shares ``us sy ni id wa hi si st`` (``id``
 is the idle percentage) and memory ``tot free used buff`` in KiB. Per-key maxima are computed
-by partial aggregation and joined back through a size-checked broadcast, so a node holding a
-large share of all samples never forces its rows into one task.
+by partial aggregation and joined back, so a node holding a large share of all samples never
+forces its rows into one task. Those joins carry no broadcast hint: adaptive execution
+measures the aggregated side once it is materialized and broadcasts it only when it is
+actually small, without an extra pass over the samples to count it.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.lookup import broadcast_if_small
 from tidemark.functions.timefmt import epoch_millis_name, utc_instant, wall_clock_utc
 from tidemark.schemas import METRIC_COLUMNS, METRIC_VALUE_FIELDS
 
@@ -112,7 +113,7 @@ def select_hosts(samples: DataFrame, group: str | None = None, node: str | None
 def latest_samples(samples: DataFrame, by: str = "node") -> DataFrame:
     """Every sample taken at its ``by`` key's newest time, ties and copies included."""
     newest = samples.groupBy(by).agg(F.max("time").alias("_newest"))
-    return (samples.join(broadcast_if_small(newest), [by])
+    return (samples.join(newest, [by])
             .where(F.col("time") == F.col("_newest")).drop("_newest")
             .select(*samples.columns))
 
@@ -205,7 +206,7 @@ def utilization_rollup(samples: DataFrame, as_of: datetime | str | Column | None
     report_columns = ["cpu_pct", "mem_pct", "free_mb", "total_mb", "heartbeat_s"]
     groups = group_stats.select(F.lit("group").alias("level"), "host_group",
                                 F.lit(None).cast("string").alias("node"), *report_columns)
-    nodes = (node_stats.join(broadcast_if_small(membership), "node")
+    nodes = (node_stats.join(membership, "node")
              .select(F.lit("node").alias("level"), "host_group", "node", *report_columns))
     return groups.unionByName(nodes)
 

@@ -38,6 +38,7 @@ def is_json_object(value: Column) -> Column:
 
 
 def has_top_level_key(value: Column, key: str) -> Column:
+    """True when the text is a JSON object with the top-level key ``key``."""
     return F.coalesce(F.array_contains(F.json_object_keys(value), key), F.lit(False))
 
 

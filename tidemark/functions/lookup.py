@@ -26,6 +26,7 @@ def bounded_rows(df: DataFrame, limit: int = DEFAULT_SMALL_ROWS) -> list | None:
 
 
 def is_small(df: DataFrame, limit: int = DEFAULT_SMALL_ROWS) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` of them."""
     return df.limit(limit + 1).count() <= limit
 
 
@@ -45,6 +46,7 @@ def literal_map(pairs: list[tuple], value_type: str = "int") -> Column:
 
 
 def literal_array(values: list[str]) -> Column:
+    """An array literal of strings; an empty list gives an empty array."""
     if not values:
         return F.array().cast("array<string>")
     return F.array(*[F.lit(v) for v in values])

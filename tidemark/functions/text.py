@@ -33,6 +33,7 @@ def sentences(text: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
+    """The tokens of a text: word runs and single other non-space characters."""
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
@@ -42,10 +43,12 @@ def split_on_spaces(text: Column) -> Column:
 
 
 def lower_words(text: Column) -> Column:
+    """Lower-cased runs of ASCII letters, digits and apostrophes."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
 def tracking_words(text: Column) -> Column:
+    """Lower-cased maximal runs of letters, digits, underscores and apostrophes."""
     return F.regexp_extract_all(F.lower(text), F.lit(TRACKING_WORD_PATTERN), 0)
 
 
@@ -99,4 +102,5 @@ def lexicon_token_pattern(words: list[str]) -> str:
 
 
 def lexicon_tokens(lower_text: Column, pattern: str) -> Column:
+    """The lexicon tokens found by ``pattern`` in a lower-cased text, in order."""
     return F.regexp_extract_all(lower_text, F.lit(pattern), 0)

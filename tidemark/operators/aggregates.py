@@ -112,6 +112,7 @@ def _parallelism(spark: SparkSession) -> int:
 
 
 def with_caption(counts: DataFrame, seconds: int = 15) -> DataFrame:
+    """Add the printable caption of each window's message count."""
     return counts.withColumn("caption", F.format_string(
         f"Total number of tweets in this {seconds}-second batch: %d", F.col("count")))
 

@@ -19,38 +19,47 @@ NORMALIZED_COLUMNS = ["msg_offset", "id", "user_id", "screen_name", "text", "geo
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw provider feed, spread over all cores when it arrives as few splits."""
     return read_table(spark, data_dir, "feed_messages", spread=True)
 
 
 def drop_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages whose payload has at least one character."""
     return ingest.drop_empty_messages(feed_messages(spark, data_dir)).select(*MESSAGE_COLUMNS)
 
 
 def drop_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages whose raw text does not contain ``delete`` (case-sensitive)."""
     return ingest.drop_delete_notices(feed_messages(spark, data_dir), mode="substring").select(*MESSAGE_COLUMNS)
 
 
 def drop_delete_notices_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages except JSON objects with a top-level ``delete`` key."""
     return ingest.drop_delete_notices(feed_messages(spark, data_dir), mode="key").select(*MESSAGE_COLUMNS)
 
 
 def filter_language(spark: SparkSession, data_dir: str, langs: tuple[str, ...] = ("en",)) -> DataFrame:
+    """Feed messages that are JSON objects whose ``lang`` is one of ``langs``."""
     return ingest.filter_language(feed_messages(spark, data_dir), langs).select(*MESSAGE_COLUMNS)
 
 
 def normalized_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed posts normalized to the post fields, with all input columns kept."""
     return ingest.normalize_posts(feed_messages(spark, data_dir))
 
 
 def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed posts projected to the seven post fields plus their true event time."""
     return normalized_posts(spark, data_dir).select(*NORMALIZED_COLUMNS)
 
 
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation time of each feed post: text, zone-less wall clock and true instant."""
     return ingest.parse_created_at(feed_messages(spark, data_dir))
 
 
 def sample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """A stable sample of feed posts by id, the same on every run and partitioning."""
     return ingest.sample_posts(normalized_posts(spark, data_dir), fraction).select("msg_offset", "id")
 
 
@@ -71,6 +80,7 @@ def ingested_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages quarantined by ingest, with offset, arrival time and raw value."""
     return ingest.feed_rejects(feed_messages(spark, data_dir)).select(*MESSAGE_COLUMNS)
 
 

@@ -19,6 +19,7 @@ DEFAULT_AS_OF = "2026-05-11 00:00:00"
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published-post topic, spread over all cores when it arrives as few splits."""
     return read_table(spark, data_dir, "topic_messages", spread=True)
 
 
@@ -28,14 +29,17 @@ def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded topic posts with at least one hashtag: the posts that are scored."""
     return ingest.require_hashtags(topic_posts(spark, data_dir))
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The word lexicon of the data folder, ready for scoring."""
     return Lexicon(read_table(spark, data_dir, "lexicon"))
 
 
 def concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The concept table of the data folder."""
     return read_table(spark, data_dir, "concepts")
 
 
@@ -106,14 +110,17 @@ def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets, ids and hashtags of the decoded posts that carry a hashtag."""
     return tagged_posts(spark, data_dir).select("msg_offset", "id", "hashtags")
 
 
 def strip_non_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post text with every non-ASCII character removed, as scored."""
     return topic_posts(spark, data_dir).select("msg_offset", "id", ascii_only(F.col("text")).alias("clean_text"))
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ASCII post text split at every single space, empty tokens kept."""
     return topic_posts(spark, data_dir).select(
         "msg_offset", "id", split_on_spaces(ascii_only(F.col("text"))).alias("tokens"))
 
@@ -124,23 +131,28 @@ def annotate_sentences_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_posts_query(spark: SparkSession, data_dir: str, scale: str = "labelled") -> DataFrame:
+    """Score of every tagged post: the sum of its signed sentence classes."""
     scored = score_posts(tagged_posts(spark, data_dir), lexicon(spark, data_dir), scale=scale)
     return scored.select("msg_offset", "id", "sentiment")
 
 
 def score_posts_centered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every tagged post with sentence classes centered on neutral."""
     return score_posts_query(spark, data_dir, scale="centered")
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded post in its published form: JSON encoded twice."""
     return ingest.encode_messages(topic_posts(spark, data_dir)).select("msg_offset", "published")
 
 
 def concept_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag-to-concept lookup: each distinct tag and the one concept it maps to."""
     return cc.concept_index(concepts(spark, data_dir))
 
 
 def track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag of every concept list: the terms the feed is tracked by."""
     return cc.track_terms(concepts(spark, data_dir))
 
 
@@ -150,31 +162,38 @@ def _assign(spark, data_dir, match):
 
 
 def assign_concept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concept of each tagged post, decided by its last hashtag matched exactly."""
     return _assign(spark, data_dir, "exact")
 
 
 def assign_concept_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concept of each tagged post by its last hashtag, ignoring case and a leading ``#``."""
     return _assign(spark, data_dir, "normalized")
 
 
 def assign_concept_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct concept any hashtag of a tagged post belongs to."""
     assigned = cc.assign_concept_any(tagged_posts(spark, data_dir), concepts(spark, data_dir))
     return assigned.select("msg_offset", "id", "concept")
 
 
 def scored_tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged posts with their scores, all columns kept."""
     return score_posts(tagged_posts(spark, data_dir), lexicon(spark, data_dir))
 
 
 def to_sentiment_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The nine-column detail row of every scored post, stamped with ``as_of``."""
     return tb.to_sentiment_rows(scored_tagged_posts(spark, data_dir), as_of)
 
 
 def to_concept_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concept and score of every scored post that has a concept."""
     return tb.to_concept_scores(concept_scores(spark, data_dir))
 
 
 def explode_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashtag table: distinct (tweet_id, hashtag) pairs of tagged posts."""
     return tb.explode_hashtags(tagged_posts(spark, data_dir))
 
 
@@ -184,6 +203,7 @@ def top_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts per hashtag and hour of event time."""
     return agg.hashtag_counts(tagged_posts(spark, data_dir))
 
 
@@ -195,19 +215,23 @@ def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts delivered more than once: how often, first and last offset, same payload."""
     return agg.redelivery_report(topic_posts(spark, data_dir))
 
 
 def geo_cell_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and total score per one-degree map cell of geo-tagged scored posts."""
     return agg.geo_cells(scored_tagged_posts(spark, data_dir))
 
 
 def approx_distinct_authors_per_concept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per concept and UTC day."""
     assigned = cc.assign_concept(tagged_posts(spark, data_dir), concepts(spark, data_dir))
     return agg.approx_distinct_authors(assigned)
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most used hashtags, from one-pass frequency sketches."""
     return agg.approx_top_hashtags(tagged_posts(spark, data_dir))
 
 

@@ -25,18 +25,22 @@ SERIES_END = "2026-05-06 00:00:00"
 
 
 def sentiment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored per-post detail table."""
     return read_table(spark, data_dir, "sentiment_detail")
 
 
 def concept_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored partial sums per concept, window and micro-batch."""
     return read_table(spark, data_dir, "concept_summary")
 
 
 def latest_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current detail table: the row written last for each tweet_id."""
     return tb.latest_scored_posts(sentiment_detail(spark, data_dir))
 
 
 def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment totals per concept and window from stored partial sums, replays once."""
     return tb.summary_totals(concept_summary(spark, data_dir))
 
 
@@ -78,6 +82,7 @@ def typed_sentiment_append(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail table without any copy of its first row in sort order."""
     return tb.drop_header_rows(sentiment_detail(spark, data_dir).select(*DETAIL_COLUMNS))
 
 

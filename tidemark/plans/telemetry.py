@@ -16,10 +16,12 @@ STALE_MINUTES = 15
 
 
 def metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed host samples of the data folder."""
     return read_table(spark, data_dir, "metric_samples")
 
 
 def metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor files of the data folder, spread over all cores when they are few splits."""
     return read_table(spark, data_dir, "metric_files", spread=True)
 
 
@@ -29,54 +31,67 @@ def read_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_time_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample time of each monitor file, from its epoch-millisecond name."""
     return tm.sample_time_from_path(metric_files(spark, data_dir).select("path"))
 
 
 def retain_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host samples of the 30 minutes before the report clock, and later ones."""
     return tm.retain_recent(metric_samples(spark, data_dir), DEFAULT_AS_OF, RETENTION_MINUTES)
 
 
 def select_hosts(spark: SparkSession, data_dir: str, group: str | None = "compute", node: str | None = None) -> DataFrame:
+    """Host samples of one group and/or node."""
     return tm.select_hosts(metric_samples(spark, data_dir), group, node)
 
 
 def latest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample taken at its node's newest time, ties included."""
     return tm.latest_samples(metric_samples(spark, data_dir), by="node")
 
 
 def cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU usage per host group: 100 minus the mean idle percentage."""
     return tm.cpu_usage(metric_samples(spark, data_dir))
 
 
 def memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory usage per host group: one minus mean free over mean total, in percent."""
     return tm.memory_usage(metric_samples(spark, data_dir))
 
 
 def latest_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free and total memory per host group at its newest poll, in MiB."""
     return tm.latest_memory(metric_samples(spark, data_dir))
 
 
 def heartbeat_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from each node's newest sample to the report clock."""
     return tm.heartbeat_age(metric_samples(spark, data_dir), DEFAULT_AS_OF)
 
 
 def host_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host group's distinct nodes and their number."""
     return tm.host_membership(metric_samples(spark, data_dir))
 
 
 def utilization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group and node utilization report over the last 30 minutes."""
     return tm.utilization_rollup(metric_samples(spark, data_dir), DEFAULT_AS_OF, RETENTION_MINUTES)
 
 
 def format_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The utilization report as display text."""
     return tm.format_utilization(utilization_rollup(spark, data_dir))
 
 
 def stale_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group and node pairs that have not reported for more than 15 minutes."""
     return tm.stale_nodes(metric_samples(spark, data_dir), DEFAULT_AS_OF, STALE_MINUTES)
 
 
 def utilization_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU and memory usage per group over 30-minute windows sliding every 5 minutes."""
     return tm.utilization_sliding(metric_samples(spark, data_dir), 30, 5)
 
 

@@ -66,5 +66,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def append_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet folder ``path``."""
     df.write.mode("append").parquet(path)
 

@@ -14,6 +14,7 @@ from tidemark.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

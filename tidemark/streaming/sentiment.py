@@ -37,6 +37,7 @@ def _scored_batch(batch: DataFrame, concepts: cc.ConceptIndex, lexicon: Lexicon)
 
 def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexicon, out: str,
                             window: str = "60 seconds"):
+    """The foreachBatch function of the sentiment stream, writing under ``out``."""
     if not isinstance(concepts, cc.ConceptIndex):
         concepts = cc.ConceptIndex(concepts)
     detail_path, summary_path, rejects_path, hashtags_path = paths(out, "detail", "summary", "rejects", "hashtags")

@@ -24,6 +24,7 @@ def _clock(as_of: datetime | str | None) -> Column:
 
 
 def stored_recent_samples(spark: SparkSession, out: str, as_of: datetime | str | None, minutes: int) -> DataFrame | None:
+    """Stored samples that can fall in the retention window, pruned by day folder."""
     rows = read_batches(spark, f"{out}/samples")
     if rows is None:
         return None
@@ -49,4 +50,5 @@ def run_utilization_stream(samples: DataFrame, out: str, checkpoint: str, as_of:
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
+    """The latest utilization report written by the stream."""
     return spark.read.parquet(f"{out}/report")

@@ -57,3 +57,15 @@ def test_sentiment_stream_equals_batch_upsert(spark, folder):
     streamed = streams.sentiment_stream(spark, folder).drop("insertion_time")
     batch = stored.upsert_scored_posts(spark, folder).drop("insertion_time")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_sentiment_stream_partial_sums_add_up_to_minute_totals(spark, folder, scratch_dir):
+    from tidemark.operators.tables import summary_totals
+    from tidemark.streaming import sentiment as ss
+    from tidemark.sources.tables import read_table, stream_table
+    out = os.path.join(scratch_dir, "stream")
+    ss.run_sentiment_stream(stream_table(spark, folder, "topic_messages"), read_table(spark, folder, "concepts"),
+                            read_table(spark, folder, "lexicon"), out, os.path.join(out, "_checkpoint"))
+    streamed = summary_totals(ss.stream_summary(spark, out)).select("concept", "window_start", "sentiment")
+    batch = posts.concept_sentiment_per_minute(spark, folder).select("concept", "window_start", "sentiment")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))

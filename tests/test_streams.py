@@ -190,3 +190,8 @@ def test_compacted_detail_equals_resolved_detail(spark, source, scratch_dir):
     ss.run_sentiment_stream(stream_table(spark, source, "topic_messages", 1), concepts, lexicon, out, checkpoint)
     compacted = ss.compact_stream_detail(spark, out, os.path.join(scratch_dir, "compacted"))
     assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, ss.stream_detail(spark, out).collect()))
+
+
+def test_detail_before_any_batch_is_empty(spark, scratch_dir):
+    detail = ss.stream_detail(spark, os.path.join(scratch_dir, "nothing"))
+    assert detail.count() == 0 and detail.columns[0] == "tweet_id"

@@ -24,7 +24,7 @@ from tidemark.operators import concepts as cc
 from tidemark.operators import ingest
 from tidemark.operators import tables as tb
 from tidemark.operators.sentiment import Lexicon, score_posts
-from tidemark.schemas import CONCEPT_SUMMARY, DETAIL_COLUMNS
+from tidemark.schemas import CONCEPT_SUMMARY, DETAIL_COLUMNS, SENTIMENT_DETAIL
 from tidemark.sources.stores import read_batches, upsert_summary, write_batch
 from tidemark.sources.tables import spread_partitions
 from tidemark.streaming.common import paths, run_to_end, snapshot, start_batches
@@ -82,6 +82,8 @@ def stream_detail(spark, out: str, stored: DataFrame | None = None) -> DataFrame
     if batches is not None:
         parts.append(batches.select(*DETAIL_COLUMNS, F.col("batch_id").cast("long").alias("_batch"),
                                     F.col("msg_offset").alias("_pos")))
+    if not parts:
+        return spark.createDataFrame([], SENTIMENT_DETAIL)
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

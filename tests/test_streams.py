@@ -195,3 +195,9 @@ def test_compacted_detail_equals_resolved_detail(spark, source, scratch_dir):
 def test_detail_before_any_batch_is_empty(spark, scratch_dir):
     detail = ss.stream_detail(spark, os.path.join(scratch_dir, "nothing"))
     assert detail.count() == 0 and detail.columns[0] == "tweet_id"
+
+
+def test_readers_before_any_batch_are_empty(spark, scratch_dir):
+    nothing = os.path.join(scratch_dir, "nothing")
+    assert read_ingested_posts(spark, nothing).count() == 0
+    assert read_report(spark, nothing).count() == 0

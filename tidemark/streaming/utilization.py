@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import utc_date, utc_instant
 from tidemark.operators import telemetry as tm
-from tidemark.schemas import METRIC_COLUMNS
+from tidemark.schemas import METRIC_COLUMNS, UTILIZATION
 from tidemark.sources.stores import read_batches, write_batch
 from tidemark.streaming.common import run_to_end, start_batches
 
@@ -50,5 +51,8 @@ def run_utilization_stream(samples: DataFrame, out: str, checkpoint: str, as_of:
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
-    """The latest utilization report written by the stream."""
-    return spark.read.parquet(f"{out}/report")
+    """The latest utilization report written by the stream; empty before the first batch."""
+    try:
+        return spark.read.schema(UTILIZATION).parquet(f"{out}/report")
+    except AnalysisException:
+        return spark.createDataFrame([], UTILIZATION)

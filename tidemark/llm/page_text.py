@@ -43,8 +43,9 @@ TOKEN = re.compile(rf"""(?isx)<!--.*?(?:-->|\Z) | <({UNSHOWN})(?=[\s/>])[^>]*>.*
 # Costs: positive for content. The place decides unless it says nothing; then wording does.
 IN_ARTICLE, IN_BOILERPLATE = 8.0, -12.0
 PER_WORD, MOST_FOR_WORDS, PLAIN, SENTENCE, LINKED, LEGAL = 0.08, 3.0, -1.0, 0.8, -5.0, -3.0
-# Price of different labels for neighbours on the page, and for neighbours under one parent.
-ADJACENT, SIBLING = 0.6, 0.8
+# Price of different labels for neighbours on the page, less where one is marked and the other not, and for
+# neighbours under one parent.
+ADJACENT, ACROSS, SIBLING = 0.6, 0.1, 0.8
 
 
 class Block(NamedTuple):
@@ -172,12 +173,13 @@ def main_text(html: str) -> str:
     scores = [content_score(block) for block in blocks]
     if any(s > 0 for s in scores) and any(s < 0 for s in scores):
         edges: dict[int, dict[int, float]] = {n: {} for n in range(len(blocks))}
-        latest: dict[int, int] = {}
+        latest: dict[tuple[int, float], int] = {}
         for n, block in enumerate(blocks):
-            for other, price in ((n - 1, ADJACENT), (latest.get(block.parent, -1), SIBLING)):
+            near = ADJACENT if n and blocks[n - 1].place == block.place else ACROSS
+            for other, price in ((n - 1, near), (latest.get((block.parent, block.place), -1), SIBLING)):
                 if other >= 0:
                     edges[n][other] = edges[other][n] = edges[n].get(other, 0.0) + price
-            latest[block.parent] = n
+            latest[block.parent, block.place] = n
         keep = minimum_cut(scores, edges)
     else:
         keep = [s > 0 for s in scores]

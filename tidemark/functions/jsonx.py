@@ -17,9 +17,23 @@ def unwrap_json_string(value: Column) -> Column:
     return F.when(value.rlike(r'^\s*"'), F.get_json_object(value, "$")).otherwise(value)
 
 
+def is_complete_json(value: Column) -> Column:
+    """True when the text is exactly one JSON value: not cut off, and nothing after it.
+
+    ``from_json`` alone accepts both: it returns the fields read before a text ends inside a
+    nested object, and ignores what follows the first value.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+
+
+def parse_complete(value: Column, schema: StructType | str) -> Column:
+    """Parse a complete JSON object into a struct; any other text gives null."""
+    return F.when(is_complete_json(value), F.from_json(value, schema))
+
+
 def parse_object(value: Column, schema: StructType) -> Column:
-    """Parse a message encoded once or twice into a struct. Bad JSON gives a struct of nulls."""
-    return F.from_json(unwrap_json_string(value), schema)
+    """Parse a message encoded once or twice into a struct; null unless it is complete JSON."""
+    return parse_complete(unwrap_json_string(value), schema)
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -34,12 +48,12 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 
 def is_json_object(value: Column) -> Column:
     """True when the text is one complete JSON object; false for other JSON, bad JSON, null."""
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False)) & is_complete_json(value)
 
 
 def has_top_level_key(value: Column, key: str) -> Column:
     """True when the text is a JSON object with the top-level key ``key``."""
-    return F.coalesce(F.array_contains(F.json_object_keys(value), key), F.lit(False))
+    return F.coalesce(F.array_contains(F.json_object_keys(value), key), F.lit(False)) & is_complete_json(value)
 
 
 def encode_twice(fields: list[Column]) -> Column:

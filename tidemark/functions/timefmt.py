@@ -42,8 +42,12 @@ def wall_clock_utc(timestamp_text: Column) -> Column:
 
 
 def epoch_millis_name(name: Column) -> Column:
-    """Milliseconds since the epoch named by a file name of digits only, else null."""
-    return F.when(name.rlike(r"^[0-9]+$"), F.timestamp_millis(name.try_cast("long")))
+    """Milliseconds since the epoch named by a file name of digits only, else null.
+
+    Numbers past the year 9999, such as nanoseconds, are no such time either.
+    """
+    millis = F.when(name.rlike(r"^[0-9]+$"), name.try_cast("long"))
+    return F.timestamp_millis(F.when(millis <= 253_402_300_799_999, millis))
 
 
 def utc_instant(value) -> Column:

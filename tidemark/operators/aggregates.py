@@ -92,14 +92,14 @@ def fill_window_gaps(spark: SparkSession, counts: DataFrame, seconds: int, parti
     The window spine is generated with ``spark.range`` over many partitions, so a long time
     span never lands in one task; only the two end points reach the driver.
     """
-    bounds = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+    bounds = counts.agg(F.unix_seconds(F.min("window_start")).alias("lo"), F.unix_seconds(F.max("window_start")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return counts.withColumn("count", F.col("count").cast("long"))
     lo = bounds["lo"]
-    n = int((bounds["hi"] - lo).total_seconds() // seconds) + 1
+    n = (bounds["hi"] - lo) // seconds + 1
     parts = partitions or max(1, min(n // 100_000 + 1, _parallelism(spark) * 4))
     spine = spark.range(0, n, 1, parts).select(
-        F.timestamp_seconds(F.lit(lo).cast("long") + F.col("id") * seconds).alias("window_start"))
+        F.timestamp_seconds(F.lit(lo) + F.col("id") * seconds).alias("window_start"))
     return (spine.join(counts, "window_start", "left")
             .select("window_start", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 

@@ -11,7 +11,9 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.jsonx import encode_twice, has_top_level_key, is_json_object, parse_object, with_parsed
+from tidemark.functions.jsonx import (
+    encode_twice, has_top_level_key, is_complete_json, is_json_object, parse_complete, parse_object, with_parsed,
+)
 from tidemark.functions.timefmt import created_at_instant, created_at_wall_clock, wall_clock_utc
 from tidemark.schemas import POST, POST_FIELDS, RAW_POST
 
@@ -46,7 +48,7 @@ def drop_delete_notices(df: DataFrame, mode: str = "substring", column: str = "v
 def filter_language(df: DataFrame, langs: Iterable[str] = ("en",), column: str = "value") -> DataFrame:
     """Keep JSON objects whose top-level ``lang`` equals one of ``langs`` exactly."""
     lang = F.from_json(F.col(column), "lang string").getField("lang")
-    return df.where(lang.isin(*list(langs)))
+    return df.where(lang.isin(*list(langs)) & is_complete_json(F.col(column)))
 
 
 def extract_hashtags(raw: Column) -> Column:
@@ -81,7 +83,7 @@ def normalize_posts(feed: DataFrame, column: str = "value") -> DataFrame:
     languages are kept. ``timestamp`` is the printed wall clock with its offset discarded,
     ``event_time`` the instant with the offset applied.
     """
-    raw = F.from_json(F.col(column), RAW_POST)
+    raw = parse_complete(F.col(column), RAW_POST)
     keep = [c for c in feed.columns if c != column]
     return (with_parsed(feed.select(*keep, column), raw, "_raw")
             .where(F.col("_raw.id").isNotNull())
@@ -90,7 +92,7 @@ def normalize_posts(feed: DataFrame, column: str = "value") -> DataFrame:
 
 def parse_created_at(feed: DataFrame, column: str = "value") -> DataFrame:
     """Creation time of each post: the text, its zone-less wall clock and its true instant."""
-    raw = F.from_json(F.col(column), "id bigint, created_at string")
+    raw = parse_complete(F.col(column), "id bigint, created_at string")
     return (with_parsed(feed.select("msg_offset", column), raw, "_raw")
             .where(F.col("_raw.id").isNotNull())
             .select("msg_offset", F.col("_raw.created_at").alias("created_at"))
@@ -176,7 +178,7 @@ def classify_feed_messages(feed: DataFrame, langs: Iterable[str] = ("en",), colu
            .when(accepted, F.lit("rejected"))
            .when(is_json_object(value), F.lit("foreign"))
            .otherwise(F.lit("rejected")))
-    classified = with_parsed(feed, F.from_json(value, RAW_POST), "_raw").withColumn("ingest_class", cls)
+    classified = with_parsed(feed, parse_complete(value, RAW_POST), "_raw").withColumn("ingest_class", cls)
     return classified if keep_parsed else classified.drop("_raw")
 
 

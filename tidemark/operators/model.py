@@ -8,6 +8,7 @@ A batch whose call fails scores 0 with ``score_failed`` set, instead of failing
 from __future__ import annotations
 
 import re
+import itertools
 import sys
 from typing import Callable, Iterator, Protocol, Sequence
 
@@ -60,6 +61,25 @@ def _signed(value: int, scale: str) -> int:
     return -value if value == 1 else value
 
 
+def _classes(model: SentenceModel, posts: list[list[str]]) -> list[list[int] | None]:
+    """Sentence classes of each post, None for a post that the model can't handle.
+
+    All posts go in one call; only if that fails is each tried alone, so one bad text costs no
+    other post its score. A model that can't be reached fails the task, which Spark then repeats.
+    """
+    flat = [s for sentences in posts for s in sentences]
+    try:
+        classes = list(model.classify(flat)) if flat else []
+        if len(classes) != len(flat):
+            raise ValueError("model returned a wrong number of classes")
+    except OSError:
+        raise
+    except Exception:
+        return [None] if len(posts) == 1 else [_classes(model, [post])[0] for post in posts]
+    ends = list(itertools.accumulate(map(len, posts)))
+    return [classes[end - len(post):end] for post, end in zip(posts, ends)]
+
+
 def annotate_with_model(posts: DataFrame, model_factory: Callable[[], SentenceModel], text: str = "text",
                         keep: tuple[str, ...] = ("msg_offset", "id"), scale: str = "labelled") -> DataFrame:
     """Score every post with the model: ``keep`` columns, ``sentiment`` (sum of signed
@@ -73,22 +93,12 @@ def annotate_with_model(posts: DataFrame, model_factory: Callable[[], SentenceMo
         model = model_factory()
         for pdf in batches:
             lists = [list(x) if x is not None else [] for x in pdf["_sentences"]]
-            flat = [s for sent in lists for s in sent]
-            failed = False
-            try:
-                classes = list(model.classify(flat)) if flat else []
-                if len(classes) != len(flat):
-                    raise ValueError("model returned a wrong number of classes")
-            except Exception:
-                failed, classes = True, [2] * len(flat)
-            scores, i = [], 0
-            for sent in lists:
-                scores.append(0 if failed else sum(_signed(int(c), scale) for c in classes[i:i + len(sent)]))
-                i += len(sent)
+            classes = _classes(model, lists)
+            scores = [0 if c is None else sum(_signed(int(x), scale) for x in c) for c in classes]
             out = pdf[list(keep)].copy()
             out["sentiment"] = pd.array(scores, dtype="int32")
             out["sentences"] = pd.array([len(s) for s in lists], dtype="int32")
-            out["score_failed"] = failed
+            out["score_failed"] = [c is None for c in classes]
             yield out
 
     return prepared.mapInPandas(run, schema)

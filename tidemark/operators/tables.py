@@ -62,10 +62,9 @@ def latest_rows(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     choice among them is the same on every run and partitioning.
     """
     other = [c for c in df.columns if c not in key]
-    rest = [c for c in other if c not in order]
-    ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    ranked = F.struct(*order, *[c for c in other if c not in order])
     return (df.groupBy(*key)
-            .agg(F.max_by(F.struct(*other), ranked).alias("_row"))
+            .agg(F.max(ranked).alias("_row"))
             .select(*key, *[F.col(f"_row.{c}").alias(c) for c in other]))
 
 

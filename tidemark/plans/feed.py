@@ -25,22 +25,22 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages whose payload has at least one character."""
-    return ingest.drop_empty_messages(feed_messages(spark, data_dir)).select(*MESSAGE_COLUMNS)
+    return ingest.drop_empty_messages(read_table(spark, data_dir, "feed_messages")).select(*MESSAGE_COLUMNS)
 
 
 def drop_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages whose raw text does not contain ``delete`` (case-sensitive)."""
-    return ingest.drop_delete_notices(feed_messages(spark, data_dir), mode="substring").select(*MESSAGE_COLUMNS)
+    return ingest.drop_delete_notices(read_table(spark, data_dir, "feed_messages"), mode="substring").select(*MESSAGE_COLUMNS)
 
 
 def drop_delete_notices_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages except JSON objects with a top-level ``delete`` key."""
-    return ingest.drop_delete_notices(feed_messages(spark, data_dir), mode="key").select(*MESSAGE_COLUMNS)
+    return ingest.drop_delete_notices(read_table(spark, data_dir, "feed_messages"), mode="key").select(*MESSAGE_COLUMNS)
 
 
 def filter_language(spark: SparkSession, data_dir: str, langs: tuple[str, ...] = ("en",)) -> DataFrame:
     """Feed messages that are JSON objects whose ``lang`` is one of ``langs``."""
-    return ingest.filter_language(feed_messages(spark, data_dir), langs).select(*MESSAGE_COLUMNS)
+    return ingest.filter_language(read_table(spark, data_dir, "feed_messages"), langs).select(*MESSAGE_COLUMNS)
 
 
 def normalized_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ def run_utilization_stream(samples: DataFrame, out: str, checkpoint: str, as_of:
         write_batch(batch.select(*METRIC_COLUMNS).withColumn("sample_day", utc_date(F.col("time"))),
                     f"{out}/samples", batch_id, partition_by=["sample_day"])
         stored = stored_recent_samples(spark, out, as_of, minutes)
+        if stored is None:
+            # Nothing stored yet: the first files had no rows.
+            stored = batch.select(*METRIC_COLUMNS).limit(0)
         report = tm.utilization_rollup(stored, as_of, minutes)
         report.write.mode("overwrite").parquet(f"{out}/report")
 

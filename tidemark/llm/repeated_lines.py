@@ -125,8 +125,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     cuts = spans.distinct().groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     cuts = written(cuts.toDF("cut_id", "cut_mark", "cuts"), "cuts")
     body = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    # Always a merge join: how many documents need cuts grows with the corpus, so a broadcast would not last.
     joined = docs.select(body, mark.alias("mark")).join(
-        cuts, F.col("doc.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("mark") == F.col("cut_mark")), "left")
+        cuts.hint("merge"), F.col("doc.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("mark") == F.col("cut_mark")), "left")
     parts = F.split("doc.text", "\n", -1)
     left = F.filter(parts, lambda _, at: ~F.exists("cuts", lambda cut: (at >= cut["start"]) & (at < cut["end"])))
     text = F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))

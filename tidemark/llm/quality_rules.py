@@ -128,4 +128,4 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rejected = (quality_verdicts(docs, labels).where("NOT kept").select(F.col("doc_id").alias("rejected_id"), F.col("mark").alias("rejected_mark")).distinct())
     same = [F.col("doc.doc_id").eqNullSafe(F.col("rejected_id")), F.xxhash64("doc.text") == F.col("rejected_mark")]
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    return whole.join(rejected, reduce(Column.__and__, same), "left_anti").select("doc.*")
+    return whole.join(rejected.hint("merge"), reduce(Column.__and__, same), "left_anti").select("doc.*")

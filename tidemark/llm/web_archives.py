@@ -141,7 +141,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     pages = pages.withColumn("digest", F.when(F.length("payload") >= MIN_SHARED_BYTES, F.unhex(F.sha1("payload"))))
     stored = (pages.where("digest IS NOT NULL").groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "stored"))
-    pages = pages.join(stored, "digest", "left").select("page_id", "url", "payload", F.expr("nullif(stored, page_id)").alias("refers_to"))
+    pages = pages.join(stored.hint("merge"), "digest", "left").select("page_id", "url", "payload", F.expr("nullif(stored, page_id)").alias("refers_to"))
     pages = pages.withColumn("refers_to", F.when(F.col("page_id").isNotNull(), F.col("refers_to")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

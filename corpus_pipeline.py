@@ -32,7 +32,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    return docs.join(doc_ids.select(F.col("doc_id").alias("dropped_id")).distinct(), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return docs.join(doc_ids.select(F.col("doc_id").alias("dropped_id")).distinct().hint("merge"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """Concepts: named topics defined by hashtag lists. Build the tag lookup, assign concepts to
 posts, derive the tracked-term list, filter posts by tracked terms and apply concept edits.
 
-The concept table is a small dimension. Lookups against it are broadcast or inlined behind
-a row-count check (tidemark.functions.lookup); a larger table falls back to ordinary joins.
+The concept table is a small dimension. Lookups against it are inlined behind a row-count check
+(tidemark.functions.lookup); a larger table falls back to ordinary joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.lookup import (
-    DEFAULT_SMALL_ROWS, bounded_rows, broadcast_if_small, literal_array, literal_map,
-)
+from tidemark.functions.lookup import DEFAULT_SMALL_ROWS, bounded_rows, inline_lookup
 from tidemark.functions.text import tracking_words
 
 MATCH_MODES = ("exact", "normalized")
@@ -61,7 +61,7 @@ def concept_index(concepts: DataFrame, match: str = "exact") -> DataFrame:
 class ConceptIndex:
     """The tag-to-concept lookup of a concept table under one match mode, fixed when built.
 
-    Up to ``inline_limit`` tags it is held as a map literal, so assigning concepts is a
+    Up to ``inline_limit`` tags it is held in the plan, so assigning concepts is a
     per-row lookup in the scan's stage; a larger index is joined (broadcast when small
     enough for the optimizer, else shuffled). Building it once also snapshots the concepts
     for a long-running stream.
@@ -71,9 +71,9 @@ class ConceptIndex:
         self.match = match
         self.table = concept_index(concepts, match)
         rows = bounded_rows(self.table, inline_limit)
-        self.lookup: Column | None = None
+        self.lookup: Callable[[Column], Column] | None = None
         if rows is not None:
-            self.lookup = literal_map(sorted((r["tag"], r["concept"]) for r in rows), "string")
+            self.lookup = inline_lookup(sorted((r["tag"], r["concept"]) for r in rows), "string")
 
 
 def assign_concept(posts: DataFrame, concepts: DataFrame | ConceptIndex, match: str = "exact",
@@ -87,9 +87,8 @@ def assign_concept(posts: DataFrame, concepts: DataFrame | ConceptIndex, match:
     with_tag = posts.withColumn("last_tag", F.try_element_at(F.col("hashtags"), F.lit(-1)))
     key = _match_key(F.col("last_tag"), index.match)
     if index.lookup is not None:
-        return with_tag.withColumn("concept", F.try_element_at(index.lookup, key))
-    table = broadcast_if_small(index.table.withColumnRenamed("tag", "_tag").withColumnRenamed("concept", "_concept"),
-                               small_rows)
+        return with_tag.withColumn("concept", index.lookup(key))
+    table = index.table.withColumnRenamed("tag", "_tag").withColumnRenamed("concept", "_concept")
     return (with_tag.withColumn("_key", key).join(table, F.col("_key") == F.col("_tag"), "left")
             .withColumn("concept", F.col("_concept"))
             .drop("_key", "_tag", "_concept"))
@@ -98,7 +97,7 @@ def assign_concept(posts: DataFrame, concepts: DataFrame | ConceptIndex, match:
 def concept_sets(posts: DataFrame, concepts: DataFrame, match: str = "exact",
                  small_rows: int = DEFAULT_SMALL_ROWS) -> DataFrame | None:
     """Add ``concepts``: the distinct concepts listing any of the post's hashtags, computed in
-    place from a literal tag-to-concepts map. None when the concept table has more than
+    place from a tag-to-concepts map in the plan. None when the concept table has more than
     ``small_rows`` tags (use assign_concept_any, which joins)."""
     pairs = concept_tags(concepts, match).select("tag", "concept")
     rows = bounded_rows(pairs, small_rows)
@@ -107,13 +106,9 @@ def concept_sets(posts: DataFrame, concepts: DataFrame, match: str = "exact",
     by_tag: dict[str, list[str]] = {}
     for r in rows:
         by_tag.setdefault(r["tag"], []).append(r["concept"])
-    keys = sorted(by_tag)
-    if not keys:
-        return posts.withColumn("concepts", F.array().cast("array<string>"))
-    lookup = F.map_from_arrays(literal_array(keys), F.array(*[literal_array(sorted(by_tag[k])) for k in keys]))
+    lookup = inline_lookup([(tag, sorted(names)) for tag, names in sorted(by_tag.items())], "array<string>")
     found = F.transform(F.col("hashtags"),
-                        lambda t: F.coalesce(F.try_element_at(lookup, _match_key(t, match)),
-                                             F.array().cast("array<string>")))
+                        lambda t: F.coalesce(lookup(_match_key(t, match)), F.array().cast("array<string>")))
     return posts.withColumn("concepts", F.array_distinct(F.flatten(found)))
 
 
@@ -121,7 +116,7 @@ def assign_concept_any(posts: DataFrame, concepts: DataFrame, match: str = "exac
                        small_rows: int = DEFAULT_SMALL_ROWS) -> DataFrame:
     """One row per post and distinct concept listing any of the post's hashtags.
 
-    A small concept table is inlined as a literal tag-to-concepts map and each post's concept
+    A small concept table is inlined as a tag-to-concepts map and each post's concept
     set is computed in place, with no shuffle. A larger one is joined to the exploded tags.
     """
     sets = concept_sets(posts, concepts, match, small_rows)
@@ -155,10 +150,13 @@ def filter_tracked(posts: DataFrame, terms: DataFrame, small_rows: int = DEFAULT
     words = F.coalesce(tracking_words(F.col("text")), F.array().cast("array<string>"))
     rows = bounded_rows(wanted, small_rows)
     if rows is not None:
-        tag_terms = sorted({r["term"] for r in rows})
-        word_terms = sorted({r["term"] for r in rows if r["kind"] == "any"})
-        hit = (F.coalesce(F.arrays_overlap(post_tags, literal_array(tag_terms)), F.lit(False))
-               | F.coalesce(F.arrays_overlap(words, literal_array(word_terms)), F.lit(False)))
+        # True: a term for words and hashtags; False: for hashtags alone.
+        terms_for: dict[str, bool] = {}
+        for r in rows:
+            terms_for[r["term"]] = terms_for.get(r["term"], False) or r["kind"] == "any"
+        lookup = inline_lookup(sorted(terms_for.items()), "boolean")
+        hit = (F.exists(post_tags, lambda t: lookup(t).isNotNull())
+               | F.exists(words, lambda w: F.coalesce(lookup(w), F.lit(False))))
         return posts.where(hit)
     candidates = posts.select(
         "msg_offset",

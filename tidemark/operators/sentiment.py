@@ -10,16 +10,18 @@ extra sentences. The ``centered`` scale scores ``class - 2``.
 Lexicons are dimension tables. Up to ``inline_limit`` words, the lexicon is inlined into the
 plan and scoring is a per-row expression with no shuffle: one regular-expression scan per
 sentence (a prefix trie of the lexicon words, bounded to whole tokens) finds the lexicon
-tokens, and only those few are looked up in a literal map. A larger lexicon is joined to the
+tokens, and only those few are looked up. A larger lexicon is joined to the
 exploded tokens instead, which costs a shuffle keyed by post and sentence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.lookup import DEFAULT_SMALL_ROWS, bounded_rows, literal_map
+from tidemark.functions.lookup import DEFAULT_SMALL_ROWS, bounded_rows, inline_lookup
 from tidemark.functions.text import lexicon_token_pattern, lexicon_tokens, sentences, strip_non_ascii, tokens
 
 # Sentence labels for classes 0 to 4.
@@ -30,7 +32,7 @@ SCALES = ("labelled", "centered")
 class Lexicon:
     """Word weights for sentence scoring, from a DataFrame of ``word`` and ``weight``.
 
-    Words are matched against lower-cased tokens. ``weights`` (a map literal) and ``pattern``
+    Words are matched against lower-cased tokens. ``weight_of`` (a look-up in the plan) and ``pattern``
     (the lexicon-token expression) are set when the lexicon has at most ``inline_limit``
     rows; otherwise both are None and ``table`` is joined.
     """
@@ -40,16 +42,16 @@ class Lexicon:
                       .where(F.col("word").isNotNull() & F.col("weight").isNotNull())
                       .groupBy("word").agg(F.sum("weight").cast("int").alias("weight")))
         rows = bounded_rows(self.table, inline_limit)
-        self.weights: Column | None = None
+        self.weight_of: Callable[[Column], Column] | None = None
         self.pattern: str | None = None
         if rows is not None:
             pairs = sorted((r["word"], r["weight"]) for r in rows)
-            self.weights = literal_map(pairs)
+            self.weight_of = inline_lookup(pairs)
             self.pattern = lexicon_token_pattern([w for w, _ in pairs])
 
     @property
     def inlined(self) -> bool:
-        return self.weights is not None
+        return self.weight_of is not None
 
 
 def _class_of(weight_sum: Column) -> Column:
@@ -80,7 +82,7 @@ def _signed(value: Column, scale: str) -> Column:
 def _sentence_class(sentence: Column, lexicon: Lexicon) -> Column:
     hits = lexicon_tokens(F.lower(sentence), lexicon.pattern)
     weight_sum = F.aggregate(hits, F.lit(0),
-                             lambda acc, w: acc + F.coalesce(F.try_element_at(lexicon.weights, w), F.lit(0)))
+                             lambda acc, w: acc + F.coalesce(lexicon.weight_of(w), F.lit(0)))
     return _class_of(weight_sum)
 
 

@@ -10,7 +10,8 @@ from tidemark.operators import ingest
 from tidemark.operators import tables as tb
 from tidemark.operators.sentiment import Lexicon, score_posts
 from tidemark.schemas import MESSAGE, METRIC_SAMPLES
-from tidemark.sources.tables import stream_table
+from tidemark.plans import posts
+from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import sentiment as ss
 from tidemark.streaming import stats
 from tidemark.streaming.ingest import read_ingested_posts, run_ingest_stream
@@ -201,3 +202,15 @@ def test_readers_before_any_batch_are_empty(spark, scratch_dir):
     nothing = os.path.join(scratch_dir, "nothing")
     assert read_ingested_posts(spark, nothing).count() == 0
     assert read_report(spark, nothing).count() == 0
+
+
+@pytest.mark.parametrize("extra_words", [0, 50_000])
+def test_running_totals_with_a_large_lexicon(spark, data_root, scratch_dir, extra_words):
+    data_dir = os.path.join(data_root, "sf0.001")
+    words = spark.range(extra_words).selectExpr("concat('unused', id) AS word", "1 AS weight")
+    lexicon = read_table(spark, data_dir, "lexicon").select("word", "weight").unionByName(words)
+    ss.run_watermarked_stream(stream_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "concepts"), lexicon,
+                           f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", "10 days")
+    got = ss.read_watermarked_totals(spark, f"{scratch_dir}/out")
+    want = posts.concept_sentiment_per_minute(spark, data_dir).select(got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

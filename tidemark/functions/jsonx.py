@@ -11,10 +11,11 @@ def unwrap_json_string(value: Column) -> Column:
     """The JSON text inside a message.
 
     A message whose first non-blank character is a quote holds a JSON string whose content
-    is JSON; its content is returned unescaped. Any other message is returned as it is, so an
+    is JSON; its content is returned unescaped, or null if the string is cut off or text follows it. Any other message is returned as it is, so an
     object encoded once is parsed only once.
     """
-    return F.when(value.rlike(r'^\s*"'), F.get_json_object(value, "$")).otherwise(value)
+    content = F.when(is_complete_json(value), F.get_json_object(value, "$"))
+    return F.when(value.rlike(r'^\s*"'), content).otherwise(value)
 
 
 def is_complete_json(value: Column) -> Column:

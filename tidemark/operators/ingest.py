@@ -198,6 +198,18 @@ def ingest_feed(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "
     return encode_messages(normalize_parsed(classified.where(F.col("ingest_class") == "kept"), column))
 
 
+def deleted_post_ids(feed: DataFrame, column: str = "value") -> DataFrame:
+    """Distinct ``id`` of the posts that delete notices name: JSON objects with an integer
+    ``delete.status.id``. A post that only says "delete" is no notice."""
+    named = F.from_json(F.col(column), "delete struct<status: struct<id: bigint>>").getField("delete").getField("status").getField("id")
+    return with_parsed(feed.select(column), named, "id").where(F.col("id").isNotNull() & is_complete_json(F.col(column))).select("id").distinct()
+
+
+def purge_deleted(archive: DataFrame, feed: DataFrame) -> DataFrame:
+    """``archive`` without the posts, redeliveries included, that any delete notice of ``feed`` names."""
+    return archive.join(deleted_post_ids(feed), "id", "left_anti").select(*archive.columns)
+
+
 def feed_rejects(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "value") -> DataFrame:
     """Feed messages quarantined by ingest: not a JSON object, or English without an integer id."""
     return (classify_feed_messages(feed, langs, column)

@@ -11,6 +11,8 @@ from tidemark.operators import concepts as cc
 from tidemark.operators import ingest
 from tidemark.operators.sentiment import score_posts
 from tidemark.plans.posts import SCORING_STEPS_SQL, concepts, lexicon
+from tidemark.session import table_dir
+from tidemark.sources.stores import write_snapshot
 from tidemark.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["msg_offset", "arrival_time", "value"]
@@ -79,6 +81,13 @@ def ingested_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_feed(feed_messages(spark, data_dir))
 
 
+def purge_deleted_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The archive of ingested posts without those that delete notices name, written as the new
+    state of the table ``out``. Notices count whether they came before or after the post."""
+    archive = ingested_posts(spark, data_dir).select("msg_offset", "arrival_time", "id", "text", "published")
+    return write_snapshot(ingest.purge_deleted(archive, feed_messages(spark, data_dir)), out or table_dir(spark, "archive", data_dir))
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages quarantined by ingest, with offset, arrival time and raw value."""
     return ingest.feed_rejects(feed_messages(spark, data_dir)).select(*MESSAGE_COLUMNS)

@@ -12,6 +12,8 @@ from tidemark.operators import concepts as cc
 from tidemark.operators import ingest
 from tidemark.operators import tables as tb
 from tidemark.operators.sentiment import Lexicon, annotate_sentences, score_posts
+from tidemark.session import table_dir
+from tidemark.sources.stores import write_snapshot
 from tidemark.sources.tables import read_table
 
 # Clock used by queries that stamp rows with an insertion time.
@@ -97,8 +99,10 @@ def concept_sentiment_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.concept_sentiment(scored)
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic message with its decode status and post fields."""
+def decode_messages(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Every topic message with its decode status and post fields. Messages that don't decode
+    are written, with offset and raw value, to the table ``rejects`` (read_snapshot reads it)."""
+    write_snapshot(topic_rejects(spark, data_dir), rejects or table_dir(spark, "topic-rejects", data_dir))
     decoded = ingest.decode_messages(topic_messages(spark, data_dir))
     return decoded.select("msg_offset", "status", "id", "geo", "text", "user_id", "hashtags", "timestamp",
                           "screen_name")
@@ -192,9 +196,10 @@ def to_concept_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.to_concept_scores(concept_scores(spark, data_dir))
 
 
-def explode_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashtag table: distinct (tweet_id, hashtag) pairs of tagged posts."""
-    return tb.explode_hashtags(tagged_posts(spark, data_dir))
+def explode_hashtags(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The hashtag table: distinct (tweet_id, hashtag) pairs of tagged posts, written to the
+    table ``out``; a repeated run adds nothing to it."""
+    return write_snapshot(tb.explode_hashtags(tagged_posts(spark, data_dir)), out or table_dir(spark, "hashtags", data_dir))
 
 
 def top_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,12 +346,13 @@ assigned_any AS (
   FROM (SELECT msg_offset, id, unnest(hashtags) AS tag FROM tagged) t
   JOIN (SELECT DISTINCT concept, tag FROM concept_tags) c ON t.tag = c.tag)
 """
-_POST_STEPS_SQL = _TOPIC_POSTS_SQL + "," + SCORING_STEPS_SQL
+# The same steps over the decoded topic.
+POST_STEPS_SQL = _TOPIC_POSTS_SQL + "," + SCORING_STEPS_SQL
 
 
 def _windowed_totals_sql(source: str, time_column: str, seconds: int, extra_filter: str = "") -> str:
     return rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT a.concept, to_timestamp(floor(epoch(a.{time_column}) / {seconds}) * {seconds}) AS window_start,
        to_timestamp(floor(epoch(a.{time_column}) / {seconds}) * {seconds} + {seconds}) AS window_end,
        CAST(sum(s.sentiment) AS BIGINT) AS sentiment
@@ -361,7 +367,7 @@ CONCEPT_SENTIMENT_DAILY_SQL = _windowed_totals_sql("assigned", "event_time", 864
 CONCEPT_SENTIMENT_BY_ARRIVAL_SQL = _windowed_totals_sql("assigned", "arrival_time", 60)
 CONCEPT_SENTIMENT_NORMALIZED_SQL = _windowed_totals_sql("assigned_normalized", "event_time", 60)
 CONCEPT_SENTIMENT_SLIDING_SQL = rf"""
-WITH {_POST_STEPS_SQL},
+WITH {POST_STEPS_SQL},
 per_post AS (
   SELECT a.concept, floor(epoch(a.event_time) / 60) * 60 AS minute, s.sentiment
   FROM assigned a JOIN scores s ON a.msg_offset = s.msg_offset
@@ -372,7 +378,7 @@ SELECT concept, to_timestamp(start) AS window_start, to_timestamp(start + 600) A
 FROM fanned GROUP BY concept, start
 """
 CONCEPT_SENTIMENT_ANY_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT a.concept, to_timestamp(floor(epoch(p.event_time) / 60) * 60) AS window_start,
        to_timestamp(floor(epoch(p.event_time) / 60) * 60 + 60) AS window_end,
        CAST(sum(s.sentiment) AS BIGINT) AS sentiment
@@ -381,40 +387,40 @@ WHERE p.event_time IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
-REQUIRE_HASHTAGS_SQL = rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, hashtags FROM tagged"
-STRIP_NON_ASCII_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, "
+REQUIRE_HASHTAGS_SQL = rf"WITH {POST_STEPS_SQL} SELECT msg_offset, id, hashtags FROM tagged"
+STRIP_NON_ASCII_SQL = (rf"WITH {POST_STEPS_SQL} SELECT msg_offset, id, "
                        r"regexp_replace(text, '[^\x00-\x7F]', '', 'g') AS clean_text FROM posts")
-TOKENIZE_TEXT_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, "
+TOKENIZE_TEXT_SQL = (rf"WITH {POST_STEPS_SQL} SELECT msg_offset, id, "
                      r"string_split(regexp_replace(text, '[^\x00-\x7F]', '', 'g'), ' ') AS tokens FROM posts")
-SCORE_POSTS_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT t.msg_offset, t.id, s.sentiment "
+SCORE_POSTS_SQL = (rf"WITH {POST_STEPS_SQL} SELECT t.msg_offset, t.id, s.sentiment "
                    "FROM tagged t JOIN scores s ON t.msg_offset = s.msg_offset")
-SCORE_POSTS_CENTERED_SQL = (rf"WITH {_POST_STEPS_SQL} SELECT t.msg_offset, t.id, s.centered AS sentiment "
+SCORE_POSTS_CENTERED_SQL = (rf"WITH {POST_STEPS_SQL} SELECT t.msg_offset, t.id, s.centered AS sentiment "
                             "FROM tagged t JOIN scores s ON t.msg_offset = s.msg_offset")
 ANNOTATE_SENTENCES_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT s.msg_offset, s.id, CAST(s.sentence_index AS INTEGER) AS sentence_index, array_to_string(s.toks, ' ') AS words,
        CAST(c.value AS INTEGER) AS value,
        ['Verynegative', 'Negative', 'Neutral', 'Positive', 'Verypositive'][CAST(c.value AS BIGINT) + 1] AS label
 FROM sentence_tokens s JOIN classes c ON s.msg_offset = c.msg_offset AND s.sentence_index = c.sentence_index
 """
-CONCEPT_INDEX_SQL = rf"WITH {_POST_STEPS_SQL} SELECT tag, concept FROM concept_index"
+CONCEPT_INDEX_SQL = rf"WITH {POST_STEPS_SQL} SELECT tag, concept FROM concept_index"
 TRACK_TERMS_SQL = "SELECT concept, unnest(hashtag_list) AS term FROM concepts"
-ASSIGN_CONCEPT_SQL = rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, last_tag, concept FROM assigned"
-ASSIGN_CONCEPT_NORMALIZED_SQL = (rf"WITH {_POST_STEPS_SQL} "
+ASSIGN_CONCEPT_SQL = rf"WITH {POST_STEPS_SQL} SELECT msg_offset, id, last_tag, concept FROM assigned"
+ASSIGN_CONCEPT_NORMALIZED_SQL = (rf"WITH {POST_STEPS_SQL} "
                                  "SELECT msg_offset, id, last_tag, concept FROM assigned_normalized")
-ASSIGN_CONCEPT_ANY_SQL = rf"WITH {_POST_STEPS_SQL} SELECT msg_offset, id, concept FROM assigned_any"
+ASSIGN_CONCEPT_ANY_SQL = rf"WITH {POST_STEPS_SQL} SELECT msg_offset, id, concept FROM assigned_any"
 TO_CONCEPT_SCORES_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT a.msg_offset, a.concept, s.sentiment FROM assigned a JOIN scores s ON a.msg_offset = s.msg_offset
 WHERE a.concept IS NOT NULL
 """
 EXPLODE_HASHTAGS_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT DISTINCT CAST(id AS VARCHAR) AS tweet_id, hashtag
 FROM (SELECT id, unnest(hashtags) AS hashtag FROM tagged) WHERE hashtag IS NOT NULL
 """
 TOP_WORDS_PER_WINDOW_SQL = rf"""
-WITH {_POST_STEPS_SQL},
+WITH {POST_STEPS_SQL},
 words AS (
   SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start,
          unnest(regexp_extract_all(lower(regexp_replace(text, '[^\x00-\x7F]', '', 'g')), '[A-Za-z0-9'']+')) AS word
@@ -425,14 +431,14 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, word, count FROM (
 WHERE rank <= 10
 """
 HASHTAG_COUNTS_PER_WINDOW_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT window_start, hashtag, count(DISTINCT id) AS posts FROM (
   SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start, id, unnest(hashtags) AS hashtag
   FROM tagged WHERE event_time IS NOT NULL)
 WHERE hashtag IS NOT NULL GROUP BY 1, 2
 """
 AUTHOR_ACTIVITY_SQL = rf"""
-WITH {_POST_STEPS_SQL},
+WITH {POST_STEPS_SQL},
 firsts AS (
   SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY id ORDER BY msg_offset) AS rn
                  FROM posts p WHERE user_id IS NOT NULL) WHERE rn = 1)
@@ -442,13 +448,13 @@ FROM firsts f JOIN scores s ON f.msg_offset = s.msg_offset
 GROUP BY f.user_id
 """
 REDELIVERY_REPORT_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT id, count(*) AS deliveries, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        count(DISTINCT value) = 1 AS identical
 FROM posts GROUP BY id HAVING count(*) >= 2
 """
 GEO_CELL_SENTIMENT_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT CAST(floor(t.geo[1]) AS INTEGER) AS lat_cell, CAST(floor(t.geo[2]) AS INTEGER) AS lon_cell,
        count(*) AS posts, CAST(sum(s.sentiment) AS BIGINT) AS sentiment
 FROM tagged t JOIN scores s ON t.msg_offset = s.msg_offset
@@ -456,7 +462,7 @@ WHERE len(t.geo) = 2 AND t.geo[1] IS NOT NULL AND t.geo[2] IS NOT NULL
 GROUP BY 1, 2
 """
 TO_SENTIMENT_ROWS_SQL = rf"""
-WITH {_POST_STEPS_SQL}
+WITH {POST_STEPS_SQL}
 SELECT t.msg_offset, CAST(t.id AS VARCHAR) AS tweet_id, array_to_string(t.hashtags, ', ') AS hashtags,
        t.text AS tweet, CAST(to_json(t.geo) AS VARCHAR) AS geo, CAST(t.user_id AS VARCHAR) AS user_id,
        t."timestamp" AS tweet_time, t.screen_name, s.sentiment,

@@ -14,8 +14,8 @@ from tidemark.operators import tables as tb
 from tidemark.plans import posts
 from tidemark.plans.feed import ingested_posts
 from tidemark.schemas import DETAIL_COLUMNS
-from tidemark.session import new_run_dir
-from tidemark.sources.stores import append_valid_rows, replace_table
+from tidemark.session import new_run_dir, table_dir
+from tidemark.sources.stores import append_valid_rows, read_snapshot, replace_table, write_snapshot
 from tidemark.sources.tables import query_tables, read_table
 
 # Parameters of the charted concept series.
@@ -57,10 +57,10 @@ def concept_series(spark: SparkSession, data_dir: str, concept: str = SERIES_CON
 def upsert_scored_posts(spark: SparkSession, data_dir: str, out: str | None = None,
                         as_of: str = posts.DEFAULT_AS_OF) -> DataFrame:
     """Merge newly scored topic posts into the stored detail table by tweet_id and write the
-    merged table to ``out`` (a new folder by default)."""
+    merged table to ``out``, where it supersedes what an earlier run of the batch wrote."""
     new_rows = posts.to_sentiment_rows(spark, data_dir, as_of)
     merged = tb.upsert_scored_posts(sentiment_detail(spark, data_dir), new_rows)
-    return replace_table(merged, out or new_run_dir(spark, "detail-upsert"))
+    return write_snapshot(merged, out or table_dir(spark, "detail", data_dir))
 
 
 def concept_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -97,9 +97,10 @@ def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def _stored_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    hashtags = read_snapshot(spark, table_dir(spark, "hashtags", data_dir))
     return {
         "sentiment": latest_scored_posts(spark, data_dir),
-        "hashtag": posts.explode_hashtags(spark, data_dir),
+        "hashtag": posts.explode_hashtags(spark, data_dir) if hashtags is None else hashtags,
         "summary": summary_totals(spark, data_dir),
         "tweets": ingested_posts(spark, data_dir).select(F.col("published").alias("tweet"),
                                                          F.col("arrival_time").alias("insertion_time")),

@@ -7,6 +7,7 @@ shuffle partition counts and skewed join partitions are re-planned at run time.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -67,6 +68,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder under the checkpoint root of table ``name`` derived from one data folder; the same on every run."""
+    return os.path.join(checkpoint_root(spark), "tables", f"{name}-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a writing job."""
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")

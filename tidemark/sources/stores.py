@@ -3,11 +3,17 @@
 Parquet has no MERGE. Writers here therefore either replace a whole folder they own, or
 write each micro-batch into its own ``batch_id=<n>`` folder with overwrite, so a retried batch
 replaces exactly its own output. Readers resolve keys with a newest-row rule.
+
+Tables that a job rewrites as a whole are kept as snapshots: each run writes a new
+``snapshot=<n>`` folder, and the highest one is the table. A repeated run supersedes its own
+earlier output, and readers see a complete table throughout. Old snapshots are left for the
+operator of the store to expire.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +62,28 @@ def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame | No
         return None
 
 
+def _last_snapshot(spark: SparkSession, table: str) -> int | None:
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except AnalysisException:
+        return None
+    return max((int(n) for f in files for n in re.findall(r"/snapshot=(\d+)/", f)), default=None)
+
+
+def write_snapshot(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the content of ``table``, in place of earlier snapshots, and return it as read back."""
+    spark = df.sparkSession
+    path = os.path.join(table, f"snapshot={(_last_snapshot(spark, table) or 0) + 1}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current content of a table written by write_snapshot; None if there is none yet."""
+    last = _last_snapshot(spark, table)
+    return None if last is None else spark.read.parquet(os.path.join(table, f"snapshot={last}"))
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite the folder ``path`` with ``df`` and return it as read back."""
     writer = df.write.mode("overwrite")

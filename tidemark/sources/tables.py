@@ -39,14 +39,17 @@ def query_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) ->
     return spark.sql(sql)
 
 
+# Inputs of more splits than this, about 1 GB at the usual split size, are never shuffled just to spread them.
+SPREAD_SPLITS = 8
+
+
 def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Make sure CPU-heavy per-row work can use every core.
 
     A small input stored as a single row group scans as one partition, which would run all
-    decoding and scoring in one task. When ``df`` has fewer partitions than
-    ``min_partitions`` (default: the session's default parallelism) it is spread round-robin
-    over that many; larger inputs, which already arrive as many splits, are left alone and
-    never shuffled.
+    decoding and scoring in one task. When ``df`` has at most SPREAD_SPLITS partitions and
+    fewer than ``min_partitions`` (default: the session's default parallelism) it is spread
+    round-robin over that many; larger inputs are left alone, however many cores there are.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -54,16 +57,11 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input's own partitioning.
         return df
-    if partitions < target:
+    if partitions < target and partitions <= SPREAD_SPLITS:
         return df.repartition(target)
     return df
 
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Full scan of a stored table, as the dashboards and the counting script do."""
-    return read_table(spark, data_dir, name)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one table as they appear.
 

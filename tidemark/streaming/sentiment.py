@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import wall_clock_utc
 from tidemark.operators import aggregates as agg
 from tidemark.operators import concepts as cc
 from tidemark.operators import ingest
@@ -35,6 +36,16 @@ def _scored_batch(batch: DataFrame, concepts: cc.ConceptIndex, lexicon: Lexicon)
     return score_posts(cc.assign_concept(tagged, concepts), lexicon)
 
 
+def _scored_or_rejected(batch: DataFrame, concepts: cc.ConceptIndex, lexicon: Lexicon) -> DataFrame:
+    """Tagged posts, scored, and messages that don't decode, told apart by ``status``: all that a
+    batch writes, from one parse. Only the latter keep their raw ``value``."""
+    rejected = F.col("status") == ingest.STATUS_REJECT
+    rows = (ingest.decode_messages(batch).where(rejected | (F.size("hashtags") > 0))
+            .withColumn("value", F.when(rejected, F.col("value")))
+            .withColumn("event_time", wall_clock_utc(F.col("timestamp"))))
+    return score_posts(cc.assign_concept(rows, concepts), lexicon)
+
+
 def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexicon, out: str,
                             window: str = "60 seconds"):
     """The foreachBatch function of the sentiment stream, writing under ``out``."""
@@ -43,16 +54,16 @@ def sentiment_batch_handler(concepts: DataFrame | cc.ConceptIndex, lexicon: Lexi
     detail_path, summary_path, rejects_path, hashtags_path = paths(out, "detail", "summary", "rejects", "hashtags")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_partitions(batch)
-        write_batch(ingest.rejected_messages(batch), rejects_path, batch_id)
-        scored = _scored_batch(batch, concepts, lexicon).persist()
+        decoded = _scored_or_rejected(spread_partitions(batch), concepts, lexicon).persist()
         try:
+            write_batch(decoded.where(F.col("status") == ingest.STATUS_REJECT).select(*batch.columns), rejects_path, batch_id)
+            scored = decoded.where(F.col("status") == ingest.STATUS_OK)
             write_batch(tb.to_sentiment_rows(scored, F.current_timestamp()), detail_path, batch_id)
             write_batch(tb.explode_hashtags(scored), hashtags_path, batch_id)
             sums = agg.concept_sentiment(scored, "event_time", window).select("concept", "window_start", "sentiment")
             upsert_summary(tb.stamp_summary(sums), summary_path, batch_id)
         finally:
-            scored.unpersist()
+            decoded.unpersist()
 
     return handle
 

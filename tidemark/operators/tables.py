@@ -86,6 +86,30 @@ def upsert_scored_posts(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select(*DETAIL_COLUMNS)
 
 
+# What an older job wrote in place of a post's real values.
+PLACEHOLDERS = {
+    "hashtags": "TEST_HASHTAGS",
+    "geo": "TEST_GEO",
+    "user_id": "TEST_USERID",
+    "tweet_time": "TEST_TIMESTAMP",
+    "screen_name": "TEST_SCREEN_NAME",
+}
+
+
+def repair_detail(detail: DataFrame, posts: DataFrame) -> DataFrame:
+    """The newest detail row per tweet_id, with placeholders replaced by the post's own values.
+
+    Values come from the post's delivery with the highest ``msg_offset``; without such a post, or
+    where it has none, they are null. Both sides are reduced per tweet_id, so the join reuses
+    their partitioning.
+    """
+    rows = to_sentiment_rows(posts.withColumn("sentiment", F.lit(None)))
+    known = latest_rows(rows.select("tweet_id", "msg_offset", *PLACEHOLDERS), ["tweet_id"], ["msg_offset"])
+    known = known.select("tweet_id", F.struct(*PLACEHOLDERS).alias("_post"))
+    repaired = {c: F.when(F.col(c) == text, F.col(f"_post.{c}")).otherwise(F.col(c)) for c, text in PLACEHOLDERS.items()}
+    return latest_scored_posts(detail).join(known, "tweet_id", "left").withColumns(repaired).select(*DETAIL_COLUMNS)
+
+
 def stamp_summary(sums: DataFrame, as_of: datetime | str | Column | None = None) -> DataFrame:
     """Add the insertion time (default: now) to per-concept sums before they are stored."""
     return sums.withColumn("insertion_time", _as_of(as_of))

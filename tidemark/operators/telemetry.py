@@ -42,8 +42,8 @@ def with_sample_time(df: DataFrame, column: str, name: str = "time") -> DataFram
     return df.withColumn(name, F.coalesce(epoch_millis_name(text), as_text))
 
 
-def parse_metric_files(files: DataFrame) -> DataFrame:
-    """Typed samples from monitor files given as ``path`` and ``body`` rows.
+def parse_metric_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed samples from monitor files given as ``path`` and ``body`` rows; ``keep`` columns stay.
 
     Group and node are the first two path segments. A file named by digits holds samples of
     that epoch millisecond; the compacted ``e.csv`` carries each line's time in a ``time``
@@ -55,11 +55,11 @@ def parse_metric_files(files: DataFrame) -> DataFrame:
     segments = F.split(F.col("path"), "/")
     name = F.element_at(segments, -1)
     lines = F.split(F.col("body"), r"\r?\n")
-    files_ = (files.select(F.element_at(segments, 1).alias("host_group"), F.element_at(segments, 2).alias("node"),
+    files_ = (files.select(*keep, F.element_at(segments, 1).alias("host_group"), F.element_at(segments, 2).alias("node"),
                            name.alias("_name"), epoch_millis_name(name).alias("_file_time"),
                            F.split(F.element_at(lines, 1), ",").alias("_header"), lines.alias("_lines"))
               .where(F.col("_file_time").isNotNull() | (F.col("_name") == COMPACTED_FILE)))
-    rows = (files_.select("host_group", "node", "_name", "_file_time", "_header",
+    rows = (files_.select(*keep, "host_group", "node", "_name", "_file_time", "_header",
                           F.posexplode("_lines").alias("_pos", "_line"))
             .where((F.col("_pos") > 0) & (F.length(F.trim(F.col("_line"))) > 0))
             .withColumn("_values", F.split(F.col("_line"), ",")))
@@ -71,7 +71,7 @@ def parse_metric_files(files: DataFrame) -> DataFrame:
     line_time = wall_clock_utc(F.regexp_replace(field("time"), " ", "T"))
     time = F.when(F.col("_name") == COMPACTED_FILE, line_time).otherwise(F.col("_file_time"))
     values = [F.trim(field(c)).try_cast(t).alias(c) for c, t in METRIC_VALUE_FIELDS]
-    return rows.select("host_group", "node", time.alias("time"), *values)
+    return rows.select(*keep, "host_group", "node", time.alias("time"), *values)
 
 
 def extract_metric_columns(captured: DataFrame, column: str = "captured") -> DataFrame:
@@ -96,6 +96,16 @@ def union_samples(*frames: DataFrame) -> DataFrame:
     return result
 
 
+def merge_new_files(history: DataFrame, files: DataFrame) -> DataFrame:
+    """``history`` and the samples of those ``files`` that it holds nothing of yet.
+
+    ``history`` has the sample columns and ``path``, the file that a sample came from (null: none).
+    A file whose samples have all expired from the history is read again, and expires again.
+    """
+    merged = history.where(F.col("path").isNotNull()).select("path").distinct()
+    return union_samples(history, parse_metric_files(files.join(merged, "path", "left_anti"), keep=("path",)))
+
+
 def retain_recent(samples: DataFrame, as_of: datetime | str | Column | None = None, minutes: int = 30) -> DataFrame:
     """Keep samples with ``time >= as_of - minutes``: the boundary and future samples stay."""
     return samples.where(F.col("time") >= _clock(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES"))

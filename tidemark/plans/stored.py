@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.timefmt import utc_instant
 from tidemark.operators import concepts as cc
 from tidemark.operators import tables as tb
+from tidemark.operators import trends
 from tidemark.plans import posts
 from tidemark.plans.feed import ingested_posts
 from tidemark.schemas import DETAIL_COLUMNS
 from tidemark.session import new_run_dir, table_dir
-from tidemark.sources.stores import append_valid_rows, read_snapshot, replace_table, write_snapshot
+from tidemark.sources.stores import append_valid_rows, read_batches, read_snapshot, replace_table, write_batch, write_snapshot
 from tidemark.sources.tables import query_tables, read_table
 
 # Parameters of the charted concept series.
@@ -69,6 +70,39 @@ def concept_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -
     return replace_table(merged, out or new_run_dir(spark, "concepts"))
 
 
+def concept_edit_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bring stored per-minute totals up to date after concept edits; returns the changed windows.
+
+    The totals under ``out`` are filled on the first run. Only windows that the edits change are
+    written after that, with a null total where no post is left; read_concept_totals applies them.
+    """
+    out = out or new_run_dir(spark, "concept-totals")
+    edited = cc.upsert_concepts(posts.concepts(spark, data_dir), read_table(spark, data_dir, "concept_updates"))
+    totals = replace_table(trends.totals_before_and_after(
+        posts.tagged_posts(spark, data_dir), posts.concepts(spark, data_dir), edited, posts.lexicon(spark, data_dir)),
+        os.path.join(out, "compared"))
+    table = os.path.join(out, "totals")
+    if read_batches(spark, table) is None:
+        stored = totals.where("old_sentiment IS NOT NULL")
+        write_batch(stored.select("concept", "window_start", F.col("old_sentiment").alias("sentiment")), table, 0)
+    changes = totals.where(~F.col("old_sentiment").eqNullSafe(F.col("new_sentiment")))
+    write_batch(changes.select("concept", "window_start", F.col("new_sentiment").alias("sentiment")), table, 1)
+    return changes
+
+
+def read_concept_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current totals of a table that concept_edit_backfill maintains."""
+    rows = read_batches(spark, os.path.join(out, "totals"))
+    return tb.latest_rows(rows, ["concept", "window_start"], ["batch_id"]).where("sentiment IS NOT NULL").drop("batch_id")
+
+
+def repair_detail_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Compact the detail table to one row per post, put real values in place of placeholders,
+    and write the result to ``out``, where readers find it complete or not at all."""
+    repaired = tb.repair_detail(sentiment_detail(spark, data_dir), posts.topic_posts(spark, data_dir))
+    return write_snapshot(repaired, out or table_dir(spark, "repaired-detail", data_dir))
+
+
 def typed_sentiment_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append valid detail rows of the scored topic posts to a detail table; invalid rows
     (missing tweet_id, tweet or sentiment) go to a rejects table. An empty batch writes
@@ -188,3 +222,26 @@ TYPED_SENTIMENT_APPEND_SQL = f"""
 SELECT * FROM ({posts.TO_SENTIMENT_ROWS_SQL})
 WHERE tweet_id IS NOT NULL AND tweet IS NOT NULL AND sentiment IS NOT NULL
 """
+CONCEPT_EDIT_BACKFILL_SQL = f"""
+WITH edited AS (
+  WITH concepts AS ({CONCEPT_UPSERT_SQL.replace("FROM concepts", "FROM main.concepts")})
+  SELECT * FROM ({posts.CONCEPT_SENTIMENT_PER_MINUTE_SQL})),
+stored AS ({posts.CONCEPT_SENTIMENT_PER_MINUTE_SQL})
+SELECT coalesce(s.concept, e.concept) AS concept, coalesce(s.window_start, e.window_start) AS window_start,
+       s.sentiment AS old_sentiment, e.sentiment AS new_sentiment
+FROM stored s FULL JOIN edited e ON s.concept = e.concept AND s.window_start = e.window_start
+WHERE s.sentiment IS DISTINCT FROM e.sentiment
+"""
+REPAIR_DETAIL_STORE_SQL = f"""
+WITH {posts.POST_STEPS_SQL},
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC) AS rn FROM posts) WHERE rn = 1)
+SELECT d.tweet_id,
+       CASE WHEN d.hashtags = 'TEST_HASHTAGS' THEN array_to_string(p.hashtags, ', ') ELSE d.hashtags END AS hashtags, d.tweet,
+       CASE WHEN d.geo = 'TEST_GEO' THEN CAST(to_json(p.geo) AS VARCHAR) ELSE d.geo END AS geo,
+       CASE WHEN d.user_id = 'TEST_USERID' THEN CAST(p.user_id AS VARCHAR) ELSE d.user_id END AS user_id,
+       CASE WHEN d.tweet_time = 'TEST_TIMESTAMP' THEN p."timestamp" ELSE d.tweet_time END AS tweet_time,
+       CASE WHEN d.screen_name = 'TEST_SCREEN_NAME' THEN p.screen_name ELSE d.screen_name END AS screen_name,
+       d.sentiment, d.insertion_time
+FROM ({LATEST_SCORED_POSTS_SQL}) d LEFT JOIN newest p ON d.tweet_id = CAST(p.id AS VARCHAR)
+"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import telemetry as tm
 from tidemark.session import new_run_dir
 from tidemark.sources.metrics import export_metrics, read_exported_metrics, write_compacted_samples
+from tidemark.sources.stores import read_snapshot, write_snapshot
 from tidemark.sources.tables import read_table
 
 # Report clock and retention used by the telemetry queries.
@@ -114,6 +116,22 @@ def metric_snapshot_export(spark: SparkSession, data_dir: str, out: str | None =
     return read_exported_metrics(spark, out)
 
 
+def host_monitor_cycle(spark: SparkSession, data_dir: str, history: str | None = None,
+                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One pass of the host monitor: add newly polled files to the stored samples, expire old
+    ones, keep the rest in the table ``history`` for the next pass, and report utilization.
+
+    The first pass over a ``history`` starts from the parsed samples of the data folder.
+    """
+    history = history or new_run_dir(spark, "monitor-history")
+    samples = read_snapshot(spark, history)
+    if samples is None:
+        samples = tm.metric_frame(metric_samples(spark, data_dir)).withColumn("path", F.lit(None).cast("string"))
+    merged = tm.merge_new_files(samples, metric_files(spark, data_dir))
+    kept = write_snapshot(tm.retain_recent(merged, as_of, RETENTION_MINUTES), history)
+    return tm.utilization_rollup(kept, as_of, RETENTION_MINUTES)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the same tables, for tests.
 # ---------------------------------------------------------------------------------------
@@ -237,3 +255,9 @@ SELECT host_group, window_start, window_start + INTERVAL 30 MINUTE AS window_end
        (1 - avg(free) / nullif(avg(tot), 0)) * 100 AS mem_pct, count(*) AS samples
 FROM w GROUP BY host_group, window_start
 """
+HOST_MONITOR_CYCLE_SQL = f"""
+WITH metric_samples AS (
+  SELECT {_SAMPLE_COLUMNS_SQL} FROM main.metric_samples
+  UNION ALL SELECT {_SAMPLE_COLUMNS_SQL} FROM ({READ_METRIC_FILES_SQL}))
+SELECT * FROM ({UTILIZATION_ROLLUP_SQL})
+"""

@@ -1,10 +1,11 @@
 """Find benchmark items inside training documents, word for word or edited.
 
-Runs of SEED_WORDS words of each item are counted over the whole corpus; the rarer half of an
-item's runs are its seeds. Wherever a document holds a seed, the item is aligned with the text
+All runs of SEED_WORDS words of an item are its seeds, so an edited copy is found by any run that
+the edits left whole. Wherever a document holds a seed, the item is aligned with the text
 around it by Smith-Waterman over words, so replaced, missing or added words only lower the
-score. The benchmark is read in blocks of bounded size, each shipped to the tasks that scan the
-documents; documents are never shuffled.
+score. Places that hold too few of the item's words to reach the least score are not aligned. The
+benchmark is read in blocks of bounded size, each shipped to the tasks that scan the documents;
+documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.llm.word_hashing import PUNCTUATION, Words, hash_words, shingles, text_slices
 
@@ -28,6 +28,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # Seeds whose offset between document and item falls in one such bucket share an alignment.
 OFFSET_BUCKET = 16
 CELLS = 2_000_000
+# Pairs of a place in a text and an equal seed that are handled at once.
+SEED_PAIRS = 1_000_000
 
 
 class Items:
@@ -39,28 +41,18 @@ class Items:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.rows = hashes[order], rows[order]
         self.at = (firsts - self.words.bounds[:-1][rows])[order]
-        self._index()
-
-    def _index(self) -> None:
         self.filter = np.zeros(1 << 22, dtype=bool)
         self.filter[self.hashes & np.uint64(len(self.filter) - 1)] = True
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (index into ``hashes``, index into the seeds) of equal hashes."""
+    def find(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs (index into ``hashes``, index into the seeds) of equal hashes, about SEED_PAIRS at a time."""
         near = np.flatnonzero(self.filter[hashes & np.uint64(len(self.filter) - 1)])
         low = np.searchsorted(self.hashes, hashes[near], side="left")
         times = np.searchsorted(self.hashes, hashes[near], side="right") - low
-        at = np.repeat(near, times)
-        return at, np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-
-    def keep_rarer_half(self, frequencies: np.ndarray) -> None:
-        """Keep, of each item's seeds, the half that occurs in the fewest places (ties: the earlier)."""
-        order = np.lexsort((self.at, frequencies, self.rows))
-        counts = np.bincount(self.rows, minlength=len(self.words.bounds) - 1)
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-        keep = np.sort(order[rank < (counts[self.rows[order]] + 1) // 2])
-        self.hashes, self.rows, self.at = self.hashes[keep], self.rows[keep], self.at[keep]
-        self._index()
+        near, low, times = near[times > 0], low[times > 0], times[times > 0]
+        parts = np.flatnonzero(np.diff(np.cumsum(times) // SEED_PAIRS)) + 1
+        for near, low, times in zip(*(np.split(part, parts) for part in (near, low, times))):
+            yield np.repeat(near, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
 
 
 def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,14 +76,8 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def _leaks(texts: pa.Array, items: Items, min_score: float) -> tuple[np.ndarray, ...]:
-    """Text index, item index, score and end word of the best alignment of each pair found."""
-    words = hash_words(texts, PUNCTUATION)
-    hashes, rows, firsts = shingles(words, SEED_WORDS)
-    at, seed = items.find(hashes)
-    row, item = rows[at], items.rows[seed]
-    bucket = (firsts[at] - words.bounds[:-1][row] - items.at[seed]) // OFFSET_BUCKET
-    found = np.unique(np.stack([row, item, bucket], axis=1), axis=0) if len(row) else np.empty((0, 3), dtype=np.int64)
+def _scored(words: Words, items: Items, found: np.ndarray, min_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the places ``found`` (text, item, offset bucket) whose alignment reaches ``min_score``, its score and end word."""
     lengths = np.diff(items.words.bounds)[found[:, 1]]
     # Windows of like length are aligned together.
     found, lengths = found[np.argsort(lengths, kind="stable")], np.sort(lengths)
@@ -109,12 +95,29 @@ def _leaks(texts: pa.Array, items: Items, min_score: float) -> tuple[np.ndarray,
         window_at = begin[:, None] + np.arange(width + OFFSET_BUCKET + 2 * margin)
         inside = (window_at >= words.bounds[:-1][part[:, 0]][:, None]) & (window_at < words.bounds[1:][part[:, 0]][:, None])
         window = np.where(inside, words.hashes[np.clip(window_at, 0, len(words.hashes) - 1)], np.uint64(1))
-        best, end = align(item_words, window)
-        scores[first:last] = best / (MATCH * lengths[first:last])
-        ends[first:last] = begin + end - words.bounds[:-1][part[:, 0]]
+        # No alignment matches more words than the window holds of the item.
+        held = sum((window == item_words[:, k:k + 1]).any(axis=1).astype(np.int64) for k in range(width))
+        likely = np.flatnonzero(held / lengths[first:last] >= min_score)
+        best, end = align(item_words[likely], window[likely])
+        scores[first + likely] = best / (MATCH * lengths[first + likely])
+        ends[first + likely] = begin[likely] + end - words.bounds[:-1][part[likely, 0]]
         first = last
+    reached = scores >= min_score
+    return found[reached], scores[reached], ends[reached]
+
+
+def _leaks(texts: pa.Array, items: Items, min_score: float) -> tuple[np.ndarray, ...]:
+    """Text index, item index, score and end word of the best alignment of each pair found."""
+    words = hash_words(texts, PUNCTUATION)
+    hashes, rows, firsts = shingles(words, SEED_WORDS)
+    parts = []
+    for at, seed in items.find(hashes):
+        row, item = rows[at], items.rows[seed]
+        bucket = (firsts[at] - words.bounds[:-1][row] - items.at[seed]) // OFFSET_BUCKET
+        places = np.stack([row, item, bucket], axis=1)
+        parts.append(_scored(words, items, np.unique(places, axis=0) if len(places) else places, min_score))
+    found, scores, ends = (np.concatenate(part) for part in zip(*parts))
     order = np.lexsort((-scores, found[:, 1], found[:, 0]))
-    order = order[scores[order] >= min_score]
     pairs = found[order, :2]
     first_of_pair = np.ones(len(order), dtype=bool)
     first_of_pair[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
@@ -142,7 +145,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``score`` is the best local
     alignment score as a share of that of a full copy (1.0: word for word); ``end_word`` is the
     number of the document's words up to the end of it. Null and empty texts match nothing;
-    equal items or rows each get their own rows; other columns are ignored. Items under
+    equal items or rows each get their own rows; other columns are ignored. A copy in which no
+    SEED_WORDS words in a row are unchanged is not found. Items under
     SEED_WORDS words are found only where the document holds nothing else.
     """
     spark = docs.sparkSession
@@ -152,22 +156,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     found = []
     for ids, texts in _blocks(benchmark.select("item_id", "text").where("trim(text) <> ''")):
         items = Items(texts)
-
-        def count(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(items.hashes), dtype=np.int64)
-            for batch in batches:
-                for _, part in text_slices(batch.column(0)):
-                    hashes, _, _ = shingles(hash_words(part, PUNCTUATION), SEED_WORDS)
-                    counts += np.bincount(items.find(hashes)[1], minlength=len(counts))
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["seed", "times"])
-
-        # One row per seed of the block at most.
-        rows = (docs.select("text").mapInArrow(count, "seed long, times long")
-                .groupBy("seed").agg(F.sum("times").alias("times")).collect())
-        frequencies = np.zeros(len(items.hashes), dtype=np.int64)
-        frequencies[[r.seed for r in rows]] = [r.times for r in rows]
-        items.keep_rarer_half(frequencies)
         item_ids = pa.array(ids)
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items, item_ids: pa.Array = item_ids) -> Iterator[pa.RecordBatch]:

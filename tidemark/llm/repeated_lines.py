@@ -57,8 +57,11 @@ def select_fingerprints(lines: np.ndarray, words: np.ndarray, passage: int = PAS
 
 
 def _extend(a: np.ndarray, b: np.ndarray, i: int, j: int, length: int, same: bool) -> tuple[int, int]:
-    """The widest run of ``a`` around ``i`` that equals ``b`` around ``j``; only onwards in the same text."""
-    back = 0 if same else min(i, j)
+    """The widest run of ``a`` around ``i`` that equals ``b`` around ``j``.
+
+    In the same text, ``j`` comes first and the run goes back no further than to it, so the lines that it repeats stay.
+    """
+    back = min(i, j, i - j) if same else min(i, j)
     differ = np.flatnonzero(a[i - back:i][::-1] != b[j - back:j][::-1])
     start = i - (int(differ[0]) if len(differ) else back)
     ahead = min(len(a) - i, len(b) - j)

@@ -33,8 +33,11 @@ EQUIVALENT = {
     "owner": "holder", "percent": "per cent", "programme": "program", "recognise": "recognize", "sublicence": "sublicense",
     "utilisation": "utilization", "whilst": "while", "wilful": "willful", "https": "http",
 }
+# Words after "copyright" or "(c)" in running text, whose lines may begin with them wherever the text is wrapped.
+RUNNING = (r"copyright[\"”]|copyright(-like|[.,;]|[ \t]*$|[ \t]+(holders?|owners?|ownership|notices?|and|law|line|disclaimer|the|interest|resulting|license|on|"
+           r"permission|doctrines|statement|treaty|are|if|or|of)\b)|\(c\)[ \t]*($|(you|under|representations|the)\b)")
 # A line that only names the copyright holder, or only titles the licence.
-LEFT_OUT = r"(?m)^[ \t]*(copyright\b|\(c\)|©).*$|^[ \t]*(the )?[a-z0-9 -]{2,20} licen[sc]e[ \t]*$"
+LEFT_OUT = rf"(?m)^[ \t]*(?!{RUNNING})(copyright\b|\(c\)|©).*$|^[ \t]*(the )?[a-z0-9 -]{{2,20}} licen[sc]e[ \t]*$"
 
 
 def canonical_lines(texts: DataFrame) -> DataFrame:

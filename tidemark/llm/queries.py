@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import benchmark_leaks as leaks
-from tidemark.llm import licence_texts, near_duplicates, page_text, piece_tokens, quality_rules, repeated_lines, secret_scan, web_archives
+from tidemark.llm import byte_tokens, clustering, licence_texts, near_duplicates, page_text, piece_tokens, quality_rules
+from tidemark.llm import repeated_lines, secret_scan, web_archives, whitening
 from tidemark.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read_piece_model() -> bytes:
@@ -62,3 +65,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the four leading components, scaled to variance one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of eight, its distance from the centroid, and how tight the clusters are."""
+    return clustering.cluster_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and the digest of the bytes decoded from them."""
+    ranks = piece_tokens.read_model(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIR_RANKS))
+    tokens = byte_tokens.encode_and_decode(read_table(spark, data_dir, "documents"), ranks)
+    return tokens.select("doc_id", "n_tokens", F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))

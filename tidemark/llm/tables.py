@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_run_dir
 
@@ -28,3 +28,24 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
             yield from function(batch)
 
     return df.mapInArrow(run, schema)
+
+
+class Rounds:
+    """The table of an iterative job: each round's version takes the place of the one before.
+
+    All versions lie in one new folder under the shared checkpoint folder. A version is deleted
+    only after the next is complete, so a lost executor costs no more than its own tasks.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.folder, self.last = spark, new_run_dir(spark, label), 0
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write the next version, delete the one it was made from, and read the new one back."""
+        self.last += 1
+        df.write.parquet(f"{self.folder}/{self.last}")
+        if self.last > 1:
+            context = self.spark.sparkContext
+            old = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.last - 1}")
+            old.getFileSystem(context._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{self.last}")

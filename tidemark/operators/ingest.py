@@ -198,6 +198,19 @@ def ingest_feed(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "
     return encode_messages(normalize_parsed(classified.where(F.col("ingest_class") == "kept"), column))
 
 
+def route_feed(feed: DataFrame, langs: Iterable[str] = ("en",), column: str = "value") -> DataFrame:
+    """Messages to publish from the raw feed, each for one ``topic``.
+
+    Kept posts go to ``posts``, encoded twice; messages that ingest can't use go to ``rejects`` as they came.
+    Every message is parsed once and keeps its offset and arrival time.
+    """
+    kept = F.col("ingest_class") == "kept"
+    classified = classify_feed_messages(feed, langs, column, keep_parsed=True).where(kept | (F.col("ingest_class") == "rejected"))
+    posts = encode_messages(classified.select(*feed.columns, "ingest_class", *_raw_post_columns(F.col("_raw"))))
+    return posts.select(F.when(kept, "posts").otherwise("rejects").alias("topic"), "msg_offset", "arrival_time",
+                        F.when(kept, F.col("published")).otherwise(F.col(column)).alias("value"))
+
+
 def deleted_post_ids(feed: DataFrame, column: str = "value") -> DataFrame:
     """Distinct ``id`` of the posts that delete notices name: JSON objects with an integer
     ``delete.status.id``. A post that only says "delete" is no notice."""

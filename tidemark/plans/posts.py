@@ -12,7 +12,7 @@ from tidemark.operators import concepts as cc
 from tidemark.operators import ingest
 from tidemark.operators import tables as tb
 from tidemark.operators.sentiment import Lexicon, annotate_sentences, score_posts
-from tidemark.session import table_dir
+from tidemark.session import new_run_dir, table_dir
 from tidemark.sources.stores import write_snapshot
 from tidemark.sources.tables import read_table
 
@@ -253,6 +253,18 @@ def sentence_scores_with_model(spark: SparkSession, data_dir: str, model_factory
     return annotate_with_model(tagged_posts(spark, data_dir), factory)
 
 
+def train_sentence_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train the five-class sentence model on the topic's sentences, save it at ``out``, and classify
+    every sentence with it, those of the held-out posts included.
+
+    Pass ``trained_model_factory(out)`` to sentence_scores_with_model to score posts with it.
+    """
+    from tidemark.operators.sentence_model import is_held_out, predict_classes, train_sentence_model as train
+    sentences = annotate_sentences_query(spark, data_dir).withColumn("held_out", is_held_out(F.col("id")))
+    model = train(sentences.where(~F.col("held_out")), out or new_run_dir(spark, "sentence-model"))
+    return predict_classes(sentences, model).select("msg_offset", "sentence_index", "held_out", F.col("value").alias("label"), "predicted")
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the same tables, registered as views under their
 # names. Tests run these with DuckDB and compare them with the Spark queries above. They

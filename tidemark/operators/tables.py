@@ -86,6 +86,11 @@ def upsert_scored_posts(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select(*DETAIL_COLUMNS)
 
 
+def replace_rows(stored: DataFrame, new_rows: DataFrame, key: str = "tweet_id") -> DataFrame:
+    """``stored`` with the rows of changed keys replaced by ``new_rows``."""
+    return stored.join(new_rows.select(key), key, "left_anti").select(*stored.columns).unionByName(new_rows.select(*stored.columns))
+
+
 # What an older job wrote in place of a post's real values.
 PLACEHOLDERS = {
     "hashtags": "TEST_HASHTAGS",
@@ -110,6 +115,18 @@ def repair_detail(detail: DataFrame, posts: DataFrame) -> DataFrame:
     return latest_scored_posts(detail).join(known, "tweet_id", "left").withColumns(repaired).select(*DETAIL_COLUMNS)
 
 
+def stored_hashtags(detail: DataFrame) -> DataFrame:
+    """The hashtag table of stored detail rows: one row per distinct (tweet_id, hashtag); empty pieces left out."""
+    pieces = F.array_distinct(F.split("hashtags", ", "))
+    return detail.select("tweet_id", F.explode(pieces).alias("hashtag")).where(F.length("hashtag") > 0).distinct()
+
+
+def hashtag_report(hashtags: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per hashtag its posts, their different known authors and the sum of their scores."""
+    return (hashtags.join(detail.select("tweet_id", "user_id", "sentiment"), "tweet_id").groupBy("hashtag")
+            .agg(F.count(F.lit(1)).alias("posts"), F.countDistinct("user_id").alias("authors"), F.sum("sentiment").cast("long").alias("sentiment")))
+
+
 def stamp_summary(sums: DataFrame, as_of: datetime | str | Column | None = None) -> DataFrame:
     """Add the insertion time (default: now) to per-concept sums before they are stored."""
     return sums.withColumn("insertion_time", _as_of(as_of))

@@ -12,11 +12,13 @@ from tidemark.functions.timefmt import utc_instant
 from tidemark.operators import concepts as cc
 from tidemark.operators import tables as tb
 from tidemark.operators import trends
+from tidemark.operators.sentiment import score_posts
 from tidemark.plans import posts
 from tidemark.plans.feed import ingested_posts
 from tidemark.schemas import DETAIL_COLUMNS
 from tidemark.session import new_run_dir, table_dir
-from tidemark.sources.stores import append_valid_rows, read_batches, read_snapshot, replace_table, write_batch, write_snapshot
+from tidemark.sources.stores import append_valid_rows, merge_by_key, open_by_key, read_batches, read_snapshot, replace_table, table_version
+from tidemark.sources.stores import write_batch, write_snapshot
 from tidemark.sources.tables import query_tables, read_table
 
 # Parameters of the charted concept series.
@@ -57,11 +59,79 @@ def concept_series(spark: SparkSession, data_dir: str, concept: str = SERIES_CON
 
 def upsert_scored_posts(spark: SparkSession, data_dir: str, out: str | None = None,
                         as_of: str = posts.DEFAULT_AS_OF) -> DataFrame:
-    """Merge newly scored topic posts into the stored detail table by tweet_id and write the
-    merged table to ``out``, where it supersedes what an earlier run of the batch wrote."""
+    """Merge newly scored topic posts by tweet_id into the detail table ``out``, rewriting only the
+    key buckets they touch. A new table starts from the stored rows of the data folder."""
     new_rows = posts.to_sentiment_rows(spark, data_dir, as_of)
-    merged = tb.upsert_scored_posts(sentiment_detail(spark, data_dir), new_rows)
-    return write_snapshot(merged, out or table_dir(spark, "detail", data_dir))
+    return merge_by_key(new_rows, out or table_dir(spark, "detail", data_dir), "tweet_id", tb.upsert_scored_posts,
+                        latest_scored_posts(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, detail: str | None = None, hashtags: str | None = None,
+                      as_of: str = posts.DEFAULT_AS_OF) -> DataFrame:
+    """Repair the detail table, merge the topic's scored posts into it, renew the hashtag table from
+    it, and report posts, authors and sentiment per hashtag from the two written tables.
+
+    The ad hoc views show the same tables from then on.
+    """
+    detail = detail or table_dir(spark, "dashboard-detail", data_dir)
+    repaired = tb.repair_detail(sentiment_detail(spark, data_dir), posts.topic_posts(spark, data_dir))
+    current = merge_by_key(posts.to_sentiment_rows(spark, data_dir, as_of), detail, "tweet_id", tb.upsert_scored_posts, repaired)
+    tags = write_snapshot(tb.stored_hashtags(current), hashtags or table_dir(spark, "dashboard-hashtags", data_dir))
+    return tb.hashtag_report(tags, current)
+
+
+def rescore_stored_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Score all stored posts anew with the current lexicon and write those whose score changed to the detail table
+    ``out``; returns their old and new scores. A new table starts from the stored rows of the data folder."""
+    out = out or new_run_dir(spark, "rescored")
+    detail = os.path.join(out, "detail")
+    current = open_by_key(detail, "tweet_id", latest_scored_posts(spark, data_dir))
+    rescored = score_posts(current, posts.lexicon(spark, data_dir), "tweet", key="tweet_id", alias="new_sentiment")
+    changed = write_snapshot(rescored.where(~F.col("sentiment").eqNullSafe(F.col("new_sentiment"))), os.path.join(out, "changes"))
+    new_rows = changed.withColumn("sentiment", F.col("new_sentiment")).withColumn("insertion_time", F.current_timestamp())
+    merge_by_key(new_rows.select(*DETAIL_COLUMNS), detail, "tweet_id", tb.replace_rows)
+    return changed.select("tweet_id", F.col("sentiment").alias("old_sentiment"), "new_sentiment")
+
+
+def recover_missed_posts(spark: SparkSession, data_dir: str, out: str | None = None, as_of: str = posts.DEFAULT_AS_OF) -> DataFrame:
+    """Score the tagged topic posts that the detail table lacks, add their sums to the stored totals and
+    store their detail rows; returns the totals that changed.
+
+    Under ``out`` are the tables ``detail``, which starts from the stored rows of the data folder, and
+    ``summary``, whose sums read_recovered_summary adds to the stored ones. The detail rows are
+    committed last. A run killed before that is repeated as the same batch, which replaces its
+    sums; after it, the posts are no longer missing.
+    """
+    out = out or new_run_dir(spark, "recovered")
+    detail, summary = os.path.join(out, "detail"), os.path.join(out, "summary")
+    stored = open_by_key(detail, "tweet_id", latest_scored_posts(spark, data_dir))
+    batch_id = table_version(spark, detail)
+    tagged = posts.tagged_posts(spark, data_dir).withColumn("tweet_id", F.col("id").cast("string"))
+    missing = tb.latest_rows(tagged.join(stored.select("tweet_id"), "tweet_id", "left_anti"), ["tweet_id"], ["msg_offset"])
+    scored = score_posts(cc.assign_concept(missing, posts.concepts(spark, data_dir)), posts.lexicon(spark, data_dir))
+    scored = write_snapshot(scored, os.path.join(out, "missed"))
+    counted = scored.where("concept IS NOT NULL AND event_time IS NOT NULL")
+    sums = (counted.groupBy("concept", F.window("event_time", "60 seconds").getField("start").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("missed"), F.sum("sentiment").cast("long").alias("added")))
+    before = tb.summary_totals(read_recovered_summary(spark, data_dir, out, before=batch_id)).select("concept", "window_start", F.col("sentiment").alias("stored"))
+    report = (sums.join(before, ["concept", "window_start"], "left")
+              .withColumn("total", F.coalesce("stored", F.lit(0)) + F.col("added"))
+              .select("concept", "window_start", "missed", "added", "stored", "total"))
+    report = write_snapshot(report, os.path.join(out, "report"))
+    write_batch(tb.stamp_summary(report.select("concept", "window_start", F.col("added").alias("sentiment")), as_of), summary, batch_id)
+    merge_by_key(tb.to_sentiment_rows(scored, as_of), detail, "tweet_id", tb.upsert_scored_posts)
+    return report
+
+
+def read_recovered_summary(spark: SparkSession, data_dir: str, out: str, before: int | None = None) -> DataFrame:
+    """Stored partial sums with those of recovered posts, of the recoveries ``before`` one if given."""
+    stored, recovered = concept_summary(spark, data_dir), read_batches(spark, os.path.join(out, "summary"))
+    if recovered is None:
+        return stored
+    if before is not None:
+        recovered = recovered.where(F.col("batch_id") < before)
+    # Negative ids keep recoveries apart from the micro-batches of the streams.
+    return stored.unionByName(recovered.withColumn("batch_id", -F.col("batch_id").cast("long")).select(*stored.columns))
 
 
 def concept_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -130,14 +200,26 @@ def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
     return list(views)
 
 
+def written_table(spark: SparkSession, data_dir: str, *names: str) -> DataFrame | None:
+    """The first of the tables that a job has written for this data folder."""
+    for name in names:
+        table = read_snapshot(spark, table_dir(spark, name, data_dir))
+        if table is not None:
+            return table
+    return None
+
+
 def _stored_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    hashtags = read_snapshot(spark, table_dir(spark, "hashtags", data_dir))
+    """The stored tables as the upkeep jobs left them, or as the data folder has them where no job ran."""
+    detail = written_table(spark, data_dir, "dashboard-detail", "detail", "repaired-detail")
+    hashtags = written_table(spark, data_dir, "dashboard-hashtags", "hashtags")
+    archive = written_table(spark, data_dir, "archive")
+    archive = ingested_posts(spark, data_dir) if archive is None else archive
     return {
-        "sentiment": latest_scored_posts(spark, data_dir),
+        "sentiment": latest_scored_posts(spark, data_dir) if detail is None else detail,
         "hashtag": posts.explode_hashtags(spark, data_dir) if hashtags is None else hashtags,
         "summary": summary_totals(spark, data_dir),
-        "tweets": ingested_posts(spark, data_dir).select(F.col("published").alias("tweet"),
-                                                         F.col("arrival_time").alias("insertion_time")),
+        "tweets": archive.select(F.col("published").alias("tweet"), F.col("arrival_time").alias("insertion_time")),
         "concepts": read_table(spark, data_dir, "concepts"),
     }
 
@@ -245,3 +327,38 @@ SELECT d.tweet_id,
        d.sentiment, d.insertion_time
 FROM ({LATEST_SCORED_POSTS_SQL}) d LEFT JOIN newest p ON d.tweet_id = CAST(p.id AS VARCHAR)
 """
+DASHBOARD_REFRESH_SQL = f"""
+WITH new_rows AS (
+  SELECT * EXCLUDE (rn, msg_offset) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY msg_offset DESC) AS rn
+    FROM ({posts.TO_SENTIMENT_ROWS_SQL})) WHERE rn = 1),
+detail AS (
+  SELECT tweet_id, hashtags, user_id, sentiment FROM new_rows
+  UNION ALL
+  SELECT tweet_id, hashtags, user_id, sentiment FROM ({REPAIR_DETAIL_STORE_SQL}) WHERE tweet_id NOT IN (SELECT tweet_id FROM new_rows)),
+tags AS (SELECT DISTINCT tweet_id, user_id, sentiment, unnest(string_split(hashtags, ', ')) AS hashtag FROM detail)
+SELECT hashtag, count(*) AS posts, count(DISTINCT user_id) AS authors, CAST(sum(sentiment) AS BIGINT) AS sentiment
+FROM tags WHERE length(hashtag) > 0 GROUP BY hashtag
+"""
+RECOVER_MISSED_POSTS_SQL = f"""
+WITH {posts.POST_STEPS_SQL},
+newest AS (
+  SELECT * FROM (
+    SELECT a.*, row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC) AS rn FROM assigned a
+    WHERE CAST(id AS VARCHAR) NOT IN (SELECT tweet_id FROM sentiment_detail)) WHERE rn = 1),
+sums AS (
+  SELECT n.concept, to_timestamp(floor(epoch(n.event_time) / 60) * 60) AS window_start, count(*) AS missed,
+         CAST(sum(s.sentiment) AS BIGINT) AS added
+  FROM newest n JOIN scores s ON n.msg_offset = s.msg_offset
+  WHERE n.concept IS NOT NULL AND n.event_time IS NOT NULL GROUP BY 1, 2)
+SELECT sums.concept, sums.window_start, missed, added, t.sentiment AS stored, coalesce(t.sentiment, 0) + added AS total
+FROM sums LEFT JOIN ({SUMMARY_TOTALS_SQL}) t ON t.concept = sums.concept AND t.window_start = sums.window_start
+"""
+RESCORE_STORED_POSTS_SQL = f"""
+WITH posts AS (
+  SELECT tweet_id AS msg_offset, tweet_id AS id, tweet AS text, CAST([] AS VARCHAR[]) AS hashtags, sentiment AS old_sentiment
+  FROM ({LATEST_SCORED_POSTS_SQL})),
+{posts.SCORING_STEPS_SQL}
+SELECT p.id AS tweet_id, p.old_sentiment, s.sentiment AS new_sentiment
+FROM posts p JOIN scores s ON p.msg_offset = s.msg_offset WHERE p.old_sentiment IS DISTINCT FROM s.sentiment
+"""

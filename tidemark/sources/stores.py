@@ -77,8 +77,8 @@ NOT_DEALT = -1
 
 def _commit(spark: SparkSession, table: str, schema: StructType, folders: dict[int, str | None], whole: bool) -> None:
     """Make ``folders`` part of the table, in one step: the log gets one more file, which is there whole or not at all."""
-    last = _log(spark, table).agg(F.max("version")).first()[0] or 0
-    rows = [(last + 1, whole, bucket, path, schema.json()) for bucket, path in folders.items()]
+    version = table_version(spark, table) + 1
+    rows = [(version, whole, bucket, path, schema.json()) for bucket, path in folders.items()]
     spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("append").parquet(os.path.join(table, "log"))
 
 
@@ -132,24 +132,30 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def open_by_key(table: str, key: str, start: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The content of a table whose rows are dealt to ``buckets`` by ``key``.
+
+    A table without content first takes the rows of ``start``; one written by write_snapshot is dealt out.
+    Choose ``buckets`` so that one holds about a gigabyte, and keep the number for the table's life.
+    """
+    spark = start.sparkSession
+    current = _current_folders(spark, table)
+    if current is None or NOT_DEALT in current[1]:
+        rows = start if current is None else _read_folders(spark, current[0], current[1].values())
+        _write_buckets(rows, table, key, range(buckets), buckets, whole=True)
+    return read_snapshot(spark, table)
+
+
 def merge_by_key(changes: DataFrame, table: str, key: str, resolve: Callable[[DataFrame, DataFrame], DataFrame],
                  start: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``changes`` into a table whose rows are dealt to ``buckets`` by ``key``; return the table as read back.
+    """Merge ``changes`` into a table opened by open_by_key; return the table as read back.
 
     ``resolve(stored, changes)`` gives the new rows of the buckets that hold a changed key; the
-    files of all other buckets stay as they are. A table without content first takes the rows of ``start``, or those of an
-    earlier write_snapshot. Choose ``buckets`` so that one holds about a gigabyte, and keep the number for the table's life.
+    files of all other buckets stay as they are.
     """
     spark = changes.sparkSession
-    current = _current_folders(spark, table)
-    if current is None or NOT_DEALT in current[1]:
-        if current is not None:
-            start = _read_folders(spark, current[0], current[1].values())
-        elif start is None:
-            start = resolve(changes.limit(0), changes.limit(0))
-        _write_buckets(start, table, key, range(buckets), buckets, whole=True)
-        current = _current_folders(spark, table)
-    schema, folders = current
+    open_by_key(table, key, resolve(changes.limit(0), changes.limit(0)) if start is None else start, buckets)
+    schema, folders = _current_folders(spark, table)
     touched = [r[0] for r in changes.select(bucket_of(key, buckets)).distinct().collect()]
     if touched:
         stored = _read_folders(spark, schema, (folders.get(b) for b in touched))
@@ -157,6 +163,11 @@ def merge_by_key(changes: DataFrame, table: str, key: str, resolve: Callable[[Da
     return read_snapshot(spark, table)
 
 
+def table_version(spark: SparkSession, table: str) -> int:
+    """How many commits the table has had."""
+    return _log(spark, table).agg(F.max("version")).first()[0] or 0
+
+
 def _write_buckets(rows: DataFrame, table: str, key: str, written: Iterable[int], buckets: int, whole: bool = False) -> None:
     """Write ``rows``, which make up the buckets ``written``, and commit them together."""
     spark, folder, written = rows.sparkSession, _new_folder(table), list(written)

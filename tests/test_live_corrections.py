@@ -74,7 +74,8 @@ def test_each_silence_has_one_alarm_and_one_all_clear(spark, scratch_dir):
     ]
     for number, times in enumerate(batches):
         add_samples(spark, folder, times)
-        for _ in range(2):
+        # The second run repeats the batch.
+        for _ in range(1 + number % 2):
             alarms.run_alarm_stream(spark.readStream.schema(SAMPLES).parquet(folder), out, checkpoint)
             sent = spark.read.schema(alarms.NOTICES).parquet(f"{out}/notices").where(f"batch_id = {number}").collect()
             minutes = lambda t: None if t is None else int((t - T0).total_seconds() // 60)

@@ -221,6 +221,31 @@ def utilization_rollup(samples: DataFrame, as_of: datetime | str | Column | None
     return groups.unionByName(nodes)
 
 
+def capacity_series(samples: DataFrame, start: datetime | str, end: datetime | str, step_minutes: int = 5,
+                    max_age_minutes: int = 15) -> DataFrame:
+    """Load and memory of each host group at even ticks from ``start`` to ``end``.
+
+    At a tick a node counts with its newest sample in the group, if that is at most ``max_age_minutes`` old. Every
+    sample is therefore offered to the few ticks that it can serve, and the newest offer wins; no
+    node's history is ever sorted or gathered in one task. Groups of the table have a row at every tick.
+    """
+    first, last = utc_instant(start), utc_instant(end)
+    step = F.lit(step_minutes * 60_000_000)
+    since = F.unix_micros("time") - F.unix_micros(first)
+    number = F.floor((F.unix_micros(last) - F.unix_micros(first)) / step)
+    lowest, highest = F.greatest(F.lit(0), F.ceil(since / step)), F.least(number, F.floor((since + max_age_minutes * 60_000_000) / step))
+    offers = samples.select("host_group", "node", "time", "id", "free", "tot", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))).alias("i"))
+    newest = offers.groupBy("host_group", "i", "node").agg(F.max_by(F.struct("id", "free", "tot"), "time").alias("s"))
+    usage = newest.groupBy("host_group", "i").agg(
+        F.count(F.lit(1)).alias("nodes"), (100 - F.avg("s.id")).alias("cpu_pct"),
+        ((1 - F.avg("s.free") / F.nullif(F.avg("s.tot"), F.lit(0.0))) * 100).alias("mem_pct"),
+        (F.sum("s.free") / 1024).alias("free_mb"), (F.sum("s.tot") / 1024).alias("total_mb"))
+    grid = samples.select("host_group").distinct().withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), number)))
+    return (grid.join(usage, ["host_group", "i"], "left")
+            .select("host_group", F.timestamp_micros(F.unix_micros(first) + F.col("i") * step).alias("tick"), F.coalesce("nodes", F.lit(0)).alias("nodes"),
+                    "cpu_pct", "mem_pct", "free_mb", "total_mb"))
+
+
 def format_utilization(report: DataFrame) -> DataFrame:
     """Display text: percentages with two decimals zero-padded to five characters, memory as
     ``free/total`` with one decimal, heartbeat with two decimals; null values give null."""

@@ -14,6 +14,8 @@ from tidemark.sources.tables import read_table
 # Report clock and retention used by the telemetry queries.
 DEFAULT_AS_OF = "2026-05-10 12:00:00"
 RETENTION_MINUTES = 30
+# Range of the charted capacity series.
+SERIES_START, SERIES_END = "2026-05-04 00:00:00", "2026-05-11 00:00:00"
 STALE_MINUTES = 15
 
 
@@ -97,6 +99,11 @@ def utilization_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.utilization_sliding(metric_samples(spark, data_dir), 30, 5)
 
 
+def host_capacity_series(spark: SparkSession, data_dir: str, start: str = SERIES_START, end: str = SERIES_END) -> DataFrame:
+    """Load and memory per host group every five minutes; a node that missed a poll counts with values of up to 15 minutes before."""
+    return tm.capacity_series(metric_samples(spark, data_dir), start, end)
+
+
 def compacted_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed samples of the last 30 minutes before the report clock."""
     return tm.metric_frame(tm.retain_recent(read_metric_files(spark, data_dir), DEFAULT_AS_OF, RETENTION_MINUTES))
@@ -261,3 +268,17 @@ WITH metric_samples AS (
   UNION ALL SELECT {_SAMPLE_COLUMNS_SQL} FROM ({READ_METRIC_FILES_SQL}))
 SELECT * FROM ({UTILIZATION_ROLLUP_SQL})
 """
+HOST_CAPACITY_SERIES_SQL = f"""
+WITH ticks AS (SELECT unnest(generate_series(TIMESTAMPTZ '{SERIES_START}+00', TIMESTAMPTZ '{SERIES_END}+00', INTERVAL 5 MINUTE)) AS tick),
+nodes AS (SELECT DISTINCT host_group, node FROM metric_samples),
+samples AS (SELECT host_group, node, time, any_value(id) AS id, any_value(free) AS free, any_value(tot) AS tot FROM metric_samples GROUP BY ALL),
+carried AS (
+  SELECT n.host_group, t.tick, s.time, s.id, s.free, s.tot
+  FROM (SELECT * FROM nodes, ticks) t JOIN nodes n ON n.host_group = t.host_group AND n.node = t.node
+  ASOF LEFT JOIN samples s ON s.host_group = t.host_group AND s.node = t.node AND t.tick >= s.time)
+SELECT host_group, tick, count(*) FILTER (WHERE fresh) AS nodes,
+       100 - avg(id) FILTER (WHERE fresh) AS cpu_pct,
+       (1 - avg(free) FILTER (WHERE fresh) / nullif(avg(tot) FILTER (WHERE fresh), 0)) * 100 AS mem_pct,
+       sum(free) FILTER (WHERE fresh) / 1024.0 AS free_mb, sum(tot) FILTER (WHERE fresh) / 1024.0 AS total_mb
+FROM (SELECT *, coalesce(tick - time <= INTERVAL 15 MINUTE, false) AS fresh FROM carried) GROUP BY host_group, tick
+"""

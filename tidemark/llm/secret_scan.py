@@ -23,7 +23,8 @@ WINDOW = 20
 CLASSES = (("hexadecimal", r"^[0-9A-Fa-f]+$", 3.0), ("alphanumeric", r"^[A-Za-z0-9]+$", 3.7), ("base64", r"^.+$", 3.9))
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Long mixed strings that are no secrets: UUIDs, dated or numbered slugs of plain words, documentation samples.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^([A-Za-z]+|[0-9]{1,8})([_/-]([A-Za-z]+|[0-9]{1,8}))+$", r"(?i)example|placeholder|x{6}")
+# Possessive repeats run in a loop; others would take one stack frame per part of a long slug.
+ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^(?:[A-Za-z]++|[0-9]{1,8}+)(?:[_/-](?:[A-Za-z]++|[0-9]{1,8}+))++$", r"(?i)example|placeholder|x{6}")
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
@@ -48,21 +49,32 @@ def peak_entropy(text: Column) -> Column:
     One pass keeps a count per character of ALPHABET; a step takes in one character and lets one
     go, changing the sum of n * log2(n) by those two counts alone.
     """
-    codes = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    letters = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c))
     weight = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def step(acc: Column, i: Column) -> Column:
-        new, old = F.get(codes, i), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(0)
-        counts = F.transform(acc["counts"], lambda n, k: n + (k == new - 1).cast("int") - (k == old - 1).cast("int"))
-        n_new, n_old = F.get(acc["counts"], new - 1), F.coalesce(F.get(acc["counts"], F.when(old > 0, old - 1)), F.lit(0))
-        change = weight(n_new + 1) - weight(n_new) + weight(n_old - 1) - weight(n_old)
-        total = acc["sum"] + F.when(new == old, 0.0).otherwise(change)
-        return F.struct(counts.alias("counts"), total.alias("sum"),
-                        F.when(i >= WINDOW - 1, F.least(acc["low"], total)).otherwise(acc["low"]).alias("low"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("low"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(text) - 1), start, step,
-                       lambda acc: F.log2(F.lit(float(WINDOW))) - acc["low"] / WINDOW)
+    def moved(counts: Column, new: Column, old: Column) -> Column:
+        """``counts`` with one more of code ``new`` and one less of ``old``; code 0, for no character, has a spare entry."""
+        low, high = F.least(new, old), F.greatest(new, old)
+        by = F.when(new < old, 1).otherwise(-1)
+        return F.concat(F.slice(counts, 1, low), F.array(F.get(counts, low) + by), F.slice(counts, low + 2, high - low - 1),
+                        F.array(F.get(counts, high) - by), F.slice(counts, high + 2, len(ALPHABET) + 1))
+
+    def peak(codes: Column) -> Column:
+        def step(acc: Column, i: Column) -> Column:
+            new, old = F.get(codes, i), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(0)
+            n_new, n_old = F.get(acc["counts"], new), F.when(old > 0, F.get(acc["counts"], old)).otherwise(0)
+            change = weight(n_new + 1) - weight(n_new) + weight(n_old - 1) - weight(n_old)
+            return F.struct(F.when(new == old, acc["counts"]).otherwise(moved(acc["counts"], new, old)).alias("counts"),
+                            (acc["sum"] + F.when(new == old, 0.0).otherwise(change)).alias("sum"),
+                            # The window before this one, once it was full.
+                            F.when(i >= WINDOW, F.least(acc["low"], acc["sum"])).otherwise(acc["low"]).alias("low"))
+
+        start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("low"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step,
+                           lambda acc: F.log2(F.lit(float(WINDOW))) - F.least(acc["low"], acc["sum"]) / WINDOW)
+
+    # Bound as a lambda's argument, the codes are made once and not again in every step.
+    return F.get(F.transform(F.array(letters), peak), 0)
 
 
 def _looks_random(text: Column) -> Column:

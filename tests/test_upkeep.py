@@ -56,3 +56,26 @@ def test_repair_takes_values_from_the_last_delivery(spark):
         ("01", None, "t", "[1.0]", "6", "x", "TEST_GEO", 0), ("1", "a, b", "t", "[1.5,-2.0]", "8", "late", None, 2),
         ("2", "kept", None, None, None, None, "z", 0)]
     assert _rows(tb.repair_detail(repaired, delivered)) == _rows(repaired)
+
+
+def test_a_second_set_of_edits_builds_on_the_first(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    first = stored.read_table(spark, data_dir, "concept_updates")
+    # An edit made up for this test: the most frequent concept loses all its tags.
+    second = first.unionByName(spark.sql("SELECT 'Solar Rollout' AS concept, CAST(NULL AS array<string>) AS hashtag_list, 1 AS priority, timestamp'2027-01-01' AS updated_at"))
+    stored.concept_edit_backfill(spark, data_dir, scratch_dir, first)
+    stored.concept_edit_backfill(spark, data_dir, scratch_dir, second)
+    edited = stored.cc.upsert_concepts(posts.concepts(spark, data_dir), second)
+    expected = stored.trends.totals_before_and_after(posts.tagged_posts(spark, data_dir), edited, edited, posts.lexicon(spark, data_dir))
+    totals = stored.read_concept_totals(spark, scratch_dir)
+    assert totals.where("concept = 'Solar Rollout'").isEmpty()
+    assert _rows(totals, ["concept", "window_start", "sentiment"]) == _rows(expected.withColumnRenamed("new_sentiment", "sentiment"), ["concept", "window_start", "sentiment"])
+
+
+def test_monitor_opens_no_file_twice(spark, data_root, scratch_dir, monkeypatch):
+    data_dir, opened = os.path.join(data_root, "sf0.001"), []
+    merge = tm.merge_new_files
+    monkeypatch.setattr(tm, "merge_new_files", lambda samples, files: opened.append(files.count()) or merge(samples, files))
+    for _ in range(2):
+        telemetry.host_monitor_cycle(spark, data_dir, scratch_dir)
+    assert opened[0] > 0 and opened[1] == 0

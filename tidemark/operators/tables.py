@@ -86,7 +86,7 @@ def upsert_scored_posts(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select(*DETAIL_COLUMNS)
 
 
-def replace_rows(stored: DataFrame, new_rows: DataFrame, key: str = "tweet_id") -> DataFrame:
+def replace_rows(stored: DataFrame, new_rows: DataFrame, key: str | list[str] = "tweet_id") -> DataFrame:
     """``stored`` with the rows of changed keys replaced by ``new_rows``."""
     return stored.join(new_rows.select(key), key, "left_anti").select(*stored.columns).unionByName(new_rows.select(*stored.columns))
 

@@ -99,13 +99,19 @@ def concept_sentiment_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.concept_sentiment(scored)
 
 
-def decode_messages(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
-    """Every topic message with its decode status and post fields. Messages that don't decode
-    are written, with offset and raw value, to the table ``rejects`` (read_snapshot reads it)."""
-    write_snapshot(topic_rejects(spark, data_dir), rejects or table_dir(spark, "topic-rejects", data_dir))
+def decode_messages(spark: SparkSession, data_dir: str, rejects: str | None = None, out: str | None = None) -> DataFrame:
+    """Every topic message with its decode status and post fields, written to the table ``out``.
+
+    Messages that don't decode are also written, with offset and raw value, to the table ``rejects``. Both come from one
+    parse; read_snapshot reads them.
+    """
     decoded = ingest.decode_messages(topic_messages(spark, data_dir))
-    return decoded.select("msg_offset", "status", "id", "geo", "text", "user_id", "hashtags", "timestamp",
-                          "screen_name")
+    # Only rejects keep their raw text.
+    decoded = decoded.withColumn("value", F.when(F.col("status") == ingest.STATUS_REJECT, F.col("value")))
+    decoded = write_snapshot(decoded, out or table_dir(spark, "decoded-topic", data_dir))
+    rejected = decoded.where(F.col("status") == ingest.STATUS_REJECT).select("msg_offset", "arrival_time", "value")
+    write_snapshot(rejected, rejects or table_dir(spark, "topic-rejects", data_dir))
+    return decoded.select("msg_offset", "status", "id", "geo", "text", "user_id", "hashtags", "timestamp", "screen_name")
 
 
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

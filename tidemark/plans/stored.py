@@ -140,30 +140,29 @@ def concept_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -
     return replace_table(merged, out or new_run_dir(spark, "concepts"))
 
 
-def concept_edit_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Bring stored per-minute totals up to date after concept edits; returns the changed windows.
+def concept_edit_backfill(spark: SparkSession, data_dir: str, out: str | None = None, updates: DataFrame | None = None) -> DataFrame:
+    """Bring stored per-minute totals up to date after concept edits; returns the windows that the edits change.
 
-    The totals under ``out`` are filled on the first run. Only windows that the edits change are
-    written after that, with a null total where no post is left; read_concept_totals applies them.
+    The totals under ``out`` start with the unedited concepts. Every run, with whatever edits and posts there are by
+    then, replaces those windows whose stored total is no longer right and removes those left without a post; read_concept_totals gives the result.
     """
     out = out or new_run_dir(spark, "concept-totals")
-    edited = cc.upsert_concepts(posts.concepts(spark, data_dir), read_table(spark, data_dir, "concept_updates"))
-    totals = replace_table(trends.totals_before_and_after(
-        posts.tagged_posts(spark, data_dir), posts.concepts(spark, data_dir), edited, posts.lexicon(spark, data_dir)),
-        os.path.join(out, "compared"))
-    table = os.path.join(out, "totals")
-    if read_batches(spark, table) is None:
-        stored = totals.where("old_sentiment IS NOT NULL")
-        write_batch(stored.select("concept", "window_start", F.col("old_sentiment").alias("sentiment")), table, 0)
-    changes = totals.where(~F.col("old_sentiment").eqNullSafe(F.col("new_sentiment")))
-    write_batch(changes.select("concept", "window_start", F.col("new_sentiment").alias("sentiment")), table, 1)
-    return changes
+    edited = cc.upsert_concepts(posts.concepts(spark, data_dir), read_table(spark, data_dir, "concept_updates") if updates is None else updates)
+    totals = write_snapshot(trends.totals_before_and_after(
+        posts.tagged_posts(spark, data_dir), posts.concepts(spark, data_dir), edited, posts.lexicon(spark, data_dir)), os.path.join(out, "compared"))
+    window = ["concept", "window_start"]
+    before = totals.where("old_sentiment IS NOT NULL").select(*window, F.col("old_sentiment").alias("sentiment"))
+    stored = open_by_key(os.path.join(out, "totals"), "window_start", before)
+    right = totals.where("new_sentiment IS NOT NULL").select(*window, F.col("new_sentiment").alias("right"))
+    wrong = stored.join(right, window, "full").where(~F.col("sentiment").eqNullSafe(F.col("right"))).select(*window, F.col("right").alias("sentiment"))
+    merge_by_key(write_snapshot(wrong, os.path.join(out, "changes")), os.path.join(out, "totals"), "window_start",
+                 lambda kept, changed: tb.replace_rows(kept, changed, window).where("sentiment IS NOT NULL"))
+    return totals.where(~F.col("old_sentiment").eqNullSafe(F.col("new_sentiment")))
 
 
 def read_concept_totals(spark: SparkSession, out: str) -> DataFrame:
     """The current totals of a table that concept_edit_backfill maintains."""
-    rows = read_batches(spark, os.path.join(out, "totals"))
-    return tb.latest_rows(rows, ["concept", "window_start"], ["batch_id"]).where("sentiment IS NOT NULL").drop("batch_id")
+    return read_snapshot(spark, os.path.join(out, "totals"))
 
 
 def repair_detail_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import telemetry as tm
-from tidemark.session import new_run_dir
+from tidemark.session import new_run_dir, table_dir
 from tidemark.sources.metrics import export_metrics, read_exported_metrics, write_compacted_samples
-from tidemark.sources.stores import read_snapshot, write_snapshot
+from tidemark.sources.stores import read_batches, read_snapshot, table_version, write_batch, write_snapshot
 from tidemark.sources.tables import read_table
 
 # Report clock and retention used by the telemetry queries.
@@ -126,16 +128,22 @@ def metric_snapshot_export(spark: SparkSession, data_dir: str, out: str | None =
 def host_monitor_cycle(spark: SparkSession, data_dir: str, history: str | None = None,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One pass of the host monitor: add newly polled files to the stored samples, expire old
-    ones, keep the rest in the table ``history`` for the next pass, and report utilization.
+    ones, keep the rest for the next pass, and report utilization.
 
-    The first pass over a ``history`` starts from the parsed samples of the data folder.
+    Under ``history`` are the tables ``samples``, which starts from the parsed samples of the data
+    folder, and ``files``, the paths merged so far. A file in it is not opened again, even when all its samples have expired.
     """
-    history = history or new_run_dir(spark, "monitor-history")
-    samples = read_snapshot(spark, history)
+    history = history or table_dir(spark, "monitor-history", data_dir)
+    samples_table, files_table = os.path.join(history, "samples"), os.path.join(history, "files")
+    samples = read_snapshot(spark, samples_table)
     if samples is None:
         samples = tm.metric_frame(metric_samples(spark, data_dir)).withColumn("path", F.lit(None).cast("string"))
-    merged = tm.merge_new_files(samples, metric_files(spark, data_dir))
-    kept = write_snapshot(tm.retain_recent(merged, as_of, RETENTION_MINUTES), history)
+    merged = read_batches(spark, files_table)
+    polled = metric_files(spark, data_dir)
+    new_files = polled if merged is None else polled.join(merged.select("path"), "path", "left_anti")
+    kept = write_snapshot(tm.retain_recent(tm.merge_new_files(samples, new_files), as_of, RETENTION_MINUTES), samples_table)
+    # Should the job be killed before this, the next pass still knows the files of all samples that are kept.
+    write_batch(new_files.select("path"), files_table, table_version(spark, samples_table))
     return tm.utilization_rollup(kept, as_of, RETENTION_MINUTES)
 
 

@@ -33,7 +33,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of near-duplicates and its number of links."""
+    """Every document's class of near-duplicates, named by its least doc_id."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
 
 

@@ -56,7 +56,7 @@ def select_fingerprints(lines: np.ndarray, words: np.ndarray, passage: int = PAS
     return [(hashes[at], int(places[at]), int(places[ends[at] - 1]) + 1) for at in sorted(chosen)]
 
 
-def _extend(a: np.ndarray, b: np.ndarray, i: int, j: int, length: int, same: bool) -> tuple[int, int]:
+def _extend(a: np.ndarray, b: np.ndarray, i: int, j: int, same: bool) -> tuple[int, int]:
     """The widest run of ``a`` around ``i`` that equals ``b`` around ``j``.
 
     In the same text, ``j`` comes first and the run goes back no further than to it, so the lines that it repeats stay.
@@ -66,7 +66,24 @@ def _extend(a: np.ndarray, b: np.ndarray, i: int, j: int, length: int, same: boo
     start = i - (int(differ[0]) if len(differ) else back)
     ahead = min(len(a) - i, len(b) - j)
     differ = np.flatnonzero(a[i:i + ahead] != b[j:j + ahead])
-    return start, max(i + length, i + (int(differ[0]) if len(differ) else ahead))
+    return start, i + (int(differ[0]) if len(differ) else ahead)
+
+
+def repeated_spans(own: np.ndarray, other: np.ndarray, matches: list[tuple[int, int, int]], same: bool) -> list[tuple[int, int]]:
+    """Lines of ``own`` that repeat lines of ``other``, from matches ``(line, end line, line in other)``.
+
+    A match inside a run already found at the same distance adds nothing, so each run is compared once.
+    """
+    spans: set[tuple[int, int]] = set()
+    runs: dict[int, int] = {}
+    for line, end, first in sorted(matches):
+        if end <= runs.get(line - first, 0):
+            continue
+        start, stop = _extend(own, other, line, first, same)
+        runs[line - first] = stop
+        # Blank lines may differ in number inside a match.
+        spans.add((start, max(stop, end)))
+    return sorted(spans)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -101,28 +118,32 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
               .where("n > 1").select("hash", "first.*").toDF("hash", "first_id", "first_mark", "first_line"))
     matches = marks.join(firsts, "hash").where(~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("mark") == F.col("first_mark"))
                                                  & (F.col("line") == F.col("first_line"))))
+    # One row per pair of texts, so that each pair carries its lines once; its matches are at most the lines of the text.
+    pairs = (matches.groupBy("doc_id", "mark", "first_id", "first_mark")
+             .agg(F.collect_list(F.struct("line", "line_end", "first_line")).alias("matches")))
     own = lines.select("doc_id", "mark", F.col("lines").alias("own")).dropDuplicates(["doc_id", "mark"])
     other = own.toDF("first_id", "first_mark", "other")
 
     def alike(left: DataFrame, right: DataFrame, doc: str, key: str) -> Column:
         return left[doc].eqNullSafe(right[doc]) & (left[key] == right[key])
 
-    matches = matches.join(own, alike(matches, own, "doc_id", "mark")).select(matches["*"], "own")
-    matches = matches.join(other, alike(matches, other, "first_id", "first_mark")).select(matches["*"], "other")
+    pairs = pairs.join(own, alike(pairs, own, "doc_id", "mark")).select(pairs["*"], "own")
+    pairs = pairs.join(other, alike(pairs, other, "first_id", "first_mark")).select(pairs["*"], "own", "other")
 
     def extend(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        line, end, first, own, other, same = batch.columns[2:]
-        spans = []
+        matches, own, other, same = batch.columns[2:]
+        rows, spans = [], []
         for row in range(batch.num_rows):
-            i, j = line[row].as_py(), first[row].as_py()
-            a, b = np.asarray(own[row].values), np.asarray(other[row].values)
-            spans.append(_extend(a, b, i, j, end[row].as_py() - i, same[row].as_py()))
+            found = repeated_spans(np.asarray(own[row].values), np.asarray(other[row].values),
+                                   list(zip(*(part.to_pylist() for part in matches[row].values.flatten()))), same[row].as_py())
+            rows += [row] * len(found)
+            spans += found
         starts, ends = zip(*spans) if spans else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
-                                         ["doc_id", "mark", "start", "end"])
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), batch.column(1).take(pa.array(rows, pa.int64())),
+                                          pa.array(starts, pa.int64()), pa.array(ends, pa.int64())], ["doc_id", "mark", "start", "end"])
 
     same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("mark") == F.col("first_mark"))
-    spans = map_batches(matches.select("doc_id", "mark", "line", "line_end", "first_line", "own", "other", same.alias("same")),
+    spans = map_batches(pairs.select("doc_id", "mark", "matches", "own", "other", same.alias("same")),
                         extend, f"doc_id {id_type}, mark bigint, start bigint, end bigint")
     # A document has at most one span per line, so its list is bounded by the document.
     cuts = spans.distinct().groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))

@@ -1,7 +1,8 @@
 """Find benchmark items inside training documents, word for word or edited.
 
-All runs of SEED_WORDS words of an item are its seeds, so an edited copy is found by any run that
-the edits left whole. Wherever a document holds a seed, the item is aligned with the text
+The rare runs of SEED_WORDS words of an item are its seeds, so an edited copy is found by any of them that
+the edits left whole. Stock phrases that far more items hold than its other runs, such as "which of the
+following is", are no seeds: each place with one would have to be compared with all those items. Wherever a document holds a seed, the item is aligned with the text
 around it by Smith-Waterman over words, so replaced, missing or added words only lower the
 score. Places that hold too few of the item's words to reach the least score are not aligned. The
 benchmark is read in blocks of bounded size, each shipped to the tasks that scan the documents;
@@ -21,6 +22,8 @@ from tidemark.llm.word_hashing import PUNCTUATION, Words, hash_words, shingles,
 
 SEED_WORDS = 4
 MIN_SCORE = 0.5
+# A run is common if it is in more than this many times as many items as the item's median run.
+COMMON = 8
 BLOCK_ITEMS = 20_000
 BLOCK_CHARS = 20_000_000
 # Alignment scores per word.
@@ -32,12 +35,27 @@ CELLS = 2_000_000
 SEED_PAIRS = 1_000_000
 
 
+def rare_runs(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which runs of words, given by hash and item, are seeds: at least half of each item's, and all that are not common."""
+    if not len(rows):
+        return np.zeros(0, dtype=bool)
+    _, run = np.unique(hashes, return_inverse=True)
+    held = np.unique(np.stack([run, rows], axis=1), axis=0)
+    items = np.bincount(held[:, 0])[run]
+    order = np.lexsort((items, rows))
+    found, first, times = np.unique(rows[order], return_index=True, return_counts=True)
+    median = items[order][first + times // 2]
+    return items <= COMMON * median[np.searchsorted(found, rows)]
+
+
 class Items:
     """A block of benchmark items: their words, and a filtered look-up from seed hash to item."""
 
     def __init__(self, texts: list[str]):
         self.words: Words = hash_words(pa.array(texts, pa.string()), PUNCTUATION)
         hashes, rows, firsts = shingles(self.words, SEED_WORDS)
+        rare = rare_runs(hashes, rows)
+        hashes, rows, firsts = hashes[rare], rows[rare], firsts[rare]
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.rows = hashes[order], rows[order]
         self.at = (firsts - self.words.bounds[:-1][rows])[order]
@@ -146,7 +164,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     alignment score as a share of that of a full copy (1.0: word for word); ``end_word`` is the
     number of the document's words up to the end of it. Null and empty texts match nothing;
     equal items or rows each get their own rows; other columns are ignored. A copy in which no
-    SEED_WORDS words in a row are unchanged is not found. Items under
+    SEED_WORDS words in a row are unchanged, stock phrases aside, is not found. Items under
     SEED_WORDS words are found only where the document holds nothing else.
     """
     spark = docs.sparkSession

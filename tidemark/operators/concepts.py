@@ -123,10 +123,11 @@ def assign_concept_any(posts: DataFrame, concepts: DataFrame, match: str = "exac
     if sets is not None:
         return sets.withColumn("concept", F.explode("concepts")).drop("concepts")
     pairs = concept_tags(concepts, match).select("tag", "concept")
-    tags = posts.withColumn("_tag", F.explode(F.array_distinct(
-        F.transform("hashtags", lambda t: _match_key(t, match)))))
-    return (tags.join(pairs.withColumnRenamed("tag", "_tag"), "_tag")
-            .drop("_tag").dropDuplicates(["msg_offset", "concept"]))
+    # Matched once per distinct list of hashtags, a key that posts of every source have.
+    lists = posts.select("hashtags").distinct()
+    tags = lists.select("hashtags", F.explode(F.transform("hashtags", lambda t: _match_key(t, match))).alias("tag"))
+    listed = tags.join(pairs, "tag").select("hashtags", "concept").distinct()
+    return posts.join(listed, "hashtags").select(*posts.columns, "concept")
 
 
 def _trimmed_terms(terms: DataFrame) -> DataFrame:
@@ -158,15 +159,17 @@ def filter_tracked(posts: DataFrame, terms: DataFrame, small_rows: int = DEFAULT
         hit = (F.exists(post_tags, lambda t: lookup(t).isNotNull())
                | F.exists(words, lambda w: F.coalesce(lookup(w), F.lit(False))))
         return posts.where(hit)
+    # Posts of some sources have no offset; what they say decides whether they match.
+    key = F.sha2(F.to_json(F.struct("text", "hashtags")), 256)
     candidates = posts.select(
-        "msg_offset",
+        key.alias("_key"),
         F.explode(F.array_union(
             F.transform(post_tags, lambda t: F.struct(t.alias("term"), F.lit(True).alias("is_tag"))),
             F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(False).alias("is_tag"))))).alias("c"))
     matched = (candidates.join(wanted, F.col("c.term") == F.col("term"))
                .where(F.col("c.is_tag") | (F.col("kind") == "any"))
-               .select("msg_offset").distinct())
-    return posts.join(matched, "msg_offset", "left_semi")
+               .select("_key").distinct())
+    return posts.withColumn("_key", key).join(matched, "_key", "left_semi").drop("_key")
 
 
 def upsert_concepts(current: DataFrame, updates: DataFrame) -> DataFrame:

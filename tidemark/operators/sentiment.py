@@ -11,7 +11,7 @@ Lexicons are dimension tables. Up to ``inline_limit`` words, the lexicon is inli
 plan and scoring is a per-row expression with no shuffle: one regular-expression scan per
 sentence (a prefix trie of the lexicon words, bounded to whole tokens) finds the lexicon
 tokens, and only those few are looked up. A larger lexicon is joined to the
-exploded tokens instead, which costs a shuffle keyed by post and sentence.
+exploded tokens of the distinct texts instead, which costs a shuffle keyed by text and sentence.
 """
 
 from __future__ import annotations
@@ -115,15 +115,24 @@ def annotate_sentences(posts: DataFrame, lexicon: Lexicon, text: str = "text",
     clean = strip_non_ascii(F.col(text))
     if lexicon.inlined:
         return posts.select(*keep, F.inline(sentence_annotations(clean, lexicon)))
-    exploded = _sentence_tokens(posts.select(*keep, clean.alias("_clean")), "_clean", keep)
+    keyed = posts.select(*keep, F.sha2(clean, 256).alias("_text"))
+    return (keyed.join(_annotated_texts(posts.select(clean.alias("_clean")), lexicon), "_text")
+            .select(*keep, "sentence_index", "words", "value", _label_of(F.col("value")).alias("label")))
+
+
+def _annotated_texts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Sentences of each distinct text of ``_clean``, keyed by its digest ``_text``: a key that posts of every source have.
+
+    ``known`` is the number of tokens that the lexicon lists.
+    """
+    distinct = texts.select(F.sha2("_clean", 256).alias("_text"), "_clean").where("_clean IS NOT NULL").dropDuplicates(["_text"])
+    exploded = _sentence_tokens(distinct, "_clean", ("_text",))
     per_sentence = (exploded.join(lexicon.table, F.lower(F.col("token")) == F.col("word"), "left")
-                    .groupBy(*keep, "sentence_index")
+                    .groupBy("_text", "sentence_index")
                     .agg(F.sort_array(F.collect_list(F.struct("token_index", "token"))).alias("_toks"),
-                         F.sum(F.coalesce("weight", F.lit(0))).alias("_w")))
-    value = _class_of(F.col("_w").cast("int"))
-    return per_sentence.select(*keep, "sentence_index",
-                               F.array_join(F.col("_toks.token"), " ").alias("words"),
-                               value.alias("value"), _label_of(value).alias("label"))
+                         F.sum(F.coalesce("weight", F.lit(0))).alias("_w"), F.count("word").alias("known")))
+    return per_sentence.select("_text", "sentence_index", F.array_join(F.col("_toks.token"), " ").alias("words"),
+                               _class_of(F.col("_w").cast("int")).alias("value"), "known")
 
 
 def _sentence_tokens(df: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
@@ -133,18 +142,31 @@ def _sentence_tokens(df: DataFrame, text: str, keep: tuple[str, ...]) -> DataFra
 
 
 def score_posts(posts: DataFrame, lexicon: Lexicon, text: str = "text", scale: str = "labelled",
-                key: str = "msg_offset", alias: str = "sentiment") -> DataFrame:
+                alias: str = "sentiment") -> DataFrame:
     """Add the post score column ``alias`` (int) to every row of ``posts``.
 
-    With an inlined lexicon this is a projection. Otherwise per-sentence classes are computed
-    by a join and summed back per ``key``, which must identify a row.
+    With an inlined lexicon this is a projection. Otherwise each distinct text is scored once
+    by a join, and its score joined back by the text's digest.
     """
     if scale not in SCALES:
         raise ValueError(f"unknown scale {scale!r}")
     if lexicon.inlined:
         return posts.withColumn(alias, score_expr(F.col(text), lexicon, scale))
-    annotated = annotate_sentences(posts, lexicon, text, keep=(key,))
-    per_post = (annotated.groupBy(key)
-                .agg(F.sum(_signed(F.col("value"), scale)).cast("int").alias(alias)))
-    return (posts.join(per_post, key, "left")
-            .withColumn(alias, F.coalesce(F.col(alias), F.lit(0))))
+    return _with_text_sum(posts, lexicon, text, _signed(F.col("value"), scale), alias)
+
+
+def mark_known_posts(posts: DataFrame, lexicon: Lexicon, text: str = "text", alias: str = "known") -> DataFrame:
+    """Add ``alias``: whether the post's sentences hold at least one word of the lexicon."""
+    if lexicon.inlined:
+        found = F.exists(sentences(strip_non_ascii(F.col(text))), lambda s: F.size(lexicon_tokens(F.lower(s), lexicon.pattern)) > 0)
+        return posts.withColumn(alias, F.coalesce(found, F.lit(False)))
+    return _with_text_sum(posts, lexicon, text, F.col("known"), alias).withColumn(alias, F.col(alias) > 0)
+
+
+def _with_text_sum(posts: DataFrame, lexicon: Lexicon, text: str, value: Column, alias: str) -> DataFrame:
+    """Add the sum of ``value`` over the sentences of each post's text, 0 where it has none."""
+    clean = strip_non_ascii(F.col(text))
+    per_text = (_annotated_texts(posts.select(clean.alias("_clean")), lexicon)
+                .groupBy("_text").agg(F.sum(value).cast("int").alias("_sum")))
+    return (posts.withColumn("_text", F.sha2(clean, 256)).join(per_text, "_text", "left")
+            .withColumn(alias, F.coalesce("_sum", F.lit(0))).drop("_text", "_sum"))

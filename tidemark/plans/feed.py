@@ -192,6 +192,7 @@ FROM classified GROUP BY 1
 """
 
 # Kept feed posts: no null, empty or ``delete`` payload, English, with an integer id.
+FEED_POSTS_SQL = rf"{_FEED_FIELDS_SQL}, posts AS (SELECT * FROM normalized)"
 _KEPT_FEED_POSTS_SQL = rf"""{_FEED_FIELDS_SQL},
 posts AS (
   SELECT * FROM normalized

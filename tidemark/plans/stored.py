@@ -86,7 +86,7 @@ def rescore_stored_posts(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or new_run_dir(spark, "rescored")
     detail = os.path.join(out, "detail")
     current = open_by_key(detail, "tweet_id", latest_scored_posts(spark, data_dir))
-    rescored = score_posts(current, posts.lexicon(spark, data_dir), "tweet", key="tweet_id", alias="new_sentiment")
+    rescored = score_posts(current, posts.lexicon(spark, data_dir), "tweet", alias="new_sentiment")
     changed = write_snapshot(rescored.where(~F.col("sentiment").eqNullSafe(F.col("new_sentiment"))), os.path.join(out, "changes"))
     new_rows = changed.withColumn("sentiment", F.col("new_sentiment")).withColumn("insertion_time", F.current_timestamp())
     merge_by_key(new_rows.select(*DETAIL_COLUMNS), detail, "tweet_id", tb.replace_rows)

@@ -1,11 +1,13 @@
 """Near-duplicate classes within one large group of edited copies, against comparing every pair."""
 
+import os
 import random
 from itertools import combinations
 
 import pyarrow as pa
 
 from tidemark.llm.near_duplicates import SIMILARITY, near_duplicates, shingle_weights, weighted_jaccard
+from tidemark.session import checkpoint_root
 
 
 def test_classes_of_a_large_group_equal_those_of_all_pairs(spark):
@@ -32,3 +34,23 @@ def test_classes_of_a_large_group_equal_those_of_all_pairs(spark):
                 least[a] = least[b] = min(least[a], least[b])
     assert 3 < len(set(least)) < len(texts) / 2 + 10
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(least)) | {i: i for i, _ in others}
+
+
+def test_every_twin_is_found_among_many_half_alike_texts(spark):
+    rng = random.Random(11)
+    base = [f"word{i}" for i in range(200)]
+    texts = []
+    for i in range(250):
+        # Made-up twins: both too different from all others by the edits they share, and each with one of its own.
+        words = list(base)
+        for at in rng.sample(range(5, 190, 6), 5):
+            words[at] = f"edit{i}x{at}"
+        texts += [" ".join([*words[:-1], f"last{i}x{side}"]) for side in range(2)]
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(base)])), "doc_id long, text string")
+    runs = os.path.join(checkpoint_root(spark), "runs")
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    compared = [os.path.join(runs, name) for name in set(os.listdir(runs)) - before if name.startswith("pairs-")]
+    assert spark.read.schema("a binary, b binary").parquet(*compared).count() < 12 * len(texts)
+    assert [i for i in range(250) if got[2 * i] != got[2 * i + 1]] == []
+    assert len(set(got.values())) > 200

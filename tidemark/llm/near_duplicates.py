@@ -11,12 +11,12 @@
    buckets with others, which for edited copies is their common original.
 4. Keep pairs whose exact weighted Jaccard similarity reaches the threshold, and join them into
    classes.
-5. Where large buckets still hold several classes, compare the texts outside the largest one with more
-   central texts, first in the same buckets, then in finer ones of several bands, where alike texts stay
-   together and unlike ones part.
-
-So every text is compared with a bounded number of others in each of the rounds, however large a
-group of copies or of half-alike texts is. Pairs whose signatures agree on too few values are left out before their texts are read.
+5. Find all other links between the texts of large buckets by their rarest shingles. Texts that are
+   similar enough share one of those that make up the rarest fifth of their weight (at a threshold of
+   0.8), and what follows it in both is heavy enough for the overlap they need. So no link is lost,
+   while texts that only have a common passage, or many edits of their own, never meet. Each text is
+   first compared with the one that has the fewest edits of its own; then all pairs of texts that are
+   still in different classes are.
 
 Words are compared without case and punctuation. Exact copies are one text throughout, so a
 text copied a million times is compared once.
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -45,8 +45,10 @@ FREQUENCY_BUCKETS = 1 << 16
 # At this ratio, weights move a similarity near the threshold by about 0.02 where edits are rare and the rest is common.
 WEIGHT_RATIO = 1.25
 SMALL_BUCKET = 8
-# Per round: bands that texts must share to meet, and central texts that each is compared with in a large bucket.
-ROUNDS = ((1, 1), (1, 32), (2, 32))
+# Shingles are ordered by how many texts of large buckets hold them, counted in this many hash buckets.
+ORDER_BUCKETS = 1 << 18
+# Texts meet only others of a fitting size; the sizes that fit one text span this many classes.
+SIZE_CLASSES = 10
 # A similarity of 0.8 makes 29 of 36 values agree on average in a shared bucket, and hardly ever fewer than 18.
 MIN_EQUAL_SHARE = 18 / 36
 
@@ -76,27 +78,32 @@ def _weighted_shingles(texts: pa.Array, weights: np.ndarray | None) -> tuple[np.
     return rows, hashes, (times * weights[hashes % np.uint64(len(weights))]).astype(np.float32)
 
 
-def shingle_weights(texts: DataFrame) -> np.ndarray:
-    """Weight of each of the FREQUENCY_BUCKETS shingle hash buckets, from 1 (in all of the distinct ``texts``) to WEIGHT_RATIO."""
+def shingle_frequencies(texts: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
+    """In how many of the distinct ``texts`` the shingles of each of ``buckets`` hash buckets occur, and the number of texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64), 0
+        counts, n = np.zeros(buckets, dtype=np.int64), 0
         for batch in batches:
             n += batch.num_rows
             for _, part in text_slices(batch.column(0)):
                 _, hashes, _ = _weighted_shingles(part, None)
-                counts += np.bincount((hashes % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64), minlength=FREQUENCY_BUCKETS)
+                counts += np.bincount((hashes % np.uint64(buckets)).astype(np.int64), minlength=buckets)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], n))],
                                          ["bucket", "documents"])
 
-    # At most FREQUENCY_BUCKETS + 1 rows, however large the corpus.
+    # At most one row per bucket and one more, however large the corpus.
     rows = (texts.select("text").mapInArrow(count, "bucket long, documents long")
-            .groupBy("bucket").agg(F.sum("documents").alias("documents")).collect())
-    counts = {r.bucket: r.documents for r in rows}
-    total = counts.pop(-1, 0)
-    frequencies = np.ones(FREQUENCY_BUCKETS)
-    frequencies[list(counts)] = list(counts.values())
-    rarity = np.log(np.maximum(total / frequencies, 1)) / np.log(max(total, 2))
+            .groupBy("bucket").agg(F.sum("documents").alias("documents")).toArrow())
+    bucket, documents = rows["bucket"].to_numpy(), rows["documents"].to_numpy()
+    frequencies = np.zeros(buckets, dtype=np.int64)
+    frequencies[bucket[bucket >= 0]] = documents[bucket >= 0]
+    return frequencies, int(documents[bucket < 0].sum())
+
+
+def shingle_weights(texts: DataFrame) -> np.ndarray:
+    """Weight of each of the FREQUENCY_BUCKETS shingle hash buckets, from 1 (in all of the distinct ``texts``) to WEIGHT_RATIO."""
+    frequencies, total = shingle_frequencies(texts, FREQUENCY_BUCKETS)
+    rarity = np.log(np.maximum(total / np.maximum(frequencies, 1), 1)) / np.log(max(total, 2))
     return (1 + (WEIGHT_RATIO - 1) * rarity).astype(np.float32)
 
 
@@ -154,52 +161,107 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np
     return out
 
 
-def _buckets(signed: DataFrame, components: DataFrame | None, bands: int) -> DataFrame:
-    """Rows ``(key, marks, component, bucket, n)`` of ``signed(key, marks, bands)`` in buckets of ``n`` texts of several classes.
+def rarest_shingles(texts: pa.Array, weights: np.ndarray, frequencies: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """The shingles of which a text must share one with every text that is similar enough.
 
-    Texts of a bucket agree on ``bands`` neighbouring bands.
+    Returns text index, shingle hash, the text's weight, and the greatest weight of a similar text
+    that shares this shingle but none before it.
     """
-    if components is None:
-        placed = signed.withColumn("component", F.col("key"))
-    else:
-        placed = signed.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    ring = F.concat("bands", "bands")
-    shared = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda i: F.xxhash64(i, F.slice(ring, i, bands)))
-    rows = placed.select("key", "marks", "component", F.explode(shared).alias("bucket"))
-    sizes = (rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("bucket", "n"))
-    return rows.join(sizes, "bucket")
-
-
-def _pairs(buckets: DataFrame, centres: int) -> DataFrame:
-    """Pairs ``(a, b)`` of text keys of different classes to compare.
-
-    In small buckets these are all pairs, in large ones each text outside the largest class with the ``centres`` most central texts.
-    """
-    text = F.struct("key", "marks", "component")
+    found = []
+    for first, part in text_slices(texts):
+        rows, hashes, w = _weighted_shingles(part, weights)
+        order = np.lexsort((hashes, frequencies[hashes % np.uint64(len(frequencies))], rows))
+        hashes, w = hashes[order], w[order].astype(np.float64)
+        size = np.bincount(rows, w, len(part))
+        ends = np.cumsum(size)
+        # From each shingle to the end of its text: the most that two texts can share if this is their first common one.
+        rest = ends[rows] - np.cumsum(w) + w
+        # Overlap o and weights s, t give the similarity o / (s + t - o). The margin is for rounding.
+        reach = rest * (1 + similarity) / similarity * (1 + 1e-6) - size[rows]
+        keep = reach >= similarity * size[rows]
+        found.append((first + rows[keep], hashes[keep].view(np.int64), size[rows[keep]], reach[keep]))
+    return tuple(np.concatenate(columns) for columns in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+
+
+def _buckets(signed: DataFrame) -> DataFrame:
+    """Rows ``(key, marks, bucket, n)`` of ``signed(key, marks, bands)`` in buckets of ``n`` texts, two or more."""
+    rows = signed.select("key", "marks", F.posexplode("bands").alias("band", "value")).select("key", "marks", F.xxhash64("band", "value").alias("bucket"))
+    return rows.join(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket")
+
+
+def _pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of text keys to compare: all pairs of small buckets, and each text of a large one with the most central."""
+    text = F.struct("key", "marks")
     small = (buckets.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list(text)).alias("texts"))
              .select("texts", F.posexplode("texts").alias("at", "a"))
              .select("a", F.explode(F.slice("texts", F.col("at") + 2, F.lit(SMALL_BUCKET))).alias("b")))
     large = buckets.where(F.col("n") > SMALL_BUCKET)
-    largest = (large.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-               .groupBy("bucket").agg(F.max(F.struct("size", "component")).getField("component").alias("largest")))
-    scored = large.join(buckets.groupBy("key").agg(F.sum("n").alias("score")), "key")
-    # Spark keeps only the first of each task before it brings a bucket together.
-    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("score"), "key"))).where(F.col("rank") <= centres)
-    middle = ranked.select("bucket", text.alias("b")).groupBy("bucket").agg(F.collect_list("b").alias("central"))
-    outside = large.join(largest.join(middle, "bucket"), "bucket").where(F.col("component") != F.col("largest"))
-    large = outside.select(text.alias("a"), F.explode("central").alias("b"))
+    central = (large.join(buckets.groupBy("key").agg(F.sum("n").alias("score")), "key")
+               .groupBy("bucket").agg(F.max(F.struct("score", "key", "marks")).alias("top"))
+               .select("bucket", F.struct("top.key", "top.marks").alias("b")))
+    large = large.join(central, "bucket").select(text.alias("a"), "b").where("a.key <> b.key")
 
     def alike(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         left, right = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint8).reshape(-1, BANDS * BAND_ROWS) for c in batch.columns[2:])
         keep = pa.array((left == right).mean(axis=1) >= MIN_EQUAL_SHARE)
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(keep)
 
-    pairs = (small.unionByName(large).where("a.component <> b.component")
-             .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"), F.col("a.marks").alias("left"), F.col("b.marks").alias("right")))
+    pairs = small.unionByName(large).select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"),
+                                            F.col("a.marks").alias("left"), F.col("b.marks").alias("right"))
     return map_batches(pairs.dropDuplicates(["a", "b"]), alike, "a binary, b binary")
 
 
+def _rarest_of_each(texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """Rows ``(key, shingle, size, reach)`` with the rarest_shingles of ``texts(key, text)``, rare among these texts."""
+    frequencies, _ = shingle_frequencies(texts, ORDER_BUCKETS)
+
+    def rarest(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows, *columns = rarest_shingles(batch.column(1), weights, frequencies, similarity)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["key", "shingle", "size", "reach"])
+
+    return map_batches(texts.select("key", "text"), rarest, "key binary, shingle long, size double, reach double")
+
+
+def _of_several_classes(rarest: DataFrame, components: DataFrame) -> DataFrame:
+    """``rarest`` with each text's ``component``, for shingles that texts of different ones hold."""
+    placed = rarest.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(several.select("shingle"), "shingle")
+
+
+_FITTING_PAIR = "x.component <> y.component AND x.size <= y.reach AND y.size <= x.reach"
+
+
+def _ordered_pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
+def _pairs_with_plainest(placed: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each text with the one that has the least of its own among those that share a rare shingle."""
+    text = F.struct("key", "component", "size", "reach")
+    plainest = placed.groupBy("shingle").agg(F.max(F.struct((F.col("reach") / F.col("size")).alias("share"), text.alias("y"))).getField("y").alias("y"))
+    return _ordered_pairs(placed.select("shingle", text.alias("x")).join(plainest, "shingle").where(_FITTING_PAIR))
+
+
+def _remaining_pairs(placed: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``(a, b)`` of texts of different classes that can be similar enough."""
+    step = max(-float(np.log(similarity)) / SIZE_CLASSES, 1e-3)
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / F.lit(step))
+
+    # The lighter text of a pair waits in the class of its size, the heavier one looks in all classes that fit it.
+    waiting = placed.where("reach >= size").select("*", F.lit(False).alias("looks"), size_class(F.col("size")).alias("class"))
+    classes = F.sequence(size_class(F.col("size") * (similarity * (1 - 1e-6))), size_class(F.least("size", "reach")))
+    looking = placed.select("*", F.lit(True).alias("looks"), F.explode(classes).alias("class"))
+    met = written(waiting.unionByName(looking), "size-classes")
+    largest = (met.groupBy("shingle", "class", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle", "class").agg(F.max(F.struct("n", "component")).getField("component").alias("largest")))
+    # Of two texts of different classes, one at least is outside the largest class.
+    outside = met.join(largest, ["shingle", "class"]).where("component <> largest").drop("largest")
+    return _ordered_pairs(outside.alias("x").join(met.alias("y"), ["shingle", "class"]).where(f"x.looks <> y.looks AND {_FITTING_PAIR}"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row ``(doc_id, class_id)`` per row of ``docs(doc_id, text)``.
 
@@ -231,17 +293,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                       .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
         return written(map_batches(with_texts.select("a", "b", "text_a", "text_b"), verify, "a binary, b binary"), "links")
 
-    links, components, compared, open_texts = None, None, None, signed
-    for bands, centres in ROUNDS:
-        buckets = written(_buckets(open_texts, components, bands), "buckets")
-        pairs = _pairs(buckets, centres)
-        # Texts found unlike in one round meet again in the next.
-        pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        found = similar(pairs)
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        open_texts = signed.join(buckets.where(F.col("n") > SMALL_BUCKET).select("key").distinct(), "key", "left_semi")
+    def joined(components: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = similar(written(pairs, "pairs"))
+        return connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    buckets = written(_buckets(signed), "buckets")
+    components = connected_components(similar(written(_pairs(buckets), "pairs")))
+    crowded = written(texts.join(buckets.where(F.col("n") > SMALL_BUCKET).select("key").distinct(), "key", "left_semi"), "crowded-texts")
+    rarest = written(_rarest_of_each(crowded, weights, similarity), "rarest-shingles")
+    components = joined(components, _pairs_with_plainest(_of_several_classes(rarest, components)))
+    components = joined(components, _remaining_pairs(written(_of_several_classes(rarest, components), "several-classes"), similarity))
     least_ids = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     grouped = (least_ids.join(components.withColumnRenamed("node", "key"), "key", "left")
                .select("key", "doc_id", F.coalesce("component", "key").alias("component")))

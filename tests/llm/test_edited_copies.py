@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from tidemark.llm.near_duplicates import SIMILARITY, near_duplicates, shingle_weights, weighted_jaccard
+from tidemark.llm.near_duplicates import SIMILARITY, near_duplicates, shingle_weights, signatures, weighted_jaccard
 from tidemark.session import checkpoint_root
 
 
@@ -54,3 +54,23 @@ def test_every_twin_is_found_among_many_half_alike_texts(spark):
     assert spark.read.schema("a binary, b binary").parquet(*compared).count() < 12 * len(texts)
     assert [i for i in range(250) if got[2 * i] != got[2 * i + 1]] == []
     assert len(set(got.values())) > 200
+
+
+def test_similar_texts_of_small_buckets_are_linked_however_few_signature_values_agree(spark):
+    rng = random.Random(3)
+    texts = []
+    for i in range(60):
+        # Made-up twins of which about half the shingles agree.
+        words = [f"word{i}x{at}" for at in range(120)]
+        texts.append(" ".join(words))
+        for at in rng.sample(range(5, 115, 5), 7):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = shingle_weights(docs)
+    bands, _ = signatures(pa.array(texts), weights)
+    similar = weighted_jaccard(pa.array(texts[::2]), pa.array(texts[1::2]), weights) >= 0.5
+    linked = {i for i in range(60) if similar[i] and (bands[2 * i] == bands[2 * i + 1]).any()}
+    assert len(linked) > 30
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs, similarity=0.5).collect()}
+    assert {i for i in range(60) if got[2 * i] == got[2 * i + 1]} == linked

@@ -49,7 +49,8 @@ SMALL_BUCKET = 8
 ORDER_BUCKETS = 1 << 18
 # Texts meet only others of a fitting size; the sizes that fit one text span this many classes.
 SIZE_CLASSES = 10
-# A similarity of 0.8 makes 29 of 36 values agree on average in a shared bucket, and hardly ever fewer than 18.
+# A similarity of 0.8 makes 29 of 36 values agree on average in a shared bucket, and hardly ever fewer than 18. Pairs
+# below are not compared at once; if they are similar all the same, their rarest shingles bring them together.
 MIN_EQUAL_SHARE = 18 / 36
 
 
@@ -191,10 +192,10 @@ def _buckets(signed: DataFrame) -> DataFrame:
 
 def _pairs(buckets: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of text keys to compare: all pairs of small buckets, and each text of a large one with the most central."""
+    small = (buckets.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list("key")).alias("keys"))
+             .select("keys", F.posexplode("keys").alias("at", "a"))
+             .select("a", F.explode(F.slice("keys", F.col("at") + 2, F.lit(SMALL_BUCKET))).alias("b")))
     text = F.struct("key", "marks")
-    small = (buckets.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list(text)).alias("texts"))
-             .select("texts", F.posexplode("texts").alias("at", "a"))
-             .select("a", F.explode(F.slice("texts", F.col("at") + 2, F.lit(SMALL_BUCKET))).alias("b")))
     large = buckets.where(F.col("n") > SMALL_BUCKET)
     central = (large.join(buckets.groupBy("key").agg(F.sum("n").alias("score")), "key")
                .groupBy("bucket").agg(F.max(F.struct("score", "key", "marks")).alias("top"))
@@ -206,9 +207,10 @@ def _pairs(buckets: DataFrame) -> DataFrame:
         keep = pa.array((left == right).mean(axis=1) >= MIN_EQUAL_SHARE)
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(keep)
 
-    pairs = small.unionByName(large).select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"),
-                                            F.col("a.marks").alias("left"), F.col("b.marks").alias("right"))
-    return map_batches(pairs.dropDuplicates(["a", "b"]), alike, "a binary, b binary")
+    # Only texts of large buckets meet again by their rarest shingles, so only their pairs may be judged by signature.
+    large = large.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"),
+                         F.col("a.marks").alias("left"), F.col("b.marks").alias("right"))
+    return small.unionByName(map_batches(large.dropDuplicates(["a", "b"]), alike, "a binary, b binary")).distinct()
 
 
 def _rarest_of_each(texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:

@@ -1,12 +1,16 @@
 """The trained sentence model: accuracy on posts it never saw, and the same classes wherever it runs."""
 
+import json
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.sentence_model import WordWeightModel, is_held_out, predict_classes, train_sentence_model, trained_model_factory
 from tidemark.plans import posts
+from tidemark.schemas import TABLE_SCHEMAS
+from tidemark.sources.tables import table_path
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +66,16 @@ def test_held_out_side_depends_on_the_id_alone(spark):
     ids = spark.range(1000).select(is_held_out(F.col("id")).alias("long"), is_held_out(F.col("id").cast("string")).alias("text"))
     assert ids.where("long <> text").isEmpty()
     assert spark.sql("SELECT CAST(NULL AS bigint) AS id").select(is_held_out(F.col("id")).alias("h")).first()["h"] is not None
+
+
+def test_posts_are_decoded_once_for_training_and_prediction(spark, scratch_dir):
+    # Made-up posts, encoded twice as the topic holds them.
+    fields = {"geo": None, "user_id": 1, "hashtags": ["x"], "timestamp": "2026-05-04T00:00:00", "screen_name": "made_up"}
+    values = [json.dumps(json.dumps({"id": i, "text": f"good day{i}. bad night.", **fields})) for i in range(20)]
+    tables = {"topic_messages": [{"msg_offset": i, "arrival_time": datetime(2026, 5, 4), "value": v} for i, v in enumerate(values)],
+              "lexicon": [{"word": "good", "weight": 1}, {"word": "bad", "weight": -1}]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(table_path(scratch_dir, name))
+    rows = posts.train_sentence_model(spark, scratch_dir)
+    assert rows.inputFiles() and not [f for f in rows.inputFiles() if "topic_messages" in f]
+    assert rows.count() == 40 and rows.where("label <> predicted").isEmpty()

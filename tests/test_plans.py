@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.plans import physical_plan
 from tidemark.operators import aggregates as agg
@@ -69,3 +70,13 @@ def test_each_message_is_parsed_once(spark, data_root):
                   feed.ingest_reject_rates, feed.parse_created_at):
         plan = physical_plan(query(spark, folder))
         assert plan.count("from_json(") == 1, query.__name__
+
+
+def test_words_are_dealt_by_key_before_they_are_counted(spark):
+    messages = spark.sql("SELECT * FROM VALUES (TIMESTAMP '2026-05-04 00:00:00', 'a  b'), (TIMESTAMP '2026-05-04 00:00:01', 'a') AS t(arrival_time, value)")
+    partial = ", ".join(f"(TIMESTAMP '2026-05-04 00:00:00', '{word}', 1L)" for word in ("a", "a", "", "b"))
+    batches = spark.sql(f"SELECT * FROM VALUES {partial} AS t(window_start, word, count)")
+    for df in (agg.word_counts(messages), agg.add_up_words(batches, F.sum("count"))):
+        plan = physical_plan(df)
+        assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+        assert {r["word"]: r["count"] for r in df.collect()} == {"a": 2, "": 1, "b": 1}

@@ -3,12 +3,13 @@ per-author activity, redelivery, ingest outcomes, map cells and approximate summ
 
 Every aggregate is a ``groupBy`` whose partial (map-side) aggregation collapses each task's
 rows before the shuffle, so hot keys — a bot author, a trending tag, a busy concept — cost no
-more than their number of distinct groups per task.
+more than their number of distinct groups per task. Only word counts of short windows, which hardly
+collapse, are shuffled first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -72,10 +73,19 @@ def word_counts(messages: DataFrame, column: str = "value", time_column: str = "
     Tokens compare exactly; empty tokens from repeated, leading or trailing spaces count.
     Null payloads give nothing.
     """
-    return (messages.where(F.col(column).isNotNull())
-            .select(F.window(time_column, duration).alias("_w"), F.explode(split_on_spaces(F.col(column))).alias("word"))
-            .groupBy("_w", "word").agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("_w.start").alias("window_start"), "word", "count"))
+    words = (messages.where(F.col(column).isNotNull())
+             .select(F.window(time_column, duration).alias("_w"), F.explode(split_on_spaces(F.col(column))).alias("word"))
+             .select(F.col("_w.start").alias("window_start"), "word"))
+    return add_up_words(words, F.count(F.lit(1)))
+
+
+def add_up_words(rows: DataFrame, count: Column) -> DataFrame:
+    """``count`` per window_start and word of ``rows``.
+
+    Rows are dealt by key before they are counted. Few words repeat within a short window, so counting
+    before the shuffle would hardly shrink it, while each task held almost every word of its split in memory.
+    """
+    return rows.repartition("window_start", "word").groupBy("window_start", "word").agg(count.alias("count"))
 
 
 def message_counts(messages: DataFrame, column: str = "value", time_column: str = "arrival_time",
